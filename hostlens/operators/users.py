@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship this module's code with the UDF, so Python workers need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def normalize_name(name: str | None) -> str | None:
     """NFKC, full case folding, trimmed, inner white-space runs made one space."""
