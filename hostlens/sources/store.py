@@ -82,10 +82,15 @@ def publish(spark: SparkSession, root: str, run_id: str, entries: list[tuple[str
     return manifest
 
 
-def latest_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    """Manifest rows of the newest published run, or None if nothing is published."""
+def latest_manifest(spark: SparkSession, root: str, before: str | None = None) -> DataFrame | None:
+    """Manifest rows of the newest published run (older than `before`, if given).
+
+    Returns None if nothing is published.
+    """
     try:
         all_runs = spark.read.schema(MANIFEST).json(f"{root}/_manifests/*/*.json")
+        if before is not None:
+            all_runs = all_runs.where(all_runs.run_id < before)
         newest = all_runs.agg({"run_id": "max"}).first()[0]
     except Exception as err:  # no manifest folder yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
