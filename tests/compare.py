@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
@@ -10,7 +11,6 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("dw_users", "dw_users_cs", "dw_users_info", "dw_user_segments", "dw_shows", "dw_orders")
 
 
 def _norm(v):
@@ -31,9 +31,9 @@ def _norm(v):
 
 def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(base_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     cols = rel.columns
     return cols, rel.fetchall()
