@@ -76,9 +76,12 @@ def test_matched_cells_brute_force(spark, odd_dir):
     for (m, b), g in df.groupby(["m", "b"]):
         t, c = g[g.top], g[~g.top]
         if len(t) and len(c):
-            expected[(m, b)] = (len(t), len(c), round(t.u.mean() - c.u.mean(), 4))
+            expected[(m, b)] = (len(t), len(c), t.u.mean() - c.u.mean())
     actual = {
-        (r.activation_month, r.prior_gmv_band): (r.top_hosts, r.control_hosts, round(r.uplift_difference, 4))
+        (r.activation_month, int(r.prior_gmv_band)): (r.top_hosts, r.control_hosts, r.uplift_difference)
         for r in got.itertuples()
     }
-    assert actual == expected
+    assert set(actual) == {(m, int(b)) for m, b in expected}
+    for (m, b), (t, c, diff) in expected.items():
+        got_t, got_c, got_diff = actual[(m, int(b))]
+        assert (got_t, got_c) == (t, c) and abs(got_diff - diff) < 1e-6
