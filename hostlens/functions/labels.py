@@ -78,3 +78,15 @@ def sold_type(show_id: Column, credited_host_id: Column, seller_id: Column) -> C
         .when(credited_host_id == seller_id, F.lit(C.SOLD_OWN))
         .when(credited_host_id != seller_id, F.lit(C.SOLD_COMMUNITY))
     )
+
+
+def period_label(day: Column, anchor: Column, days: int = C.PERIOD_DAYS) -> Column:
+    """'post_...' for [anchor, anchor + days), 'prior_...' for [anchor - days, anchor), else NULL.
+
+    `day` may be a date or a timestamp; `anchor` is a date taken at midnight.
+    """
+    start = anchor.cast("timestamp_ntz")
+    return (
+        F.when((day >= start) & (day < F.date_add(anchor, days).cast("timestamp_ntz")), F.lit(C.POST_LABEL))
+        .when((day >= F.date_sub(anchor, days).cast("timestamp_ntz")) & (day < start), F.lit(C.PRIOR_LABEL))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens import config as C
-from hostlens.functions.labels import launch_era_flag, order_type, ramp_label, recency_label
+from hostlens.functions.labels import launch_era_flag, order_type, period_label, ramp_label, recency_label
 from hostlens.operators.cohort import COHORT_COLUMNS, FLAG
 from hostlens.operators.metrics import OVERALL, attach_metrics, first_n_names, order_metrics
 
@@ -56,7 +56,7 @@ def pre_post_metrics(cohort: DataFrame, facts: DataFrame, days: int = C.PERIOD_D
     credited = facts.where(F.col("credited_host_id").isNotNull())
     joined = credited.join(
         anchors, (credited.credited_host_id == anchors.host_id) & in_period, "inner"
-    ).withColumn(PERIOD, F.when(day >= anchor, F.lit(C.POST_LABEL)).otherwise(F.lit(C.PRIOR_LABEL)))
+    ).withColumn(PERIOD, period_label(day, anchor, days))
     metrics = order_metrics(joined, ["host_id", PERIOD, "sold_type"])
     return cohort.join(metrics, "host_id", "inner").select(
         *COHORT_COLUMNS, PERIOD, "sold_type", *OVERALL
