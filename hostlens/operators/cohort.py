@@ -80,8 +80,8 @@ def hosting_dates(users_cs: DataFrame) -> DataFrame:
 
 
 def selling_dates(users: DataFrame) -> DataFrame:
-    """Output: user_id, joined_date, seller_activated_date."""
-    return users.dropDuplicates(["user_id"]).select(
+    """Output: user_id, joined_date, seller_activated_date (user_id is unique)."""
+    return users.select(
         "user_id",
         F.to_date("joined_at").alias("joined_date"),
         F.to_date("seller_activated_at").alias("seller_activated_date"),
@@ -124,24 +124,30 @@ def top_host_cohort(
 
     One row per top host with its username, four milestone dates, last show
     date, first top-tier date, the prior-seller flag and seven day gaps. The
-    segment history is reduced to one row per host before any join, so the
-    joins to the user tables and to the per-creator show summary are
-    one-to-one on the user key.
+    segment history is reduced to one row per host before any join; the user
+    tables and shows are then semi-joined to those hosts, so only top hosts'
+    rows are shuffled, and the remaining joins are one-to-one on the user key.
     """
     top = first_tier_reached(segments, tiers, role).select(
         F.col("id").alias("host_id"),
         F.col("first_reached_date").alias("first_time_they_reached_seg_4_or_5"),
     )
 
+    ids = top.select("host_id")
+
+    def of_top_hosts(df: DataFrame, key: str) -> DataFrame:
+        # Keep only rows of top hosts before any shuffle of the large user-grain tables.
+        return df.join(ids.withColumnRenamed("host_id", key), key, "left_semi")
+
     def keyed(df: DataFrame, key: str) -> DataFrame:
         return df.withColumnRenamed(key, "host_id")
 
-    names = users_info.dropDuplicates(["user_id"]).select("user_id", "username")
+    names = of_top_hosts(users_info, "user_id").select("user_id", "username")
     profile = (
-        top.join(keyed(selling_dates(users), "user_id"), "host_id", "left")
-        .join(keyed(hosting_dates(users_cs), "user_id"), "host_id", "left")
+        top.join(keyed(selling_dates(of_top_hosts(users, "user_id")), "user_id"), "host_id", "left")
+        .join(keyed(hosting_dates(of_top_hosts(users_cs, "user_id")), "user_id"), "host_id", "left")
         .join(keyed(names, "user_id"), "host_id", "left")
-        .join(keyed(last_show_per_creator(shows), "creator_id"), "host_id", "left")
+        .join(keyed(last_show_per_creator(of_top_hosts(shows, "creator_id")), "creator_id"), "host_id", "left")
     )
     return with_milestone_gaps(profile, as_of).select(*COHORT_COLUMNS)
 

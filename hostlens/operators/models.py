@@ -98,7 +98,7 @@ def propensity_frame(
         .groupBy(F.col("creator_id").alias("host_id"))
         .agg(F.count(F.lit(1)).alias("shows_first30"))
     )
-    dates = users.dropDuplicates(["user_id"]).select(
+    dates = users.select(
         F.col("user_id").alias("host_id"),
         F.to_date("joined_at").alias("joined"),
         F.to_date("seller_activated_at").alias("seller"),

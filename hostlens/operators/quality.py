@@ -105,10 +105,10 @@ def show_schedule_anomalies(shows: DataFrame, as_of: date) -> DataFrame:
 def milestone_anomalies(users: DataFrame, users_cs: DataFrame, launch_date: date = C.LAUNCH_DATE) -> DataFrame:
     """Users whose lifecycle timestamps are out of their natural order.
 
-    Both user tables are merged per user first (repeated identical rows count
-    once); a comparison with a NULL side finds nothing.
+    The hosting table's repeated rows of a user are copies and merge first;
+    a comparison with a NULL side finds nothing.
     """
-    u = users.select("user_id", "joined_at", "seller_activated_at").dropDuplicates(["user_id"])
+    u = users.select("user_id", "joined_at", "seller_activated_at")
     cs = users_cs.select("user_id", "show_host_activated_at", "live_show_host_activated_at").dropDuplicates(
         ["user_id"]
     )
@@ -154,18 +154,18 @@ def referential_gaps(
 
 
 def user_profile_merge(users: DataFrame, users_cs: DataFrame, users_info: DataFrame) -> DataFrame:
-    """One row per user found in any user table, with which tables hold it."""
-    u = users.select("user_id", "joined_at", "seller_activated_at").dropDuplicates(["user_id"]).withColumn(
-        "has_users_row", F.lit(True)
-    )
+    """One row per user found in any user table, with which tables hold it.
+
+    user_id is unique in the users and names tables; the hosting table's
+    repeated rows of a user are copies and merge.
+    """
+    u = users.select("user_id", "joined_at", "seller_activated_at").withColumn("has_users_row", F.lit(True))
     cs = (
         users_cs.select("user_id", "show_host_activated_at", "live_show_host_activated_at")
         .dropDuplicates(["user_id"])
         .withColumn("has_cs_row", F.lit(True))
     )
-    info = users_info.select("user_id", "username").dropDuplicates(["user_id"]).withColumn(
-        "has_info_row", F.lit(True)
-    )
+    info = users_info.select("user_id", "username").withColumn("has_info_row", F.lit(True))
     merged = u.join(cs, "user_id", "full").join(info, "user_id", "full")
     return merged.select(
         "user_id",
