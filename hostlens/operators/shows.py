@@ -80,3 +80,50 @@ def activation_month_retention(users_cs: DataFrame, shows: DataFrame, as_of: dat
     return active.join(cohort_sizes, "activation_month").select(
         "activation_month", "months_since", "active_hosts", "cohort_hosts"
     )
+
+
+def host_first_show_lag(users_cs: DataFrame, shows: DataFrame, as_of: date, horizon: int = 30) -> DataFrame:
+    """How fast each month's new hosts get going, by host activation month.
+
+    Per month of host activation: hosts activated, hosts with a show started
+    before `as_of`, hosts whose first show started fewer than `horizon` days
+    after activation (no lower bound, so a show before activation counts),
+    the exact median of days to the first show, hosts activated for live
+    shows and the exact median of days from host to live activation. Day
+    gaps are signed whole days.
+
+    Shows are first reduced to one earliest date per creator (a partial
+    aggregate before the shuffle), so a busy creator adds one row to the
+    join. Medians run over whole-day values: Spark's exact `percentile`
+    keeps one counter per distinct value, so a month's buffer stays a few
+    thousand entries however many hosts it holds.
+    """
+    hosts = (
+        users_cs.where(F.col("show_host_activated_at").isNotNull())
+        .dropDuplicates(["user_id"])
+        .select(
+            F.col("user_id").alias("creator_id"),
+            F.to_date("show_host_activated_at").alias("_host"),
+            F.to_date("live_show_host_activated_at").alias("_live"),
+        )
+    )
+    first_show = (
+        shows.where(F.col("creator_id").isNotNull() & (F.col("start_at") < F.lit(as_of).cast("timestamp_ntz")))
+        .groupBy("creator_id")
+        .agg(F.min(F.to_date("start_at")).alias("_first"))
+    )
+    to_first = F.datediff("_first", "_host")
+    to_live = F.datediff("_live", "_host")
+    return (
+        hosts.join(first_show, "creator_id", "left")
+        .select(F.trunc("_host", "month").alias("activation_month"), "creator_id", to_first.alias("_d"), to_live.alias("_l"))
+        .groupBy("activation_month")
+        .agg(
+            F.count("creator_id").alias("activated_hosts"),
+            F.count("_d").alias("hosts_with_show"),
+            F.count(F.when(F.col("_d") < horizon, F.col("_d"))).alias(f"first_show_within_{horizon}_days"),
+            F.percentile(F.col("_d").cast("double"), 0.5).alias("median_days_to_first_show"),
+            F.count("_l").alias("live_activated_hosts"),
+            F.percentile(F.col("_l").cast("double"), 0.5).alias("median_days_to_live_activation"),
+        )
+    )

@@ -149,6 +149,11 @@ def activation_month_retention(spark: SparkSession, base_dir: str, as_of: date |
     return show_ops.activation_month_retention(inp.users_cs, inp.shows, _as_of(as_of))
 
 
+def host_first_show_lag(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    inp = load_inputs(spark, base_dir)
+    return show_ops.host_first_show_lag(inp.users_cs, inp.shows, _as_of(as_of))
+
+
 def username_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookalikes(read_input(spark, base_dir, "dw_users_info"))
 
