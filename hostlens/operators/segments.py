@@ -150,3 +150,51 @@ def order_seller_segment(latest: DataFrame, clean: DataFrame) -> DataFrame:
     return joined.groupBy("user_segment_daily").agg(
         F.sum("_n").alias("orders"), to_usd(F.sum("_g")).alias("gmv")
     )
+
+
+def seller_to_host_conversion(users: DataFrame, users_cs: DataFrame, clean: DataFrame, days: int = 90) -> DataFrame:
+    """Share of new sellers who start hosting shows within `days` of selling.
+
+    Groups sellers by the month they could first sell and by their seller
+    tier `days` days in: the label of their latest 'seller' row starting
+    before that day, or 'none'. A seller converts when host activation falls
+    on or after the seller activation day and fewer than `days` days after
+    it. Each user's dates are the earliest on record.
+
+    The three inputs are each reduced to one row per user before they meet,
+    and all joins are on the user key, so one shuffle partitioning serves
+    them.
+    """
+    sellers = (
+        users.where(F.col("seller_activated_at").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.to_date("seller_activated_at")).alias("_sd"))
+    )
+    hosts = (
+        users_cs.where(F.col("show_host_activated_at").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.to_date("show_host_activated_at")).alias("_hd"))
+    )
+    tier = (
+        clean.where(F.col("user_type") == C.SELLER_ROLE)
+        .join(sellers.withColumnRenamed("user_id", "id"), "id")
+        .where(F.col("start_date") < F.date_add("_sd", days))
+        .groupBy("id")
+        .agg(F.max(F.struct("start_date", "user_segment_daily"))["user_segment_daily"].alias("_tier"))
+        .withColumnRenamed("id", "user_id")
+    )
+    gap = F.datediff("_hd", "_sd")
+    converted = (gap >= 0) & (gap < days)
+    return (
+        sellers.join(hosts, "user_id", "left")
+        .join(tier, "user_id", "left")
+        .groupBy(
+            F.trunc("_sd", "month").alias("seller_activation_month"),
+            F.coalesce("_tier", F.lit("none")).alias(f"seller_tier_at_{days}_days"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("sellers"),
+            F.count(F.when(converted, F.lit(1))).alias(f"hosts_within_{days}_days"),
+        )
+        .withColumn("conversion_rate", F.col(f"hosts_within_{days}_days") / F.col("sellers"))
+    )

@@ -154,6 +154,11 @@ def host_first_show_lag(spark: SparkSession, base_dir: str, as_of: date | None =
     return show_ops.host_first_show_lag(inp.users_cs, inp.shows, _as_of(as_of))
 
 
+def seller_to_host_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = load_inputs(spark, base_dir)
+    return segments.seller_to_host_conversion(inp.users, inp.users_cs, _clean_segments(spark, base_dir))
+
+
 def username_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookalikes(read_input(spark, base_dir, "dw_users_info"))
 
