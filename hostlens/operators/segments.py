@@ -198,3 +198,44 @@ def seller_to_host_conversion(users: DataFrame, users_cs: DataFrame, clean: Data
         )
         .withColumn("conversion_rate", F.col(f"hosts_within_{days}_days") / F.col("sellers"))
     )
+
+
+def cohort_snapshot_changes(
+    clean: DataFrame,
+    from_date: date,
+    to_date: date,
+    tiers: Sequence[str] = C.TOP_TIERS,
+    role: str = C.HOST_ROLE,
+) -> DataFrame:
+    """Hosts who entered or left the top tiers between two dates.
+
+    A host's label on a date is the one of their latest `role` row starting
+    on or before it (ties on a date go to the greater label), NULL when they
+    had none yet. A host entered when the label on `to_date` is a top tier
+    and the one on `from_date` is not; they left in the opposite case.
+    Output: host_id, change ('entered' or 'left'), segment_before,
+    segment_after and since_date, the start of the label on `to_date`.
+
+    Both labels come from one aggregation per user: a conditional max over
+    (start_date, label) pairs, so the history is shuffled once.
+    """
+    pair = F.struct("start_date", "user_segment_daily")
+    labels = (
+        clean.where((F.col("user_type") == role) & (F.col("start_date") <= F.lit(to_date)))
+        .groupBy("id")
+        .agg(
+            F.max(F.when(F.col("start_date") <= F.lit(from_date), pair)).alias("_a"),
+            F.max(pair).alias("_b"),
+        )
+    )
+    top = list(tiers)
+    before_top = F.coalesce(F.col("_a.user_segment_daily").isin(top), F.lit(False))
+    after_top = F.col("_b.user_segment_daily").isin(top)
+    change = F.when(after_top & ~before_top, "entered").when(before_top & ~after_top, "left")
+    return labels.select(
+        F.col("id").alias("host_id"),
+        change.alias("change"),
+        F.col("_a.user_segment_daily").alias("segment_before"),
+        F.col("_b.user_segment_daily").alias("segment_after"),
+        F.col("_b.start_date").alias("since_date"),
+    ).where(F.col("change").isNotNull())

@@ -159,6 +159,12 @@ def seller_to_host_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.seller_to_host_conversion(inp.users, inp.users_cs, _clean_segments(spark, base_dir))
 
 
+def cohort_snapshot_changes(
+    spark: SparkSession, base_dir: str, from_date: date = date(2024, 7, 1), to_date: date | None = None
+) -> DataFrame:
+    return segments.cohort_snapshot_changes(_clean_segments(spark, base_dir), from_date, _as_of(to_date))
+
+
 def username_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookalikes(read_input(spark, base_dir, "dw_users_info"))
 
