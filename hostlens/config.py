@@ -67,3 +67,17 @@ RECENCY_BUCKETS = (
     (30, "More than 1 to 6 months since  last show hosted"),
 )
 RECENCY_ACTIVE = "active_host"
+
+# Sales band of each tier label, in cents, read from the label text: lower bound
+# inclusive, upper bound exclusive, None for unbounded. Tier 0 means no sales.
+TIER_BANDS_CENTS = (
+    ("Segment 0: $0", None, 1),
+    ("Segment 1: <$500", 1, 50_000),
+    ("Segment 2: $500 to $5k", 50_000, 500_000),
+    ("Segment 3: $5k to $25k", 500_000, 2_500_000),
+    ("Segment 4: $25k to $200k", 2_500_000, 20_000_000),
+    ("Segment 5: >=$200k", 20_000_000, None),
+)
+
+# Days of sales before a tier entry compared with the tier's band.
+TRAILING_DAYS = 365

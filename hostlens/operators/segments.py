@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens import config as C
@@ -239,3 +239,90 @@ def cohort_snapshot_changes(
         F.col("_b.user_segment_daily").alias("segment_after"),
         F.col("_b.start_date").alias("since_date"),
     ).where(F.col("change").isNotNull())
+
+
+def _band_test(label: Column, amount: Column, bands: Sequence[tuple[str, int | None, int | None]]) -> Column:
+    """'below', 'within' or 'above' the band of `label`; NULL for a label with no band."""
+    out = None
+    for name, lower, upper in bands:
+        low_ok = F.lit(True) if lower is None else amount >= F.lit(lower)
+        high_ok = F.lit(True) if upper is None else amount < F.lit(upper)
+        test = F.when(~low_ok, "below").when(~high_ok, "above").otherwise("within")
+        out = (F.when(label == name, test) if out is None else out.when(label == name, test))
+    return out
+
+
+def tier_gmv_agreement(
+    clean: DataFrame,
+    facts: DataFrame,
+    days: int = C.TRAILING_DAYS,
+    bands: Sequence[tuple[str, int | None, int | None]] = C.TIER_BANDS_CENTS,
+) -> DataFrame:
+    """Do tier entries agree with the sales of the days before them?
+
+    For every segment row, the user's GMV in the `days` days before its
+    start_date: as seller, the orders they sold; as show host, the orders
+    credited to them. Per role and label: entries, and how many had that
+    trailing GMV below, within or above the label's band (a label with no
+    band counts in none), and the share within.
+
+    `facts` is `daily_order_facts` of the orders to use. The trailing sum is
+    an as-of lookup, not a range join: each entry adds two probe rows (the
+    day before it and the day before its window) to the user's daily totals,
+    a running sum per user and role reads the total at each probe, and the
+    difference is the window's GMV. A window partition holds one user's
+    sales days and entries, so a user with a third of all orders still adds
+    at most one row per day, and the final aggregate reuses the window's
+    partitioning.
+    """
+    # One pass over the facts: each row counts for its seller and for its credited host.
+    roles = F.array(
+        F.struct(F.col("seller_id").alias("id"), F.lit(C.SELLER_ROLE).alias("user_type")),
+        F.struct(F.col("credited_host_id").alias("id"), F.lit(C.HOST_ROLE).alias("user_type")),
+    )
+    daily = (
+        facts.where(F.col("booked_date").isNotNull())
+        .select(F.explode(roles).alias("_r"), "booked_date", "gmv_cents")
+        .where(F.col("_r.id").isNotNull())
+        .groupBy(F.col("_r.id").alias("id"), F.col("_r.user_type").alias("user_type"), F.col("booked_date").alias("_t"))
+        .agg(F.sum("gmv_cents").alias("_g"))
+        .select(*USER_ROLE, "_t", F.lit(0).alias("_probe"), "_g", *[F.lit(None).cast(t).alias(c) for c, t in _ENTRY])
+    )
+    entries = clean.select(*USER_ROLE, "user_segment_daily", "start_date")
+    probes = entries.select(
+        *USER_ROLE,
+        F.explode(F.array(F.lit(1), F.lit(-1))).alias("_sign"),
+        "user_segment_daily",
+        "start_date",
+    ).select(
+        *USER_ROLE,
+        F.when(F.col("_sign") == 1, F.date_sub("start_date", 1)).otherwise(F.date_sub("start_date", days + 1)).alias("_t"),
+        F.col("_sign").alias("_probe"),
+        F.lit(None).cast(facts.schema["gmv_cents"].dataType).alias("_g"),
+        "user_segment_daily",
+        "start_date",
+    )
+    running = Window.partitionBy(*USER_ROLE).orderBy("_t", F.abs("_probe")).rowsBetween(Window.unboundedPreceding, 0)
+    read = (
+        daily.unionByName(probes)
+        .withColumn("_cum", F.coalesce(F.sum("_g").over(running), F.lit(0)))
+        .where(F.col("_probe") != 0)
+        .groupBy(*USER_ROLE, "user_segment_daily", "start_date")
+        .agg(F.sum(F.col("_cum") * F.col("_probe")).alias("_trailing"))
+    )
+    test = _band_test(F.col("user_segment_daily"), F.col("_trailing"), bands)
+    return (
+        read.withColumn("_test", test)
+        .groupBy("user_type", "user_segment_daily")
+        .agg(
+            F.count(F.lit(1)).alias("tier_entries"),
+            F.count(F.when(F.col("_test") == "below", 1)).alias("below_band"),
+            F.count(F.when(F.col("_test") == "within", 1)).alias("within_band"),
+            F.count(F.when(F.col("_test") == "above", 1)).alias("above_band"),
+        )
+        .withColumn("share_within", F.col("within_band") / F.col("tier_entries"))
+    )
+
+
+# Entry columns carried by the probe rows (NULL on the daily rows).
+_ENTRY = (("user_segment_daily", "string"), ("start_date", "date"))

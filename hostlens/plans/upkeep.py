@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hostlens import config as C
 from hostlens.operators import quality, segments, shows as show_ops
 from hostlens.operators.cohort import first_tier_reached, last_show_per_creator as last_show, user_milestone_gaps as gaps
+from hostlens.operators.attribution import daily_order_facts
 from hostlens.operators.orders import latest_order_versions
 from hostlens.operators.users import username_lookalikes as lookalikes
 from hostlens.sources.store import new_run_id, publish, store_root, write_run
@@ -165,6 +166,12 @@ def cohort_snapshot_changes(
     return segments.cohort_snapshot_changes(_clean_segments(spark, base_dir), from_date, _as_of(to_date))
 
 
+def tier_gmv_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = load_inputs(spark, base_dir)
+    facts = daily_order_facts(latest_order_versions(inp.orders), inp.shows)
+    return segments.tier_gmv_agreement(_clean_segments(spark, base_dir), facts)
+
+
 def username_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookalikes(read_input(spark, base_dir, "dw_users_info"))
 

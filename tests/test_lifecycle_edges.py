@@ -2,7 +2,8 @@
 
 The rows below are made up for the test. They include exact repeated rows,
 NULL creators and starts, shows after the snapshot date, a show before host
-activation, gaps that land exactly on a horizon and same-day label ties.
+activation, gaps that land exactly on a horizon, same-day label ties, order
+versions and sales on the edges of a trailing window.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from datetime import date, datetime as dt
 
 from hostlens import schemas
+from hostlens.operators.attribution import daily_order_facts
+from hostlens.operators.orders import latest_order_versions
 from hostlens.operators.quality import clean_segments
-from hostlens.operators.segments import cohort_snapshot_changes, seller_to_host_conversion
+from hostlens.operators.segments import cohort_snapshot_changes, seller_to_host_conversion, tier_gmv_agreement
 from hostlens.operators.shows import host_first_show_lag
 
 AS_OF = date(2025, 7, 1)
@@ -127,3 +130,37 @@ def test_cohort_snapshot_changes(spark):
         (23, "entered", None, S4, date(2025, 2, 1)),
         (26, "entered", S2, S4, date(2025, 5, 1)),
     ]
+
+
+def test_tier_gmv_agreement(spark):
+    orders = spark.createDataFrame(
+        [
+            (1, 30, 90, None, dt(2023, 1, 1), 1, 30_000, "completed", dt(2023, 1, 2)),
+            (2, 30, 90, None, dt(2022, 12, 31, 23), 1, 999_999, "completed", dt(2023, 1, 2)),
+            (3, 30, 90, None, dt(2024, 1, 1), 1, 888_888, "completed", dt(2024, 1, 2)),
+            (4, 30, 90, None, dt(2023, 6, 1), 1, 10_000, "pending", dt(2023, 6, 1)),
+            (4, 30, 90, None, dt(2023, 6, 1), 1, 15_000, "completed", dt(2023, 6, 5)),
+            (5, 32, 90, 500, dt(2023, 7, 1), 1, 100_000, "completed", dt(2023, 7, 1)),
+        ],
+        schemas.ORDERS,
+    )
+    shows = spark.createDataFrame([(500, 31, "show", dt(2023, 7, 1), None)], schemas.SHOWS)
+    segments = spark.createDataFrame(
+        [
+            (30, "seller", S1, date(2024, 1, 1)),
+            (30, "seller", S2, date(2024, 6, 1)),
+            (31, "show_host", S4, date(2024, 1, 1)),
+            (33, "seller", S0, date(2024, 1, 1)),
+            (33, "seller", "Segment 9: unknown", date(2024, 1, 1)),
+        ],
+        schemas.USER_SEGMENTS,
+    )
+    facts = daily_order_facts(latest_order_versions(orders), shows)
+    df = tier_gmv_agreement(clean_segments(segments), facts)
+    assert _rows(df, ["user_type", "user_segment_daily"]) == [
+        ("seller", S0, 1, 0, 1, 0, 1.0),
+        ("seller", S1, 1, 0, 1, 0, 1.0),
+        ("seller", S2, 1, 0, 0, 1, 0.0),
+        ("seller", "Segment 9: unknown", 1, 0, 0, 0, 0.0),
+        ("show_host", S4, 1, 1, 0, 0, 0.0),
+    ]
