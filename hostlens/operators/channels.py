@@ -353,3 +353,56 @@ def top_hosts_post_gmv(host_gmv: DataFrame, k: int = 100) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "host_id", "username", "prior_gmv", "post_gmv"
     )
 
+
+
+def host_buyer_carryover(latest: DataFrame, shows: DataFrame, cohort: DataFrame, days: int = C.PERIOD_DAYS) -> DataFrame:
+    """Do a top host's buyers from before hosting keep buying from them after?
+
+    Per top host with a host date: distinct buyers of orders credited to the
+    host in the `days` days before midnight of the host date (prior_buyers)
+    and in the `days` days from it (post_buyers), buyers in both
+    (retained_buyers), buyers only after (new_buyers), and retained over
+    prior buyers (NULL with no prior buyer). Hosts with no buyer in either
+    period are absent.
+
+    Orders are cut to distinct (seller, show, buyer, day) before the show
+    lookup, the period bounds sit in the host join condition, and buyers are
+    deduplicated per (host, buyer), a key spread by buyer, before the final
+    per-host count, so a host with a third of all orders is summed by
+    partial aggregates rather than in one task.
+    """
+    days_bought = (
+        latest.where(F.col("buyer_id").isNotNull() & F.col("booked_at").isNotNull())
+        .select("seller_id", "show_id", "buyer_id", F.to_date("booked_at").alias("_day"))
+        .distinct()
+    )
+    credited = with_show_creator(days_bought, shows, ["seller_id", "buyer_id", "_day"]).withColumn(
+        "_host", F.when(F.col("show_id").isNotNull(), F.col("creator_id")).otherwise(F.col("seller_id"))
+    )
+    anchors = cohort.where(F.col("show_host_activated_date").isNotNull()).select(
+        "host_id", F.col("show_host_activated_date").alias("_anchor")
+    )
+    day, anchor = F.col("_day"), F.col("_anchor")
+    in_range = (day >= F.date_sub(anchor, days)) & (day < F.date_add(anchor, days))
+    per_buyer = (
+        credited.where(F.col("_host").isNotNull())
+        .join(anchors, (F.col("_host") == F.col("host_id")) & in_range)
+        .groupBy("host_id", "buyer_id")
+        .agg(
+            F.max(F.when(day < anchor, 1).otherwise(0)).alias("_prior"),
+            F.max(F.when(day >= anchor, 1).otherwise(0)).alias("_post"),
+        )
+    )
+    return (
+        per_buyer.groupBy("host_id")
+        .agg(
+            F.sum("_prior").alias("prior_buyers"),
+            F.sum("_post").alias("post_buyers"),
+            F.sum(F.col("_prior") * F.col("_post")).alias("retained_buyers"),
+            F.sum((1 - F.col("_prior")) * F.col("_post")).alias("new_buyers"),
+        )
+        .withColumn(
+            "retention_rate",
+            F.when(F.col("prior_buyers") > 0, F.col("retained_buyers") / F.col("prior_buyers")),
+        )
+    )

@@ -107,6 +107,12 @@ def top_hosts_post_gmv(spark: SparkSession, base_dir: str, as_of: date | None =
     return channels.top_hosts_post_gmv(host_gmv)
 
 
+def host_buyer_carryover(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    inp = load_inputs(spark, base_dir)
+    latest = order_ops.latest_order_versions(inp.orders)
+    return channels.host_buyer_carryover(latest, inp.shows, build_cohort(inp, as_of))
+
+
 def pre_post_order_labels(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
     inp = load_inputs(spark, base_dir)
     return channels.pre_post_order_labels(build_cohort(inp, as_of), inp.orders, inp.shows)
