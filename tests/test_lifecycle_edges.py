@@ -12,6 +12,7 @@ from datetime import date, datetime as dt
 
 from hostlens import schemas
 from hostlens.operators.attribution import daily_order_facts
+from hostlens.operators.channels import host_buyer_carryover
 from hostlens.operators.orders import latest_order_versions
 from hostlens.operators.quality import clean_segments
 from hostlens.operators.segments import cohort_snapshot_changes, seller_to_host_conversion, tier_gmv_agreement
@@ -164,3 +165,28 @@ def test_tier_gmv_agreement(spark):
         ("seller", "Segment 9: unknown", 1, 0, 0, 0, 0.0),
         ("show_host", S4, 1, 1, 0, 0, 0.0),
     ]
+
+
+def test_host_buyer_carryover(spark):
+    # Host 40 activates 2024-01-01: prior is [2023-01-01, 2024-01-01), post is [2024-01-01, 2024-12-31).
+    orders = spark.createDataFrame(
+        [
+            (1, 40, 70, None, dt(2023, 1, 1), 1, 100, "completed", dt(2023, 1, 1)),
+            (2, 40, 70, None, dt(2024, 3, 1), 1, 100, "completed", dt(2024, 3, 1)),
+            (3, 40, 71, None, dt(2022, 12, 31, 23), 1, 100, "completed", dt(2023, 1, 1)),
+            (4, 40, 71, None, dt(2024, 12, 31), 1, 100, "completed", dt(2024, 12, 31)),
+            (5, 41, 72, 600, dt(2024, 1, 1), 1, 100, "completed", dt(2024, 1, 1)),
+            (5, 41, 72, 600, dt(2024, 1, 1), 1, 100, "completed", dt(2024, 1, 1)),
+            (6, 41, 73, 601, dt(2024, 2, 1), 1, 100, "completed", dt(2024, 2, 1)),
+            (7, 40, None, None, dt(2024, 2, 1), 1, 100, "completed", dt(2024, 2, 1)),
+            (8, 40, 74, None, dt(2023, 6, 1), 1, 100, "completed", dt(2023, 6, 1)),
+            (9, 42, 75, None, dt(2024, 2, 1), 1, 100, "completed", dt(2024, 2, 1)),
+        ],
+        schemas.ORDERS,
+    )
+    shows = spark.createDataFrame([(600, 40, "show", dt(2024, 1, 1), None)], schemas.SHOWS)
+    cohort = spark.createDataFrame(
+        [(40, date(2024, 1, 1)), (42, None)], "host_id bigint, show_host_activated_date date"
+    )
+    df = host_buyer_carryover(orders, shows, cohort)
+    assert _rows(df, ["host_id"]) == [(40, 2, 2, 1, 1, 0.5)]
