@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens import config as C
+from hostlens.functions.labels import credited_host, sold_type
 from hostlens.functions.money import sum_cents, to_usd, usd
 from hostlens.operators.attribution import credit_orders, with_show_creator
 from hostlens.operators.metrics import order_metrics
@@ -406,3 +407,45 @@ def host_buyer_carryover(latest: DataFrame, shows: DataFrame, cohort: DataFrame,
             F.when(F.col("prior_buyers") > 0, F.col("retained_buyers") / F.col("prior_buyers")),
         )
     )
+
+
+# Order statuses counted by `channel_status_rates`, in output order.
+ORDER_STATUSES = ("completed", "cancelled", "returned", "pending")
+
+
+def channel_status_rates(latest: DataFrame, shows: DataFrame) -> DataFrame:
+    """Order outcomes per booking month and sales channel.
+
+    Current order versions, credited as in the study (sold_type NULL for a
+    show order whose host or seller is unknown). Per month of booked_at and
+    sold_type: orders, orders per status, cancelled and returned shares of
+    all orders, and the exact GMV of completed orders. Orders with no
+    booking time are left out.
+
+    Orders are first counted per seller, show, month and status, so the
+    show lookup sees one row per such group however busy a seller is.
+    """
+    status = F.col("order_status")
+    grouped = (
+        latest.where(F.col("booked_at").isNotNull())
+        .groupBy("seller_id", "show_id", F.trunc(F.to_date("booked_at"), "month").alias("booking_month"), "order_status")
+        .agg(F.count(F.lit(1)).alias("_n"), sum_cents(F.col("order_gmv_usd")).alias("_g"))
+    )
+    credited = with_show_creator(grouped, shows, ["seller_id", "booking_month", "order_status"])
+    host = credited_host(F.col("show_id"), F.col("creator_id"), F.col("seller_id"))
+    channel = sold_type(F.col("show_id"), host, F.col("seller_id"))
+    counts = [F.sum(F.when(status == s, F.col("_n")).otherwise(0)).alias(f"{s}_orders") for s in ORDER_STATUSES]
+    return (
+        credited.groupBy("booking_month", channel.alias("sold_type"))
+        .agg(
+            F.sum("_n").alias("orders"),
+            *counts,
+            to_usd(F.coalesce(F.sum(F.when(status == "completed", F.col("_g"))), F.lit(0))).alias("completed_gmv"),
+        )
+        .withColumns(
+            {
+                "cancel_rate": F.col("cancelled_orders") / F.col("orders"),
+                "return_rate": F.col("returned_orders") / F.col("orders"),
+            }
+        )
+    )

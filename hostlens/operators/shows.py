@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostlens.functions.money import sum_cents, to_usd
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -127,3 +129,35 @@ def host_first_show_lag(users_cs: DataFrame, shows: DataFrame, as_of: date, hori
             F.percentile(F.col("_l").cast("double"), 0.5).alias("median_days_to_live_activation"),
         )
     )
+
+
+def show_slot_performance(shows: DataFrame, latest: DataFrame, as_of: date) -> DataFrame:
+    """Which start slots sell: show results per weekday and hour of start.
+
+    Shows with a creator that started before `as_of`, grouped by ISO weekday
+    (1 = Monday) and hour of their scheduled start. Per slot: shows, shows
+    with at least one order, orders placed in them (current versions), the
+    exact GMV of those orders and orders per show.
+
+    Orders are counted per show before they meet the shows, so the join sees
+    one row per show however busy it was.
+    """
+    per_show = (
+        latest.where(F.col("show_id").isNotNull())
+        .groupBy("show_id")
+        .agg(F.count(F.lit(1)).alias("_n"), sum_cents(F.col("order_gmv_usd")).alias("_g"))
+    )
+    started = shows.where(
+        F.col("creator_id").isNotNull() & (F.col("start_at") < F.lit(as_of).cast("timestamp_ntz"))
+    ).select("show_id", (F.weekday("start_at") + 1).alias("start_weekday"), F.hour("start_at").alias("start_hour"))
+    return (
+        started.join(per_show, "show_id", "left")
+        .groupBy("start_weekday", "start_hour")
+        .agg(
+            F.count(F.lit(1)).alias("shows"),
+            F.count("_n").alias("shows_with_orders"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("orders"),
+            to_usd(F.coalesce(F.sum("_g"), F.lit(0))).alias("gmv"),
+        )
+        .withColumn("orders_per_show", F.col("orders") / F.col("shows"))
+    )

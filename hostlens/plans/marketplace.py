@@ -113,6 +113,10 @@ def host_buyer_carryover(spark: SparkSession, base_dir: str, as_of: date | None
     return channels.host_buyer_carryover(latest, inp.shows, build_cohort(inp, as_of))
 
 
+def channel_status_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return channels.channel_status_rates(_latest(spark, base_dir), read_input(spark, base_dir, "dw_shows"))
+
+
 def pre_post_order_labels(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
     inp = load_inputs(spark, base_dir)
     return channels.pre_post_order_labels(build_cohort(inp, as_of), inp.orders, inp.shows)

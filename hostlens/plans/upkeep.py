@@ -172,6 +172,11 @@ def tier_gmv_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.tier_gmv_agreement(_clean_segments(spark, base_dir), facts)
 
 
+def show_slot_performance(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    inp = load_inputs(spark, base_dir)
+    return show_ops.show_slot_performance(inp.shows, latest_order_versions(inp.orders), _as_of(as_of))
+
+
 def username_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookalikes(read_input(spark, base_dir, "dw_users_info"))
 
