@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from hostlens.plans import marketplace, study
+from hostlens.plans import marketplace, study, upkeep
 
 
 def _plan(df) -> str:
@@ -21,6 +21,11 @@ def _plan(df) -> str:
         study.top_host_cohort,
         marketplace.daily_channel_gmv,
         marketplace.host_monthly_gmv,
+        marketplace.host_buyer_carryover,
+        marketplace.channel_status_rates,
+        upkeep.tier_gmv_agreement,
+        upkeep.seller_to_host_conversion,
+        upkeep.show_slot_performance,
     ],
 )
 def test_no_python_or_cartesian(spark, sf_small, query):
@@ -43,3 +48,29 @@ def test_order_scan_is_pruned(spark, sf_small):
     for line in scans:
         schema = line.split("ReadSchema:")[1]
         assert "order_status" not in schema and "buyer_id" not in schema
+
+
+def _order_scans(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "dw_orders" in line and "ReadSchema" in line]
+
+
+def test_trailing_gmv_reads_the_order_log_once(spark, sf_small):
+    # Seller and host totals come from one pass over the current order versions.
+    plan = _plan(upkeep.tier_gmv_agreement(spark, sf_small))
+    assert len(_order_scans(plan)) == 1
+
+
+def test_trailing_gmv_window_is_per_user(spark, sf_small):
+    plan = _plan(upkeep.tier_gmv_agreement(spark, sf_small))
+    # The running sum is partitioned by user and role, never over the whole table.
+    windows = [line for line in plan.splitlines() if "Window [sum(" in line]
+    assert windows
+    for line in windows:
+        partition = line.split("], [")[1]
+        assert partition.startswith("id#") and "user_type#" in partition
+
+
+def test_status_rates_scan_is_pruned(spark, sf_small):
+    plan = _plan(marketplace.channel_status_rates(spark, sf_small))
+    for line in _order_scans(plan):
+        assert "buyer_id" not in line.split("ReadSchema:")[1]
