@@ -355,7 +355,6 @@ def top_hosts_post_gmv(host_gmv: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-
 def host_buyer_carryover(latest: DataFrame, shows: DataFrame, cohort: DataFrame, days: int = C.PERIOD_DAYS) -> DataFrame:
     """Do a top host's buyers from before hosting keep buying from them after?
 
