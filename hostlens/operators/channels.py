@@ -209,6 +209,28 @@ def community_seller_reach(facts: DataFrame) -> DataFrame:
     )
 
 
+def host_community_sellers(facts: DataFrame) -> DataFrame:
+    """Per host: the other sellers whose goods they sold in their shows.
+
+    Community-listing orders only. Per credited host: distinct sellers,
+    orders, exact GMV, and the largest single seller's share of that GMV
+    (NULL when the total is not positive), a measure of how much a host
+    leans on one consignor. Facts are summed per (host, seller) first, so a
+    busy host is combined from partial sums.
+    """
+    community = facts.where(F.col("sold_type") == C.SOLD_COMMUNITY)
+    per_pair = community.groupBy("credited_host_id", "seller_id").agg(
+        F.sum("orders").alias("_o"), F.sum("gmv_cents").alias("_g")
+    )
+    total = F.sum("_g")
+    return per_pair.groupBy("credited_host_id").agg(
+        F.count("seller_id").alias("community_sellers"),
+        F.sum("_o").alias("community_orders"),
+        to_usd(total).alias("community_gmv"),
+        F.when(total > 0, (F.max("_g") / total).cast("double")).alias("top_seller_share"),
+    )
+
+
 def buyer_repeat_rate_per_host(latest: DataFrame, shows: DataFrame) -> DataFrame:
     """Per credited host: distinct buyers, buyers with two or more orders, and their share.
 

@@ -84,6 +84,10 @@ def community_seller_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.community_seller_reach(_latest_facts(spark, base_dir))
 
 
+def host_community_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return channels.host_community_sellers(_latest_facts(spark, base_dir))
+
+
 def buyer_repeat_rate_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.buyer_repeat_rate_per_host(_latest(spark, base_dir), read_input(spark, base_dir, "dw_shows"))
 
