@@ -470,3 +470,35 @@ def channel_status_rates(latest: DataFrame, shows: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def top_host_gmv_share(facts: DataFrame, top_hosts: DataFrame) -> DataFrame:
+    """How much of each month's credited GMV goes to lifetime top hosts.
+
+    Per booking month: hosts with credited orders, how many of them are top
+    hosts (`top_hosts.id`, users who ever reached a top tier as host), all
+    credited GMV, the top hosts' part and its share (NULL when the total is
+    not positive).
+
+    Facts are summed per host and month before the top-host lookup, so the
+    join sees one row per host and month; the lookup side is one row per
+    top host.
+    """
+    per_host_month = (
+        _credited(facts)
+        .where(F.col("booked_date").isNotNull())
+        .groupBy("credited_host_id", F.trunc("booked_date", "month").alias("booking_month"))
+        .agg(F.sum("gmv_cents").alias("_g"))
+    )
+    top = top_hosts.select(F.col("id").alias("credited_host_id")).distinct().withColumn("_top", F.lit(True))
+    marked = per_host_month.join(top, "credited_host_id", "left")
+    is_top = F.col("_top").isNotNull()
+    total = F.sum("_g")
+    top_total = F.coalesce(F.sum(F.when(is_top, F.col("_g"))), F.lit(0))
+    return marked.groupBy("booking_month").agg(
+        F.count(F.lit(1)).alias("active_hosts"),
+        F.count(F.when(is_top, 1)).alias("active_top_hosts"),
+        to_usd(total).alias("credited_gmv"),
+        to_usd(top_total).alias("top_host_gmv"),
+        F.when(total > 0, top_total.cast("double") / total.cast("double")).alias("top_host_share"),
+    )

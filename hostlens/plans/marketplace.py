@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hostlens import config as C
 from hostlens.operators import channels, orders as order_ops
 from hostlens.operators.attribution import daily_order_facts, order_host_credit as credit, seller_order_type as order_type
+from hostlens.operators.cohort import first_tier_reached
 from hostlens.plans import reports
 from hostlens.plans.study import build_cohort, build_pre_post
 from hostlens.sources.store import load_table, store_root, store_table
@@ -88,6 +89,11 @@ def host_community_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.host_community_sellers(_latest_facts(spark, base_dir))
 
 
+def top_host_gmv_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    top = first_tier_reached(read_input(spark, base_dir, "dw_user_segments"))
+    return channels.top_host_gmv_share(_latest_facts(spark, base_dir), top)
+
+
 def buyer_repeat_rate_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.buyer_repeat_rate_per_host(_latest(spark, base_dir), read_input(spark, base_dir, "dw_shows"))
 
