@@ -502,3 +502,36 @@ def top_host_gmv_share(facts: DataFrame, top_hosts: DataFrame) -> DataFrame:
         to_usd(top_total).alias("top_host_gmv"),
         F.when(total > 0, top_total.cast("double") / total.cast("double")).alias("top_host_share"),
     )
+
+
+def activation_event_curve(facts: DataFrame, cohort: DataFrame, periods: int = 12, width: int = 30) -> DataFrame:
+    """Top hosts' sales around host activation, in `width`-day periods.
+
+    Period k holds days [A + k*width, A + (k+1)*width) for A the host date,
+    k from -`periods` to `periods` - 1, so the curve shows the ramp before and
+    after hosting on one axis. Per period: top hosts with credited orders,
+    orders, exact GMV and GMV per active host.
+
+    The range sits in the host join condition, and facts are summed per
+    host and period before the per-period totals.
+    """
+    anchors = cohort.where(F.col("show_host_activated_date").isNotNull()).select(
+        "host_id", F.col("show_host_activated_date").alias("_anchor")
+    )
+    credited = _credited(facts).where(F.col("booked_date").isNotNull())
+    offset = F.datediff(F.col("booked_date"), F.col("_anchor"))
+    span = periods * width
+    per_host = (
+        credited.join(
+            anchors,
+            (credited.credited_host_id == anchors.host_id) & (offset >= -span) & (offset < span),
+        )
+        .groupBy("host_id", F.floor(offset / width).cast("int").alias("period_offset"))
+        .agg(F.sum("orders").alias("_o"), F.sum("gmv_cents").alias("_g"))
+    )
+    return per_host.groupBy("period_offset").agg(
+        F.count(F.lit(1)).alias("hosts_with_orders"),
+        F.sum("_o").alias("orders"),
+        to_usd(F.sum("_g")).alias("gmv"),
+        (F.sum("_g").cast("double") * 0.01 / F.count(F.lit(1))).alias("gmv_per_active_host"),
+    )

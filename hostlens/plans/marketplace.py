@@ -94,6 +94,12 @@ def top_host_gmv_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.top_host_gmv_share(_latest_facts(spark, base_dir), top)
 
 
+def activation_event_curve(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    inp = load_inputs(spark, base_dir)
+    facts = daily_order_facts(order_ops.latest_order_versions(inp.orders), inp.shows)
+    return channels.activation_event_curve(facts, build_cohort(inp, as_of))
+
+
 def buyer_repeat_rate_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.buyer_repeat_rate_per_host(_latest(spark, base_dir), read_input(spark, base_dir, "dw_shows"))
 
