@@ -12,7 +12,7 @@ from datetime import date, datetime as dt
 
 from hostlens import schemas
 from hostlens.operators.attribution import daily_order_facts
-from hostlens.operators.channels import host_buyer_carryover
+from hostlens.operators.channels import activation_event_curve, host_buyer_carryover
 from hostlens.operators.orders import latest_order_versions
 from hostlens.operators.quality import clean_segments
 from hostlens.operators.segments import cohort_snapshot_changes, seller_to_host_conversion, tier_gmv_agreement
@@ -190,3 +190,28 @@ def test_host_buyer_carryover(spark):
     )
     df = host_buyer_carryover(orders, shows, cohort)
     assert _rows(df, ["host_id"]) == [(40, 2, 2, 1, 1, 0.5)]
+
+
+def test_activation_event_curve_edges(spark):
+    # Host 50 activates 2024-01-01. Day offsets: -360 (first day kept), -1, 0, 359 (last day kept), 360 (dropped).
+    orders = spark.createDataFrame(
+        [
+            (1, 50, 80, None, dt(2023, 1, 6), 1, 1_000, "completed", dt(2023, 1, 6)),
+            (2, 50, 80, None, dt(2023, 12, 31, 23), 1, 2_000, "completed", dt(2023, 12, 31, 23)),
+            (3, 50, 80, None, dt(2024, 1, 1), 1, 3_000, "completed", dt(2024, 1, 1)),
+            (4, 50, 80, None, dt(2024, 12, 25), 1, 4_000, "completed", dt(2024, 12, 25)),
+            (5, 50, 80, None, dt(2024, 12, 26), 1, 5_000, "completed", dt(2024, 12, 26)),
+            (6, 51, 80, None, dt(2024, 1, 15), 1, 6_000, "completed", dt(2024, 1, 15)),
+        ],
+        schemas.ORDERS,
+    )
+    shows = spark.createDataFrame([], schemas.SHOWS)
+    cohort = spark.createDataFrame([(50, date(2024, 1, 1)), (51, date(2024, 1, 10))], "host_id bigint, show_host_activated_date date")
+    facts = daily_order_facts(latest_order_versions(orders), shows)
+    got = _rows(activation_event_curve(facts, cohort), ["period_offset"])
+    assert [(r[0], r[1], r[2], str(r[3])) for r in got] == [
+        (-12, 1, 1, "10.00"),
+        (-1, 1, 1, "20.00"),
+        (0, 2, 2, "90.00"),
+        (11, 1, 1, "40.00"),
+    ]
