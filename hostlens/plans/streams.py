@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens import config as C
+from hostlens.operators.channels import ORDER_STATUSES
 from hostlens.sources.tables import read_input
 from hostlens.streaming import orders as so
 from hostlens.streaming.runner import run_to_end, stream_home
@@ -42,6 +43,17 @@ def streaming_daily_channel_gmv(spark: SparkSession, base_dir: str, home: str |
     return so.daily_channel_view(result)
 
 
+def streaming_channel_status_rates(spark: SparkSession, base_dir: str, home: str | None = None) -> DataFrame:
+    """Monthly order outcomes per sold_type, amended when an order's status changes."""
+    home = home or stream_home(spark, "channel_status_rates", base_dir)
+    result = run_to_end(
+        _signed_orders(spark, base_dir),
+        lambda prev, batch: so.fold_status(prev, so.status_deltas(batch)),
+        home,
+    )
+    return so.status_rates_view(result, ORDER_STATUSES)
+
+
 def streaming_top_tier_alerts(spark: SparkSession, base_dir: str, home: str | None = None) -> DataFrame:
     """One alert per user first seen in a top tier as a host, corrected by earlier dates."""
     home = home or stream_home(spark, "top_tier_alerts", base_dir)

@@ -35,6 +35,7 @@ VERSION_FIELDS = [
     ("sold_type", T.StringType()),
     ("items", T.LongType()),
     ("gmv_cents", T.LongType()),
+    ("order_status", T.StringType()),
 ]
 SIGNED = T.StructType(
     [T.StructField("order_id", T.LongType()), T.StructField("sign", T.IntegerType())]
@@ -74,6 +75,7 @@ def credit_stream(orders: DataFrame, shows: DataFrame) -> DataFrame:
         sold_type(F.col("show_id"), host, F.col("seller_id")).alias("sold_type"),
         F.col("order_number_items").alias("items"),
         F.coalesce(F.col("order_gmv_usd"), F.lit(0)).alias("gmv_cents"),
+        "order_status",
     )
 
 
@@ -158,6 +160,42 @@ def fold_daily_channel(previous: DataFrame | None, deltas: DataFrame) -> DataFra
     )
 
 
+def status_deltas(signed: DataFrame) -> DataFrame:
+    """Signed rows summed per booking month, sold_type and order status."""
+    s = F.col("sign")
+    return (
+        signed.where(F.col("booked_date").isNotNull())
+        .groupBy(F.trunc("booked_date", "month").alias("booking_month"), "sold_type", "order_status")
+        .agg(F.sum(s).alias("orders"), F.sum(s * F.col("gmv_cents")).alias("gmv_cents"))
+    )
+
+
+def fold_status(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    merged = deltas if previous is None else previous.unionByName(deltas)
+    return (
+        merged.groupBy("booking_month", "sold_type", "order_status")
+        .agg(F.sum("orders").alias("orders"), F.sum("gmv_cents").alias("gmv_cents"))
+        .where(F.col("orders") != 0)
+    )
+
+
+def status_rates_view(totals: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
+    """Per month and sold_type: orders, orders per status, completed GMV, cancel and return shares."""
+    status = F.col("order_status")
+    counts = [F.sum(F.when(status == st, F.col("orders")).otherwise(0)).cast("bigint").alias(f"{st}_orders") for st in statuses]
+    completed = F.coalesce(F.sum(F.when(status == "completed", F.col("gmv_cents"))), F.lit(0))
+    return (
+        totals.groupBy("booking_month", "sold_type")
+        .agg(F.sum("orders").cast("bigint").alias("orders"), *counts, to_usd(completed).alias("completed_gmv"))
+        .withColumns(
+            {
+                "cancel_rate": F.col("cancelled_orders") / F.col("orders"),
+                "return_rate": F.col("returned_orders") / F.col("orders"),
+            }
+        )
+    )
+
+
 def host_totals_view(totals: DataFrame) -> DataFrame:
     return totals.select("credited_host_id", F.col("orders").cast("bigint"), to_usd(F.col("gmv_cents")).alias("gmv"))
 

@@ -21,6 +21,11 @@ def test_daily_channel_stream(spark, odd_dir, tmp_path):
     assert_same(got, reference_sql("streaming_daily_channel_gmv"), odd_dir)
 
 
+def test_status_rates_stream(spark, odd_dir, tmp_path):
+    got = streams.streaming_channel_status_rates(spark, odd_dir, str(tmp_path / "status"))
+    assert_same(got, reference_sql("streaming_channel_status_rates"), odd_dir)
+
+
 def test_alert_stream(spark, odd_dir, tmp_path):
     home = str(tmp_path / "alerts")
     got = streams.streaming_top_tier_alerts(spark, odd_dir, home)
