@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from hostlens.operators import models
 from hostlens.plans import modeling
 
@@ -19,7 +18,7 @@ def auc(rows) -> float:
 
 
 def test_propensity_auc(spark):
-    scores, held_out = modeling.propensity_run(spark, os.path.join(data_root(), "sf0.1"))
+    scores, held_out = modeling.propensity_run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     assert held_out.count() > 50
     assert auc(held_out) >= 0.65
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
