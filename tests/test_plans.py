@@ -26,6 +26,11 @@ def _plan(df) -> str:
         upkeep.tier_gmv_agreement,
         upkeep.seller_to_host_conversion,
         upkeep.show_slot_performance,
+        upkeep.host_first_show_lag,
+        upkeep.cohort_snapshot_changes,
+        marketplace.host_community_sellers,
+        marketplace.top_host_gmv_share,
+        marketplace.activation_event_curve,
     ],
 )
 def test_no_python_or_cartesian(spark, sf_small, query):
