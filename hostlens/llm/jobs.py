@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.llm.lines import without_repeated_chunks
+from hostlens.llm.pieces import decoded, encoded
+from hostlens.llm.quality import LABELLED_DOCUMENTS, fit_quality, scored
+from hostlens.llm.secrets import RULES, secret_spans
 from hostlens.llm.set_join import near_copies
 from hostlens.llm.tables import read_corpus
 from hostlens.llm.tiling import benchmark_leaks
 
+#: Documents with a higher badness are rejected.
+WORST_KEPT = 0.25
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
 
 def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_corpus(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text")
@@ -22,3 +36,43 @@ def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leak_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that give away benchmark items, with the items and how much of them is covered."""
     return benchmark_leaks(_texts(spark, base_dir), read_corpus(spark, base_dir, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document, their number, and whether decoding them gives the text back."""
+    model_path = model_path or piece_model()
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    both = decoded(encoded(docs, model_path), model_path)
+    return both.select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored")
+    )
+
+
+def labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts that people have labelled, at most about `LABELLED_DOCUMENTS`; toxic ones are bad."""
+    labels = read_corpus(spark, base_dir, "labels").where("toxic is not null")
+    parts = 1 + labels.count() // LABELLED_DOCUMENTS
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).select("doc_id", (F.col("toxic") == 1).alias("bad"))
+    return read_corpus(spark, base_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's badness, and whether it is kept."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    docs = scored(docs, fit_quality(docs, labelled_examples(spark, base_dir)))
+    return docs.select("doc_id", "badness", (F.col("badness") <= WORST_KEPT).alias("kept"))
+
+
+def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many secrets of each kind stand in every document, and where."""
+    found = secret_spans(_texts(spark, base_dir))
+    as_text = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in RULES]
+    spans = F.array_join(as_text, ",")
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without passages of several lines that stand in an earlier document."""
+    return without_repeated_chunks(_texts(spark, base_dir)).withColumnRenamed("id", "doc_id")

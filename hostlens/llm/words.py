@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 21
 
 _RNG = np.random.default_rng(20240229)
-_BYTE_CODE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_CODE[65:91] = _BYTE_CODE[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: A random odd number for each byte; ANY_CASE gives A-Z those of a-z.
+EXACT = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ANY_CASE = EXACT.copy()
+ANY_CASE[65:91] = EXACT[97:123]
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
@@ -33,14 +36,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1), modulo 2**64."""
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base % 2**64, np.uint64)
-    if n:
-        steps[0] = 1
+    steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1), modulo 2**64; made for the next power of two and kept."""
+    return _powers(base, 1 << max(n, 1).bit_length())[:n]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the n+1 offsets of its rows; null counts as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -59,13 +66,31 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
+def range_hashes(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, byte_code: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges begins[i] to ends[i]: equal bytes give equal hashes, wherever they stand."""
+    sums, shifts = running_sums(raw, byte_code)
+    return mix((sums[ends] - sums[begins]) * shifts[begins])
+
+
+def running_sums(raw: np.ndarray, byte_code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and shifts such that (sums[e] - sums[b]) * shifts[b] is a polynomial of the bytes b to e alone."""
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(byte_code[raw] * powers(_BASE, len(raw)), out=sums[1:])
+    return sums, powers(_BASE_INVERSE, len(raw) + 1)
+
+
 @dataclass
 class WordBlock:
-    """Word hashes of consecutive rows; row r of the block has words bounds[r] to bounds[r+1]."""
+    """Word hashes of consecutive rows, and the bytes where the words begin and end.
+
+    Row r of the block has the words bounds[r] to bounds[r+1].
+    """
 
     first_row: int
     hashes: np.ndarray
     bounds: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
     def rows(self) -> Iterator[tuple[int, np.ndarray]]:
         for r in range(len(self.bounds) - 1):
@@ -75,19 +100,19 @@ class WordBlock:
 def word_blocks(column: pa.Array) -> Iterator[WordBlock]:
     data, offsets = text_bytes(column)
     for first, last in blocks(offsets):
-        raw = data[offsets[first] : offsets[last]]
-        starts_at = offsets[first : last + 1] - offsets[first]
-        inside = ~_IS_SPACE[raw]
-        new_row = np.zeros(len(raw) + 1, bool)
-        new_row[starts_at] = True
-        before = np.concatenate(([False], inside))
-        after = np.concatenate((inside, [False]))
-        begins = np.flatnonzero(after & (~before | new_row))
-        ends = np.flatnonzero(before & (~after | new_row))
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[raw] * powers(_BASE, len(raw)), out=sums[1:])
-        hashes = mix((sums[ends] - sums[begins]) * powers(_BASE_INVERSE, len(raw) + 1)[begins])
-        yield WordBlock(first, hashes, np.searchsorted(begins, starts_at))
+        yield word_block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first)
+
+
+def word_block(raw: np.ndarray, starts_at: np.ndarray, first_row: int, between: np.ndarray = SPACE) -> WordBlock:
+    """The words of rows that begin at `starts_at`; `between` says which bytes separate words."""
+    inside = ~between[raw]
+    new_row = np.zeros(len(raw) + 1, bool)
+    new_row[starts_at] = True
+    before = np.concatenate(([False], inside))
+    after = np.concatenate((inside, [False]))
+    begins = np.flatnonzero(after & (~before | new_row))
+    ends = np.flatnonzero(before & (~after | new_row))
+    return WordBlock(first_row, range_hashes(raw, begins, ends, ANY_CASE), np.searchsorted(begins, starts_at), begins, ends)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
