@@ -14,6 +14,7 @@ from hostlens.llm.secrets import RULES, secret_spans
 from hostlens.llm.set_join import near_copies
 from hostlens.llm.tables import read_corpus
 from hostlens.llm.tiling import benchmark_leaks
+from hostlens.llm.vectors import nearest_vectors
 
 #: Documents with a higher badness are rejected.
 WORST_KEPT = 0.25
@@ -76,3 +77,9 @@ def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without passages of several lines that stand in an earlier document."""
     return without_repeated_chunks(_texts(spark, base_dir)).withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = read_corpus(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.where(F.col("id") % 20 == 0))
