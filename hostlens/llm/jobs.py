@@ -15,6 +15,7 @@ from hostlens.llm.set_join import near_copies
 from hostlens.llm.tables import read_corpus
 from hostlens.llm.tiling import benchmark_leaks
 from hostlens.llm.vectors import nearest_vectors
+from hostlens.llm.warc import archived, read_archives
 
 #: Documents with a higher badness are rejected.
 WORST_KEPT = 0.25
@@ -83,3 +84,9 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     vectors = read_corpus(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_vectors(vectors, vectors.where(F.col("id") % 20 == 0))
+
+
+def page_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records of all pages as they stand in the WARC archives written from them."""
+    records = read_archives(archived(read_corpus(spark, base_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
