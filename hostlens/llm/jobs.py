@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.lines import without_repeated_chunks
+from hostlens.llm.pages import main_text
 from hostlens.llm.pieces import decoded, encoded
 from hostlens.llm.quality import LABELLED_DOCUMENTS, fit_quality, scored
 from hostlens.llm.secrets import RULES, secret_spans
@@ -90,3 +91,8 @@ def page_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records of all pages as they stand in the WARC archives written from them."""
     records = read_archives(archived(read_corpus(spark, base_dir, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    return main_text(read_corpus(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
