@@ -11,6 +11,7 @@ from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pages import main_text
 from hostlens.llm.pieces import decoded, encoded
 from hostlens.llm.quality import LABELLED_DOCUMENTS, fit_quality, scored
+from hostlens.llm.repeats import without_repeats
 from hostlens.llm.secrets import RULES, secret_spans
 from hostlens.llm.set_join import near_copies
 from hostlens.llm.tables import read_corpus
@@ -96,3 +97,9 @@ def page_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
     return main_text(read_corpus(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document without strings of 50 bytes that an earlier one has."""
+    left = without_repeats(_texts(spark, base_dir)).withColumn("kept_sha256", F.sha2("kept", 256))
+    return left.drop("kept").withColumnRenamed("id", "doc_id")
