@@ -42,14 +42,16 @@ def benchmark_leak_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return benchmark_leaks(_texts(spark, base_dir), read_corpus(spark, base_dir, "benchmark")).withColumnRenamed("id", "doc_id")
 
 
-def document_tokens(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Token ids of every document, their number, and whether decoding them gives the text back."""
-    model_path = model_path or piece_model()
-    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
-    both = decoded(encoded(docs, model_path), model_path)
-    return both.select(
-        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored")
-    )
+def restored_tokens(docs: DataFrame, model_path: str) -> DataFrame:
+    """Token ids of every row of (doc_id, text), their number, and whether decoding them gives the text back."""
+    both = decoded(encoded(docs.select("doc_id", "text"), model_path), model_path)
+    same = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return both.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("restored"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document."""
+    return restored_tokens(read_corpus(spark, base_dir, "documents"), piece_model())
 
 
 def labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.llm.components import connected
-from hostlens.llm.tables import staged
+from hostlens.llm.tables import sized, staged
 from hostlens.llm.words import mix, shingles, word_blocks
 
 #: A token in the beginnings of more sets than this is frequent.
 RARE_SETS = 16
-#: Up to so many ids, a set of ids is sent to all executors (8 MB); beyond it, it is joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 
 def allowed_misses(n: int, percent: int) -> int:
@@ -182,9 +180,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 def _sets_of(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The whole sets of the ids in `pairs`."""
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    ids = staged(ids, "ids")
-    few = ids.count() <= BROADCAST_IDS
-    kept = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    kept = texts.join(sized(ids, "ids"), "id", "left_semi")
     return staged(shingle_sets(kept, size), "sets").dropDuplicates(["id"])
 
 

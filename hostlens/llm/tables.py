@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlens.sources.store import new_run_id, shared_dir, write_run
 from hostlens.sources.tables import table_path
 
+#: Up to so many ids, a set of ids is sent to all executors (8 MB); beyond it, it is joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The corpus table `name`, stored as `<base_dir>/<name>.parquet`."""
@@ -21,3 +25,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     return spark.read.parquet(write_run(df, f"{shared_dir(spark)}/hostlens/llm", name, new_run_id()))
+
+
+def sized(ids: DataFrame, name: str) -> DataFrame:
+    """Keep a table of ids, marked for broadcasting if it has at most `BROADCAST_IDS` rows."""
+    ids = staged(ids, name)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
