@@ -3,8 +3,10 @@
 Every string of `length` bytes is named by the smallest hash among the shorter
 strings inside it. Neighbouring strings mostly share that name, so a text falls
 into segments, and equal strings meet under one name wherever they stand. The
-segments are dealt out by name; each group sorts the strings in it and keeps
-for every run of equal ones the first document, which decides the rest.
+names of the segments are counted first, and only segments whose name two
+documents use are dealt out with their text. Each group sorts the strings in it
+and keeps for every run of equal ones the first document, which decides the
+rest.
 """
 
 from __future__ import annotations
@@ -13,16 +15,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.llm.words import EXACT, blocks, mix, running_sums, text_bytes
 
 #: Bytes of the strings whose hashes name the longer ones.
-NAME_BYTES = 20
+NAME_BYTES = 16
 #: About how many bytes of text a group of segments comes from.
 GROUP_BYTES = 1_000_000
-_PARTS = (("docs", np.int64), ("names", np.uint32), ("starts", np.int32), ("counts", np.int32), ("text", np.uint8))
+_KINDS = {"docs": np.int64, "names": np.uint32, "starts": np.int32, "counts": np.int32, "text": np.uint8}
 
 
 def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -67,25 +70,41 @@ def segments(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return names[starts[kept]], starts[kept].astype(np.int32), counts[kept].astype(np.int32)
 
 
-def _packed(values: dict[str, np.ndarray]) -> bytes:
-    raw = b"".join([np.array([len(values[n]) for n, _ in _PARTS], np.int64).tobytes(), *(values[n].astype(t).tobytes() for n, t in _PARTS)])
+def _packed(**values: np.ndarray) -> bytes:
+    sizes = np.array([len(values[n]) if n in values else 0 for n in _KINDS], np.int64)
+    raw = b"".join([sizes.tobytes(), *(values[n].astype(_KINDS[n]).tobytes() for n in _KINDS if n in values)])
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes) -> dict[str, np.ndarray]:
-    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    sizes, at, out = np.frombuffer(raw, np.int64, len(_PARTS)), 8 * len(_PARTS), {}
-    for (name, kind), size in zip(_PARTS, sizes, strict=True):
-        out[name] = np.frombuffer(raw, kind, size, at)
-        at += out[name].nbytes
-    return out
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The values of all packed rows, in the order of `_KINDS`."""
+    found: list[list[np.ndarray]] = [[] for _ in _KINDS]
+    for data in column.to_pylist():
+        raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+        at = 8 * len(_KINDS)
+        for own, kind, size in zip(found, _KINDS.values(), np.frombuffer(raw, np.int64, len(_KINDS)), strict=True):
+            own.append(np.frombuffer(raw, kind, size, at))
+            at += own[-1].nbytes
+    return [np.concatenate(own) for own in found]
 
 
-def _dealt_segments(length: int, groups: int) -> Callable:
-    """The segments of (id, text), packed by group.
+def _short_names(names: np.ndarray) -> np.ndarray:
+    return (mix(names) >> np.uint64(32)).astype(np.uint32)
 
-    Of equal segments of a block only that of the smallest id carries its text.
-    The others are known to be repeats and travel without it, to any group.
+
+def _by_part(part: np.ndarray, pack: Callable[[int, int], bytes]) -> pa.RecordBatch:
+    """One row for each part; `part` is sorted."""
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=np.iinfo(np.int64).max))
+    rows = [pack(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.RecordBatch.from_pydict({"part": part[cuts[:-1]], "segments": pa.array(rows, pa.binary())})
+
+
+def _named_segments(length: int, groups: int) -> Callable:
+    """The segments of (id, text) without their text, packed by group of names.
+
+    A name that several documents of a block use is known to be shared. Its
+    segments are spread over all groups, with negative counts, and one witness
+    with a count of 0 goes to the group of the name.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,69 +112,110 @@ def _dealt_segments(length: int, groups: int) -> Callable:
             ids = batch.column(0).to_numpy()
             data, offsets = text_bytes(batch.column(1))
             for first, last in blocks(offsets):
-                raw, inside = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-                names, starts, counts = segments(raw, inside, length)
+                inside = offsets[first : last + 1] - offsets[first]
+                names, starts, counts = segments(data[offsets[first] : offsets[last]], inside, length)
                 if not len(names):
                     continue
                 row = np.searchsorted(inside, starts, "right") - 1
-                docs, begins = ids[first + row], (starts - inside[row]).astype(np.int32)
+                docs, starts, names = ids[first + row], starts - inside[row], _short_names(names)
+                shared, witness = _shared_names(names, docs)
+                group = np.where(shared, (first + row) % groups, names % groups).astype(np.int64)
+                counts = np.where(shared, -counts, counts)
+                docs, names, starts = (np.concatenate([x, x[witness]]) for x in (docs, names, starts))
+                counts = np.concatenate([counts, np.zeros(len(witness), np.int32)])
+                group = np.concatenate([group, (names[len(group) :] % groups).astype(np.int64)])
+                order = np.argsort(group, kind="stable")
+                docs, names, starts, counts = (x[order] for x in (docs, names, starts, counts))
+                yield _by_part(
+                    group[order],
+                    lambda a, b, d=docs, n=names, s=starts, c=counts: _packed(docs=d[a:b], names=n[a:b], starts=s[a:b], counts=c[a:b]),
+                )
+
+    return run
+
+
+def _shared_names(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have a name that two documents use, and one row for each such name."""
+    order = np.argsort(names, kind="stable")
+    first = np.flatnonzero(np.diff(names[order].astype(np.int64), prepend=-1))
+    shared = np.zeros(len(names), bool)
+    if not len(first):
+        return shared, first
+    several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
+    shared[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+    return shared, order[first[several]]
+
+
+def _shared_segments(table: pa.Table) -> pa.Table:
+    """For each document of a group, its segments whose names another document uses: start, count, name ..."""
+    docs, names, starts, counts, _ = _unpacked(table.column("segments"))
+    shared, _ = _shared_names(names, docs)
+    kept = (counts < 0) | shared & (counts > 0)
+    return _lists_of(docs[kept], starts[kept], np.abs(counts[kept]), names[kept].view(np.int32))
+
+
+def _dealt_segments(length: int, groups: int) -> Callable:
+    """The listed segments of (id, text, listed) with their text, packed by group of names.
+
+    Of equal segments of a block only that of the smallest id carries its text.
+    Those of larger ids are known to be repeats and travel without it, with
+    negative counts, to any group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, listed = batch.column(0), batch.column(2)
+            data, offsets = text_bytes(batch.column(1))
+            for first, last in blocks(offsets):
+                own = listed.slice(first, last - first)
+                triples = own.flatten().to_numpy().reshape(-1, 3)
+                if not len(triples):
+                    continue
+                row = np.repeat(np.arange(first, last), pc.fill_null(pc.list_value_length(own), 0).to_numpy() // 3)
+                docs, begins, counts = ids.take(pa.array(row)).to_numpy(), triples[:, 0], triples[:, 1]
+                names = np.ascontiguousarray(triples[:, 2]).view(np.uint32)
+                raw, starts = data[offsets[first] : offsets[last]], (offsets[row] - offsets[first] + begins).astype(np.int32)
                 sums, shifts = running_sums(raw, EXACT)
                 whole = mix((sums[starts + counts + length - 1] - sums[starts]) * shifts[starts])
                 order = np.lexsort((docs, whole))
-                again = np.zeros(len(order), bool)
-                again[1:] = whole[order][1:] == whole[order][:-1]
-                head = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
+                head = np.maximum.accumulate(np.where(np.diff(whole[order], prepend=~whole[order[0]]) != 0, np.arange(len(order)), 0))
                 known = np.zeros(len(order), bool)
-                known[order] = again & (docs[order] > docs[order][head])
-                group = (mix(names) % np.uint64(groups)).astype(np.int64)
-                group[known] = (first + row[known]) % groups
-                order = np.lexsort((starts, group))
-                sent = np.where(known, 0, counts + length - 1)[order]
-                text = raw[_ragged(starts[order], sent.astype(np.int32))]
-                at = np.concatenate(([0], np.cumsum(sent)))
-                cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=groups))
-                rows = []
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    own = order[a:b]
-                    signed = np.where(known[own], -counts[own], counts[own])
-                    rows.append(
-                        _packed({"docs": docs[own], "names": names[own], "starts": begins[own], "counts": signed, "text": text[at[a] : at[b]]})
-                    )
-                yield pa.RecordBatch.from_pydict({"part": group[order][cuts[:-1]], "segments": pa.array(rows, pa.binary())})
+                known[order] = docs[order] > docs[order][head]
+                group = np.where(known, row % groups, names % groups).astype(np.int64)
+                order = np.argsort(group, kind="stable")
+                sent = np.where(known, 0, counts + length - 1)[order].astype(np.int32)
+                text, at = raw[_ragged(starts[order], sent)], np.concatenate(([0], np.cumsum(sent)))
+                docs, begins, counts = docs[order], begins[order], np.where(known, -counts, counts)[order]
+                yield _by_part(
+                    group[order],
+                    lambda a, b, d=docs, s=begins, c=counts, t=text, at=at: _packed(
+                        docs=d[a:b], starts=s[a:b], counts=c[a:b], text=t[at[a] : at[b]]
+                    ),
+                )
 
     return run
 
 
-def _spans_of(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """One row for each document, with the spans as begin, end, begin, end ..."""
-    order = np.lexsort((begins, docs))
-    docs, both = docs[order], np.stack([begins[order], ends[order]], axis=1).astype(np.int32)
+def _lists_of(docs: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """One row for each document, with the values of its rows one after the other."""
+    order = np.argsort(docs, kind="stable")
+    docs, values = docs[order], np.stack([c[order].astype(np.int32) for c in columns], axis=1)
     first = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else np.zeros(0, int)
-    bounds = np.append(first, len(docs)).astype(np.int32) * 2
-    spans = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(both.ravel(), pa.int32()))
-    return pa.table({"id": pa.array(docs[first], pa.int64()), "spans": spans})
+    bounds = np.append(first, len(docs)).astype(np.int32) * len(columns)
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.ravel(), pa.int32()))
+    return pa.table({"id": pa.array(docs[first], pa.int64()), "found": lists})
 
 
 def _repeated_spans(length: int) -> Callable:
     """The spans of bytes that strings of smaller ids cover, for one group of segments."""
 
     def run(table: pa.Table) -> pa.Table:
-        parts = [_unpacked(x) for x in table.column("segments").to_pylist()]
-        docs, names, starts, counts, text = (np.concatenate([p[n] for p in parts]) for n, _ in _PARTS)
+        docs, _, starts, counts, text = _unpacked(table.column("segments"))
         known = counts < 0
         found = [(docs[known], starts[known], starts[known] - counts[known] + length - 1)]
-        docs, names, starts, counts = (x[~known] for x in (docs, names, starts, counts))
-        sizes = counts + length - 1
-        at = np.cumsum(sizes) - sizes
-
-        order = np.argsort(names, kind="stable")
-        first = np.flatnonzero(np.diff(names[order].astype(np.int64), prepend=-1))
-        if len(first):
-            several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
-            kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(order))))])
-            docs, starts, counts, sizes, at = (x[kept] for x in (docs, starts, counts, sizes, at))
+        docs, starts, counts = (x[~known] for x in (docs, starts, counts))
         if len(docs):
-            text = text[_ragged(at.astype(np.int32), sizes.astype(np.int32))]
+            sizes = counts + length - 1
             begin = (np.cumsum(sizes) - sizes).astype(np.int32)
             hashes = _string_hashes(text, length)[_ragged(begin, counts)]
             doc = np.repeat(docs, counts)
@@ -172,7 +232,7 @@ def _repeated_spans(length: int) -> Callable:
             segment = np.searchsorted(np.cumsum(counts), opens, "right")
             begins = opens - (np.cumsum(counts) - counts)[segment] + starts[segment]
             found.append((docs[segment], begins, begins + (closes - opens) + length - 1))
-        return _spans_of(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        return _lists_of(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
     return run
 
@@ -181,7 +241,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         removed, runs, kept = [], [], []
-        for i, spans in enumerate(batch.column("spans")):
+        for i, spans in enumerate(batch.column("found")):
             text = data[offsets[i] : offsets[i + 1]]
             depth = np.zeros(len(text) + 1, np.int32)
             if spans.is_valid:
@@ -214,11 +274,16 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     whole and do not count as earlier documents.
     """
     docs = docs.select(F.col("id").cast("long"), "text")
-    known = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
-    total = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     groups = 1 + total // GROUP_BYTES
-    dealt = known.mapInArrow(_dealt_segments(length, groups), "part long, segments binary")
-    found = dealt.groupBy("part").applyInArrow(_repeated_spans(length), "id long, spans array<int>")
-    spans = found.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return docs.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(_without, schema)
+    packed, lists = "part long, segments binary", "id long, found array<int>"
+
+    def with_found(found: DataFrame) -> DataFrame:
+        by_id = found.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("found"))
+        return docs.join(by_id, "id", "left").select("id", "text", "found")
+
+    named = docs.where("id is not null").mapInArrow(_named_segments(length, groups), packed)
+    shared = with_found(named.groupBy("part").applyInArrow(_shared_segments, lists))
+    dealt = shared.mapInArrow(_dealt_segments(length, groups), packed)
+    repeated = with_found(dealt.groupBy("part").applyInArrow(_repeated_spans(length), lists))
+    return repeated.mapInArrow(_without, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
