@@ -8,49 +8,54 @@ before it. Chunks of two or more lines are then compared over the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.llm.tables import sized
+
 #: Lines that decide on a cut, and one in how many places is a cut.
 WINDOW, MEAN_LINES = 2, 4
 
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """`docs` with chunks: an array of (text, lines) that, joined by line breaks, give the text back."""
-    lines = docs.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    def is_end(i):
-        rolling = F.xxhash64(F.slice("hashes", F.greatest(i - (WINDOW - 1), F.lit(1)), F.lit(WINDOW)))
-        return (i == F.size("hashes")) | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
 
-    cut = hashed.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("hashes")), is_end))
-    bounds = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1)),
-        "ends",
-        lambda begin, end: F.struct((begin + 1).alias("first"), (end - begin).alias("lines")),
-    )
-    cut = cut.withColumn("bounds", bounds)
-    chunk = F.transform(
-        "bounds",
-        lambda b: F.struct(F.array_join(F.slice("lines", b["first"], b["lines"]), "\n").alias("text"), b["lines"].alias("lines")),
-    )
-    return cut.withColumn("chunks", chunk).drop("lines", "hashes", "ends", "bounds")
+def chunks(text: Column) -> Column:
+    """An array of (text, lines) that, joined by line breaks, gives the text back."""
+
+    def cut(lines: Column, hashes: Column) -> Column:
+        def is_end(i: Column) -> Column:
+            rolling = F.xxhash64(F.slice(hashes, F.greatest(i - (WINDOW - 1), F.lit(1)), F.lit(WINDOW)))
+            return (i == F.size(hashes)) | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
+
+        return _with(F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end), lambda ends: joined(lines, ends))
+
+    def joined(lines: Column, ends: Column) -> Column:
+        def chunk(end: Column, i: Column) -> Column:
+            before = F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
+            return F.struct(F.array_join(F.slice(lines, before + 1, end - before), "\n").alias("text"), (end - before).alias("lines"))
+
+        return F.transform(ends, chunk)
+
+    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    return _with(lines, lambda x: _with(F.transform(x, lambda line: F.xxhash64(line)), lambda hashes: cut(x, hashes)))
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
-    """For each id, the places of its chunks that also stand earlier in the corpus."""
-    chunks = (
-        _chunked(docs.select("id", "text"))
-        .select("id", F.posexplode("chunks").alias("place", "chunk"))
-        .where("chunk.lines > 1")
-        .select("id", "place", "chunk.text", F.xxhash64("chunk.text").alias("hash"))
-    )
-    often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    same_hash = chunks.join(often, "hash")
+    """The places (id, place) of chunks that also stand earlier in the corpus.
+
+    Only chunks whose hash occurs twice are compared by their text.
+    """
+    every = docs.where(F.contains("text", F.lit("\n"))).select("id", F.posexplode(chunks(F.col("text"))).alias("place", "chunk"))
+    every = every.where("chunk.lines > 1").select("id", "place", "chunk.text", F.xxhash64("chunk.text").alias("hash"))
+    often = every.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    same_hash = every.join(sized(often, "chunk_hashes"), "hash")
     first = same_hash.groupBy("hash", "text").agg(F.min(F.struct("id", "place")).alias("first"))
-    later = same_hash.join(first, ["hash", "text"]).where(F.struct("id", "place") > F.col("first"))
-    return later.groupBy("id").agg(F.collect_set("place").alias("repeated"))
+    return same_hash.join(first, ["hash", "text"]).where(F.struct("id", "place") > F.col("first")).select("id", "place")
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -62,15 +67,19 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     which nothing is left. Rows that repeat an id count as one document, and
     rows with a null id stay as they are.
     """
-    known = docs.where("id is not null")
-    joined = docs.join(_repeats(known), "id", "left").withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>")))
-    kept = F.filter("chunks", lambda c, i: ~F.array_contains("repeated", i))
-    gone = F.filter("chunks", lambda c, i: F.array_contains("repeated", i))
-    text = F.array_join(F.transform(kept, lambda c: c["text"]), "\n")
-    removed = F.aggregate(gone, F.lit(0), lambda n, c: n + c["lines"])
+    places = sized(_repeats(docs.where("id is not null").select("id", "text")), "repeated_chunks")
+    repeated = places.groupBy("id").agg(F.collect_set("place").alias("_repeated"))
+    found = docs.join(repeated, "id", "left").select(*[docs[c] for c in docs.columns if c != "removed_lines"], "_repeated")
+    split = F.when(F.col("_repeated").isNotNull(), chunks(F.col("text")))
+    kept = _with(split, lambda every: F.filter(every, lambda c, i: ~F.array_contains("_repeated", i)))
+    left = F.struct(
+        F.array_join(F.transform(kept, lambda c: c["text"]), "\n").alias("text"),
+        F.aggregate(kept, F.lit(0), lambda n, c: n + c["lines"]).alias("lines"),
+        F.size(F.split("text", "\n", -1)).alias("before"),
+    )
+    found = found.withColumn("_left", F.when(F.col("_repeated").isNotNull(), left))
     return (
-        _chunked(joined)
-        .withColumn("text", F.when(F.size("repeated") == 0, F.coalesce("text", F.lit(""))).otherwise(text))
-        .withColumn("removed_lines", removed)
-        .drop("chunks", "repeated")
+        found.withColumn("removed_lines", F.coalesce(F.col("_left.before") - F.col("_left.lines"), F.lit(0)))
+        .withColumn("text", F.coalesce("_left.text", "text", F.lit("")))
+        .drop("_left", "_repeated")
     )
