@@ -102,9 +102,10 @@ def _by_part(part: np.ndarray, pack: Callable[[int, int], bytes]) -> pa.RecordBa
 def _named_segments(length: int, groups: int) -> Callable:
     """The segments of (id, text) without their text, packed by group of names.
 
-    A name that several documents of a block use is known to be shared. Its
-    segments are spread over all groups, with negative counts, and one witness
-    with a count of 0 goes to the group of the name.
+    Here starts are the places of segments in their document. A name that
+    several documents of a block use is known to be shared. Its segments are
+    spread over all groups, with a count of -1, and one witness with a count of
+    0 goes to the group of the name.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +114,16 @@ def _named_segments(length: int, groups: int) -> Callable:
             data, offsets = text_bytes(batch.column(1))
             for first, last in blocks(offsets):
                 inside = offsets[first : last + 1] - offsets[first]
-                names, starts, counts = segments(data[offsets[first] : offsets[last]], inside, length)
+                names, starts, _ = segments(data[offsets[first] : offsets[last]], inside, length)
                 if not len(names):
                     continue
-                row = np.searchsorted(inside, starts, "right") - 1
-                docs, starts, names = ids[first + row], starts - inside[row], _short_names(names)
+                row, names = np.searchsorted(inside, starts, "right") - 1, _short_names(names)
+                docs, starts = ids[first + row], np.arange(len(row)) - np.searchsorted(row, row)
                 shared, witness = _shared_names(names, docs)
                 group = np.where(shared, (first + row) % groups, names % groups).astype(np.int64)
-                counts = np.where(shared, -counts, counts)
+                counts = np.where(shared, -1, 1)
                 docs, names, starts = (np.concatenate([x, x[witness]]) for x in (docs, names, starts))
-                counts = np.concatenate([counts, np.zeros(len(witness), np.int32)])
+                counts = np.concatenate([counts, np.zeros(len(witness), int)])
                 group = np.concatenate([group, (names[len(group) :] % groups).astype(np.int64)])
                 order = np.argsort(group, kind="stable")
                 docs, names, starts, counts = (x[order] for x in (docs, names, starts, counts))
@@ -147,11 +148,11 @@ def _shared_names(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _shared_segments(table: pa.Table) -> pa.Table:
-    """For each document of a group, its segments whose names another document uses: start, count, name ..."""
+    """For each document of a group, the places of its segments whose names another document uses."""
     docs, names, starts, counts, _ = _unpacked(table.column("segments"))
     shared, _ = _shared_names(names, docs)
     kept = (counts < 0) | shared & (counts > 0)
-    return _lists_of(docs[kept], starts[kept], np.abs(counts[kept]), names[kept].view(np.int32))
+    return _lists_of(docs[kept], starts[kept])
 
 
 def _dealt_segments(length: int, groups: int) -> Callable:
@@ -167,14 +168,16 @@ def _dealt_segments(length: int, groups: int) -> Callable:
             ids, listed = batch.column(0), batch.column(2)
             data, offsets = text_bytes(batch.column(1))
             for first, last in blocks(offsets):
-                own = listed.slice(first, last - first)
-                triples = own.flatten().to_numpy().reshape(-1, 3)
-                if not len(triples):
+                own, inside = listed.slice(first, last - first), offsets[first : last + 1] - offsets[first]
+                places = own.flatten().to_numpy()
+                if not len(places):
                     continue
-                row = np.repeat(np.arange(first, last), pc.fill_null(pc.list_value_length(own), 0).to_numpy() // 3)
-                docs, begins, counts = ids.take(pa.array(row)).to_numpy(), triples[:, 0], triples[:, 1]
-                names = np.ascontiguousarray(triples[:, 2]).view(np.uint32)
-                raw, starts = data[offsets[first] : offsets[last]], (offsets[row] - offsets[first] + begins).astype(np.int32)
+                raw = data[offsets[first] : offsets[last]]
+                names, starts, counts = segments(raw, inside, length)
+                row = np.repeat(np.arange(last - first), pc.fill_null(pc.list_value_length(own), 0).to_numpy())
+                place = np.searchsorted(starts, inside[row]) + places
+                names, starts, counts = _short_names(names[place]), starts[place], counts[place]
+                docs, begins = ids.take(pa.array(first + row)).to_numpy(), starts - inside[row]
                 sums, shifts = running_sums(raw, EXACT)
                 whole = mix((sums[starts + counts + length - 1] - sums[starts]) * shifts[starts])
                 order = np.lexsort((docs, whole))
