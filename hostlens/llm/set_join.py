@@ -5,8 +5,9 @@ beginnings of both, in one global order, must agree in some tokens. Rare
 tokens of these beginnings are indexed one by one. Frequent ones, such as
 those of a licence line, would gather too many documents; they are dealt into
 classes, and pairs of tokens of one class are indexed instead. The beginnings
-are made longer by as many tokens as the pairs need for the same guarantee.
-Whatever shares an index entry is then compared exactly.
+are made longer by as many tokens as the pairs need for the same guarantee, so
+similar sets have a known number of tokens in common there. Only what shares an
+index entry and can reach that number is then compared by its whole text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.components import connected
@@ -47,54 +49,63 @@ def indexed_tokens(n: int, percent: int) -> int:
     return min(n, allowed_misses(n, percent) + 1 + max(classes_at(k, percent) for k in levels_of(n, percent)))
 
 
-def _per_document(size: int, percent: int, whole: bool) -> Callable:
-    """For each row (id, text): the set's size and either all its tokens or a digest and the beginning."""
+def common_tokens(n: int, percent: int) -> int:
+    """How many tokens the beginnings of a set of n and of a similar, larger set have in common at least."""
+    return indexed_tokens(n, percent) - allowed_misses(n, percent)
+
+
+def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text, sorted by hash."""
+    for block in word_blocks(column):
+        for _, words in block.rows():
+            yield np.unique(shingles(words, size))
+
+
+def _beginnings(size: int, percent: int) -> Callable:
+    """For each row (id, text): the set's size, digest and beginning, and how much of that others must share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for block in word_blocks(batch.column(1)):
-                sizes, digests, parts = [], [], []
-                for _, words in block.rows():
-                    tokens = np.unique(shingles(words, size))
-                    sizes.append(len(tokens))
-                    if not whole:
-                        both = (tokens.sum(dtype=np.uint64), mix(tokens ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64))
-                        digests.append(b"%016x%016x" % tuple(map(int, both)))
-                        tokens = tokens[: indexed_tokens(len(tokens), percent)] if len(tokens) else tokens
-                    parts.append(tokens.view(np.int64))
-                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-                columns = {
-                    "id": ids.slice(block.first_row, len(parts)),
+            sizes, digests, parts = [], [], []
+            for tokens in _sets(batch.column(1), size):
+                both = (tokens.sum(dtype=np.uint64), mix(tokens ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64))
+                sizes.append(len(tokens))
+                digests.append("%016x%016x" % tuple(map(int, both)))
+                parts.append(tokens[: indexed_tokens(len(tokens), percent) if len(tokens) else 0].copy().view(np.int64))
+            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": batch.column(0),
                     "n": pa.array(sizes, pa.int64()),
-                    "tokens": pa.ListArray.from_arrays(ends, np.concatenate(parts)),
+                    "common": pa.array([common_tokens(n, percent) if n else 0 for n in sizes], pa.int32()),
+                    "common_with_any": pa.array([common_tokens(-(-percent * n // 100), percent) if n else 0 for n in sizes], pa.int32()),
+                    "digest": pa.array(digests, pa.string()),
+                    "tokens": pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *parts])),
                 }
-                if not whole:
-                    columns["digest"] = pa.array(digests, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_pydict(columns)
+            )
 
     return run
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Columns id, n and tokens: the distinct shingles of each row of (id, text)."""
-    return docs.select("id", "text").mapInArrow(_per_document(size, 100, True), "id long, n long, tokens array<long>")
+def _met_by_several(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of `column` others have too, with their number in a column sets."""
+    return rows.withColumn("sets", F.count("*").over(Window.partitionBy(column))).where("sets > 1")
 
 
-def index_entries(beginnings: DataFrame, percent: int) -> DataFrame:
-    """Columns entry and id: single rare tokens, and pairs of frequent tokens of one class.
+def comparable_sets(beginnings: DataFrame, shared: DataFrame) -> DataFrame:
+    """The sets whose beginning has enough tokens that occur elsewhere, with the frequent ones among these."""
+    frequent = F.when(F.col("sets") > RARE_SETS, F.col("token"))
+    own = shared.groupBy("id").agg(F.count("*").alias("met"), F.sort_array(F.collect_list(frequent)).alias("frequent"))
+    sizes = beginnings.select("id", "n", "common", "common_with_any")
+    return sizes.join(own, "id").where("met >= common_with_any").select("id", "n", "common", "frequent")
 
-    `beginnings` has id, n and tokens. Only entries of two or more sets are kept.
-    """
-    tokens = beginnings.select("id", "n", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = staged(tokens.join(counts, "token"), "shared_tokens")
-    single = shared.where(F.col("sets") <= RARE_SETS).select(F.col("token").alias("entry"), "id")
-    frequent = shared.where(F.col("sets") > RARE_SETS).groupBy("id", "n").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    pairs = frequent.mapInPandas(_class_pairs(percent), "entry long, id long")
-    several = staged(pairs, "token_pairs")
-    kept = several.groupBy("entry").agg(F.count("*").alias("sets")).where("sets > 1").select("entry")
-    return single.unionByName(several.join(kept, "entry"))
+
+def index_entries(shared: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
+    """Columns entry, id and single: rare tokens (single is 1), and pairs of frequent tokens of one class (0)."""
+    rare = shared.where(F.col("sets") <= RARE_SETS).join(comparable.select("id"), "id", "left_semi")
+    rare = rare.select(F.col("token").alias("entry"), "id", F.lit(1).alias("single"))
+    pairs = comparable.where(F.size("frequent") > 1).mapInPandas(_class_pairs(percent), "entry long, id long")
+    return _met_by_several(rare.unionByName(pairs.withColumn("single", F.lit(0))), "entry").drop("sets")
 
 
 def _class_pairs(percent: int) -> Callable:
@@ -103,7 +114,7 @@ def _class_pairs(percent: int) -> Callable:
 
         for frame in frames:
             entries, ids = [], []
-            for id_, n, tokens in zip(frame["id"], frame["n"], frame["tokens"], strict=True):
+            for id_, n, tokens in zip(frame["id"], frame["n"], frame["frequent"], strict=True):
                 tokens = np.asarray(tokens, np.int64).view(np.uint64)
                 for level in levels_of(int(n), percent):
                     of = mix(tokens) & np.uint64(classes_at(level, percent) - 1)
@@ -122,17 +133,32 @@ def _class_pairs(percent: int) -> Callable:
     return run
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity, by counting common tokens."""
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("tokens").alias("t_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("tokens").alias("t_b"))
-    common = F.size(F.array_intersect("t_a", "t_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
-        .select("a", "b")
-    )
+def _compare(size: int, percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            other = batch.column("text_b")
+            new = np.append(True, pc.not_equal(other[1:], other[:-1]).to_numpy(zero_copy_only=False).astype(bool))
+            others = list(_sets(other.filter(pa.array(new)), size))
+            links = []
+            for own, place in zip(_sets(batch.column("text_a"), size), np.cumsum(new) - 1, strict=True):
+                common = len(np.intersect1d(own, others[place], assume_unique=True))
+                links.append(100 * common >= percent * (len(own) + len(others[place]) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
+
+    return run
+
+
+def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts reach the similarity, by counting common shingles.
+
+    The text of `a` travels to that of `b`, once for each pair.
+    """
+    pairs = sized(pairs, "pairs")
+    left = texts.join(pairs.withColumnRenamed("a", "id"), "id").select(F.col("id").alias("a"), "b", F.col("text").alias("text_a"))
+    right = texts.join(pairs.select(F.col("b").alias("id")), "id", "left_semi").select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(size, percent), "a long, b long")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -143,32 +169,35 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     link with nothing; fewer words than `size` make one shingle. Returns id,
     n_shingles and component_id, the smallest id that links reach, one row for
     each input row. `id` must be an integer; rows with a null id are
-    returned as their own, null, component.
+    returned as their own, null, component, and rows that repeat an id are
+    each answered.
 
     Equal sets count as one, under their smallest id, so any number of exact
-    copies costs one comparison. In each index entry all sets are compared
-    with the smallest id first; only entries that still hold unconnected
-    groups compare the rest, and there never two sets already connected.
+    copies costs one comparison. Each set is first compared with the smallest
+    id that it shares most entries with, which connects large groups of copies;
+    only pairs that are still unconnected follow.
     """
-    schema = "id long, n long, tokens array<long>, digest string"
-    first = staged(docs.select("id", "text").mapInArrow(_per_document(size, percent, False), schema), "beginnings")
-    filled = first.where("n > 0 and id is not null")
+    texts = docs.select(F.col("id").cast("long"), "text")
+    schema = "id long, n long, common int, common_with_any int, digest string, tokens array<long>"
+    first = staged(texts.mapInArrow(_beginnings(size, percent), schema), "beginnings")
+    filled = first.where("n > 0 and id is not null").withColumn("row_key", F.xxhash64("digest", "id"))
     classes = filled.groupBy("digest", "n").agg(F.min("id").alias("rep"))
-    reps = classes.where("n > 1").select(F.col("rep").alias("id"))
-    entries = staged(index_entries(filled.join(reps, "id", "left_semi").dropDuplicates(["id"]), percent), "entries")
+    copies = filled.select("digest", "n", "id", "row_key").join(classes, ["digest", "n"]).where("id <> rep").select("row_key")
+    reps = filled.join(sized(copies, "copies"), "row_key", "left_anti")
+
+    shared = staged(_met_by_several(reps.select("id", F.explode("tokens").alias("token")), "token"), "shared_tokens")
+    comparable = staged(comparable_sets(reps, shared), "comparable")
+    entries = staged(index_entries(shared, comparable, percent), "entries")
 
     hubs = entries.groupBy("entry").agg(F.min("id").alias("b"))
-    star = staged(entries.join(hubs, "entry").where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "star")
-    texts = docs.select("id", "text")
-    sets = _sets_of(texts, star, size)
-    links = staged(verified(star, sets, percent), "similar")
+    met = entries.join(hubs, "entry").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("k"))
+    star = staged(met.groupBy("a").agg(F.max_by("b", F.struct("k", -F.col("b"))).alias("b")), "star")
+    links = staged(verified(star, texts, size, percent), "similar")
     groups = staged(connected(links), "groups")
 
-    rest = _unconnected(entries, groups).join(star, ["a", "b"], "left_anti")
-    rest = staged(rest, "rest")
+    rest = staged(_unconnected(entries, groups, comparable, percent).join(star, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
-        more = verified(rest, _sets_of(texts, rest, size), percent)
-        groups = connected(links.unionByName(more))
+        groups = connected(links.unionByName(verified(rest, texts, size, percent)))
     whole = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "digest", "n", F.coalesce("component_id", "rep").alias("component_id")
     )
@@ -177,22 +206,26 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def _sets_of(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """The whole sets of the ids in `pairs`."""
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    kept = texts.join(sized(ids, "ids"), "id", "left_semi")
-    return staged(shingle_sets(kept, size), "sets").dropDuplicates(["id"])
+def _unconnected(entries: DataFrame, groups: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share entries but no group, if their sizes and common tokens allow the similarity.
 
-
-def _unconnected(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share an entry but no group: the smaller groups of an entry against all of it."""
-    named = entries.join(groups, "id", "left").withColumn("of", F.coalesce("component_id", "id")).select("entry", "id", "of")
+    In each entry the smaller groups meet all of it, so each pair is met once
+    for each entry that it shares.
+    """
+    named = entries.join(groups, "id", "left").withColumn("of", F.coalesce("component_id", "id")).drop("component_id")
     sizes = named.groupBy("entry", "of").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("entry").agg(
         F.max_by("of", F.struct("members", "of")).alias("main"), F.count("*").alias("of_entry")
     )
     named = named.join(largest.where("of_entry > 1").select("entry", "main"), "entry")
     small = named.where("of <> main").select("entry", F.col("id").alias("x"), F.col("of").alias("of_x"))
-    other = named.select("entry", F.col("id").alias("y"), F.col("of").alias("of_y"), "main")
+    other = named.select("entry", F.col("id").alias("y"), F.col("of").alias("of_y"), "main", "single")
     met = small.join(other, "entry").where("of_x <> of_y and (of_y = main or x > y)")
-    return met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    pairs = met.groupBy(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).agg(F.sum("single").alias("rare"))
+    for side in "ab":
+        known = ["n", "common", F.size("frequent").alias("frequent")]
+        own = comparable.select(F.col("id").alias(side), F.struct(*known).alias(f"of_{side}"))
+        pairs = pairs.join(own, side)
+    smaller = {name: F.least(f"of_a.{name}", f"of_b.{name}") for name in ("n", "common", "frequent")}
+    fits = 100 * smaller["n"] >= percent * F.greatest("of_a.n", "of_b.n")
+    return pairs.where(fits & (F.col("rare") + smaller["frequent"] >= smaller["common"])).select("a", "b").distinct()
