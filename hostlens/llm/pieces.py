@@ -22,7 +22,7 @@ from hostlens.llm.words import EXACT, blocks, range_hashes, running_sums, text_b
 SPACE_MARK = "▁"
 _NONE = np.iinfo(np.int32).max
 _TABLE_BITS = 22
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
 
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
