@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pages import main_text
-from hostlens.llm.pieces import decoded, encoded
+from hostlens.llm.pieces import encoded_and_decoded
 from hostlens.llm.quality import LABELLED_DOCUMENTS, fit_quality, scored
 from hostlens.llm.repeats import without_repeats
 from hostlens.llm.secrets import RULES, secret_spans
@@ -44,7 +44,7 @@ def benchmark_leak_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restored_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Token ids of every row of (doc_id, text), their number, and whether decoding them gives the text back."""
-    both = decoded(encoded(docs.select("doc_id", "text"), model_path), model_path)
+    both = encoded_and_decoded(docs.select("doc_id", "text"), model_path)
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return both.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("restored"))
 

@@ -191,22 +191,24 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
 
 def _encode(table, unigram: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = table.value
         for batch in batches:
-            text = pc.replace_substring(batch.column("text").cast(pa.large_string()), SPACE_MARK, " ")
-            before, after = pa.scalar(" ", text.type), pa.scalar("", text.type)
-            text = pc.if_else(pc.equal(pc.binary_length(text), 0), text, pc.binary_join_element_wise(before, text, after))
-            raw, offsets = text_bytes(text)
+            _, offsets = text_bytes(batch.column("text"))
             for first, last in blocks(offsets, _BLOCK_BYTES):
-                inside = offsets[first : last + 1] - offsets[first]
-                part = raw[offsets[first] : offsets[last]]
-                ids, at = _encode_block(pieces, part, inside, unigram) if len(part) else (np.zeros(0, np.int32), inside)
-                lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
-                yield _with_column(batch.slice(first, last - first), "token_ids", lists)
+                part = batch.slice(first, last - first)
+                raw, at = text_bytes(_with_spaces(part.column("text")))
+                ids, at = _encode_block(table.value, raw, at, unigram) if len(raw) else (np.zeros(0, np.int32), at)
+                yield _with_column(part, "token_ids", pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())))
 
     return run
 
 
+def _with_spaces(text: pa.Array) -> pa.Array:
+    """The texts as models read them: with a space before each that isn't empty."""
+    text = pc.replace_substring(text.cast(pa.large_string()), SPACE_MARK, " ")
+    before, after = pa.scalar(" ", text.type), pa.scalar("", text.type)
+    return pc.if_else(pc.equal(pc.binary_length(text), 0), text, pc.binary_join_element_wise(before, text, after))
+
+
 def _extended(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
 
@@ -249,3 +251,12 @@ def decoded(tokens: DataFrame, model_path: str) -> DataFrame:
     """
     table = tokens.sparkSession.sparkContext.broadcast(PieceTable(model_path))
     return tokens.mapInArrow(_decode(table), _extended(tokens, "decoded", T.StringType()))
+
+
+def encoded_and_decoded(docs: DataFrame, model_path: str, unigram: bool = False) -> DataFrame:
+    """The rows of `docs` with both token_ids and decoded, worked out in one pass over the texts."""
+    table = docs.sparkSession.sparkContext.broadcast(PieceTable(model_path))
+    encode, decode = _encode(table, unigram), _decode(table)
+    schema = _extended(docs, "token_ids", T.ArrayType(T.IntegerType()))
+    schema = T.StructType([f for f in schema.fields if f.name != "decoded"] + [T.StructField("decoded", T.StringType())])
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), schema)

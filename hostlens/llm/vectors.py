@@ -174,8 +174,9 @@ def nearest_vectors(
     """
     spark = vectors.sparkSession
     vectors = vectors.select("id", F.col("vector").cast("array<double>")).where(usable("vector") & F.col("id").isNotNull())
-    queries = queries.select("id", F.col("vector").cast("array<double>")).where(usable("vector") & F.col("id").isNotNull())
     total = vectors.count()
+    queries = queries.select("id", F.col("vector").cast("array<double>")).where(usable("vector") & F.col("id").isNotNull())
+    queries = queries if total else queries.where("false")
     parts = 1 + total // FIT_VECTORS
     drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == 0).select("vector").toArrow()
     sample = _matrix(drawn.column(0).combine_chunks()) if len(drawn) else np.zeros((1, 2))
