@@ -23,6 +23,7 @@ SPACE_MARK = "▁"
 _NONE = np.iinfo(np.int32).max
 _TABLE_BITS = 22
 _BLOCK_BYTES = 1 << 20
+_KNOWN_IDS = 1 << 21
 
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -151,18 +152,8 @@ def viterbi_path(edges: np.ndarray, word: np.ndarray, scores: np.ndarray) -> np.
     return begins
 
 
-def _encode_block(pieces: PieceTable, raw: np.ndarray, offsets: np.ndarray, unigram: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the rows of one block, and where each row's ids begin."""
-    space, alone = raw == 32, pieces.alone[raw]
-    starts = np.zeros(len(raw), bool)
-    starts[1:] = (space[1:] & ~space[:-1]) | alone[1:] | alone[:-1]
-    starts[offsets[:-1][np.diff(offsets) > 0]] = True
-    begins = np.flatnonzero(starts)
-    ends = np.append(begins[1:], len(raw))
-    _, pick, which = np.unique(range_hashes(raw, begins, ends, EXACT), return_index=True, return_inverse=True)
-
-    sizes = ends[pick] - begins[pick]
-    text = raw[ragged(begins[pick], sizes)]
+def _encode_words(pieces: PieceTable, text: np.ndarray, sizes: np.ndarray, unigram: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words of the given numbers of bytes that stand one after the other, and how many each has."""
     chars = np.flatnonzero((text & 0xC0) != 0x80)
     word_bytes = np.cumsum(sizes)
     word = np.searchsorted(word_bytes, chars, "right")
@@ -176,12 +167,56 @@ def _encode_block(pieces: PieceTable, raw: np.ndarray, offsets: np.ndarray, unig
     count = np.where(known, 1, chars[first + length] - chars[first])
     ids = pieces.byte_ids[text[ragged(chars[first], count)]]
     ids[(np.cumsum(count) - count)[known]] = pieces.ids[edge[known]]
+    return ids, np.bincount(word[first], count, minlength=len(sizes)).astype(np.int64)
+
+
+class KnownWords:
+    """The ids of the words that a task has met, by hash; it starts anew when they are more than `_KNOWN_IDS`."""
+
+    def __init__(self):
+        self.forget()
 
-    per_word = np.bincount(word[first], count, minlength=len(pick)).astype(np.int64)
-    word_start = np.cumsum(per_word) - per_word
-    out = ids[ragged(word_start[which], per_word[which])]
-    before = np.concatenate(([0], np.cumsum(per_word[which])))
-    return out, before[np.searchsorted(begins, offsets)]
+    def forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands, and whether it is there."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        every = np.concatenate([self.hashes, hashes])
+        order = np.argsort(every, kind="stable")
+        self.hashes = every[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
+        self.counts = np.concatenate([self.counts, counts])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+
+def _encode_block(
+    pieces: PieceTable, words: KnownWords, raw: np.ndarray, offsets: np.ndarray, unigram: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the rows of one block, and where each row's ids begin."""
+    space, alone = raw == 32, pieces.alone[raw]
+    starts = np.zeros(len(raw), bool)
+    starts[1:] = (space[1:] & ~space[:-1]) | alone[1:] | alone[:-1]
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    begins = np.flatnonzero(starts)
+    ends = np.append(begins[1:], len(raw))
+    hashes, pick, which = np.unique(range_hashes(raw, begins, ends, EXACT), return_index=True, return_inverse=True)
+    if len(words.ids) > _KNOWN_IDS:
+        words.forget()
+    new = ~words.places(hashes)[1]
+    if new.any():
+        sizes = (ends - begins)[pick[new]]
+        words.add(hashes[new], *_encode_words(pieces, raw[ragged(begins[pick[new]], sizes)], sizes, unigram))
+    at = words.places(hashes)[0][which]
+    counts = words.counts[at]
+    before = np.concatenate(([0], np.cumsum(counts)))
+    return words.ids[ragged(words.starts[at], counts)], before[np.searchsorted(begins, offsets)]
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -191,12 +226,13 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
 
 def _encode(table, unigram: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = KnownWords()
         for batch in batches:
             _, offsets = text_bytes(batch.column("text"))
             for first, last in blocks(offsets, _BLOCK_BYTES):
                 part = batch.slice(first, last - first)
                 raw, at = text_bytes(_with_spaces(part.column("text")))
-                ids, at = _encode_block(table.value, raw, at, unigram) if len(raw) else (np.zeros(0, np.int32), at)
+                ids, at = _encode_block(table.value, words, raw, at, unigram) if len(raw) else (np.zeros(0, np.int32), at)
                 yield _with_column(part, "token_ids", pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())))
 
     return run

@@ -44,14 +44,14 @@ class Grid:
         half = self.first.shape[1]
         return _nearest(vectors[:, :half], self.first) * len(self.second) + _nearest(vectors[:, half:], self.second)
 
-    def visited(self, query: np.ndarray, share: float) -> np.ndarray:
-        """Marks for the cells that the query visits."""
+    def visited(self, query: np.ndarray, least: float) -> np.ndarray:
+        """Marks for the cells that the query visits until they hold `least` vectors."""
         half = self.first.shape[1]
         a, b = self.first @ query[:half], self.second @ query[half:]
         by_a, by_b = np.argsort(-a), np.argsort(-b)
         found, marks = 0, np.zeros(len(a) * len(b), bool)
         heap = [(-(a[by_a[0]] + b[by_b[0]]), 0, 0)]
-        while heap and found < share * self.sizes.sum():
+        while heap and found < least:
             _, i, j = heapq.heappop(heap)
             cell = by_a[i] * len(b) + by_b[j]
             marks[cell] = True
@@ -101,11 +101,11 @@ def _with_cells(grid) -> Callable:
     return run
 
 
-def _with_visits(grid, share: float) -> Callable:
+def _with_visits(grid, least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                marks = [np.packbits(grid.value.visited(q, share)).tobytes() for q in _matrix(batch.column("vector"))]
+                marks = [np.packbits(grid.value.visited(q, least)).tobytes() for q in _matrix(batch.column("vector"))]
                 yield pa.RecordBatch.from_pydict(
                     {"id": batch.column("id"), "vector": batch.column("vector"), "visits": pa.array(marks, pa.binary())}
                 )
@@ -189,7 +189,7 @@ def nearest_vectors(
         grid.sizes[cell] = size
 
     visiting = queries.mapInArrow(
-        _with_visits(spark.sparkContext.broadcast(grid), share), "id long, vector array<double>, visits binary"
+        _with_visits(spark.sparkContext.broadcast(grid), max(share * total, most + 1)), "id long, vector array<double>, visits binary"
     )
     visiting = staged(visiting, "vector_queries")
     blocks = 1 + visiting.count() // BLOCK_QUERIES

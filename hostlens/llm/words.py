@@ -36,7 +36,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=12)
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base % 2**64, np.uint64)
     steps[0] = 1
