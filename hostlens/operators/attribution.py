@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from hostlens.functions.labels import credited_host, order_type, sold_type
 from hostlens.functions.money import cents
 
-# Number of distinct keys the show-less rows are spread over in a shuffle join.
-NO_SHOW_SPREAD = 4096
-
-
 def with_show_creator(df: DataFrame, shows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Left-join each row's show creator as `creator_id`.
 
@@ -29,7 +25,7 @@ def with_show_creator(df: DataFrame, shows: DataFrame, spread_by: Sequence[str])
     spreads those rows over many partitions.
     """
     no_show = F.col("show_id").isNull()
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NO_SHOW_SPREAD))
+    spread = F.xxhash64(*[F.col(c) for c in spread_by])
     left = df.withColumns(
         {"_no_show": no_show, "_show_key": F.coalesce(F.col("show_id"), spread)}
     )

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from hostlens import config as C
 from hostlens.sources.store import shared_dir
 
-# Rounds after which a non-converged iteration is an error, not a result.
-MAX_ROUNDS = 200
-
-
 def community_edges(credited_orders: DataFrame) -> DataFrame:
     """Directed seller -> host edges of community-listing sales, weighted by order rows."""
     return (
@@ -41,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.checkpoint()
     nodes = links.select(F.col("src").alias("node")).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -64,7 +60,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.join(sizes, "label").select(
                 F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"
             )
-    raise RuntimeError("connected components did not converge")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
@@ -73,20 +68,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     A node passes `damping` of its score along its out-edges in proportion to
     weight; nodes without out-edges spread theirs evenly over all nodes; every
     node also gets (1 - damping) / N. Iterates until the total change is below
-    `tol`.
+    `tol`. No edges give no rows.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    shared_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     nodes = (
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     ).checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("score"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     shares = shares.checkpoint()
     senders = out_weight.select(F.col("src").alias("node"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         dangling = ranks.join(senders, "node", "left_anti").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         passed = (
             shares.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -106,4 +103,3 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
         ranks = fresh
         if change < tol:
             return ranks.select(F.col("node").alias("user_id"), "score")
-    raise RuntimeError("PageRank did not converge")

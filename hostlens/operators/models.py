@@ -239,8 +239,8 @@ def host_gmv_forecast(cohort: DataFrame, facts: DataFrame, as_of: date, history:
     """Monthly GMV forecast per top host: a least-squares line over its last `history` months.
 
     Months without orders count as 0. The line is fitted from five grouped
-    sums per host (n, sum t, sum y, sum ty, sum t^2), extended `ahead` months
-    past the month of as_of, and floored at 0.
+    sums per host (n, sum t, sum y, sum ty, sum t^2), extended over `ahead`
+    months from the month of as_of on, and floored at 0.
     """
     this_month = F.trunc(F.lit(as_of), "month")
     month = F.trunc("booked_date", "month")
@@ -267,8 +267,8 @@ def host_gmv_forecast(cohort: DataFrame, facts: DataFrame, as_of: date, history:
     fitted = sums.select("host_id", intercept.alias("a"), slope.alias("b"), steps)
     return fitted.select(
         "host_id",
-        F.add_months(this_month, F.col("k") + 1).alias("month"),
-        F.greatest(F.col("a") + F.col("b") * (F.col("k") + 1), F.lit(0.0)).alias("forecast_gmv"),
+        F.add_months(this_month, F.col("k")).alias("month"),
+        F.greatest(F.col("a") + F.col("b") * F.col("k"), F.lit(0.0)).alias("forecast_gmv"),
     )
 
 

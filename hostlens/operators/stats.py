@@ -110,7 +110,8 @@ def bootstrap_uplift_interval(
     Each partition adds up, per replicate, its hosts' weights and weighted
     uplifts with numpy; only `replicates` partial sums per partition are
     shuffled, then summed per replicate. The interval is taken over the
-    replicate means (a `replicates`-row table).
+    replicate means (a `replicates`-row table); replicates in which every host
+    has weight 0, as happens with a few hosts, have no mean and are left out.
     """
     hosts = with_uplift(host_gmv).select("host_id", F.col("uplift").cast("double").alias("uplift"))
     schema = T.StructType(
@@ -131,7 +132,7 @@ def bootstrap_uplift_interval(
     per_replicate = (
         hosts.mapInPandas(partial_sums, schema)
         .groupBy("b")
-        .agg((F.sum("wu") / F.sum("w")).alias("m"))
+        .agg((F.sum("wu") / F.nullif(F.sum("w"), F.lit(0.0))).alias("m"))
     )
     tail = (1.0 - level) / 2.0
     interval = per_replicate.agg(
@@ -141,8 +142,8 @@ def bootstrap_uplift_interval(
     return point.select(
         "n",
         "mean_uplift",
-        F.least(interval.select("lower").scalar(), F.col("mean_uplift")).alias("lower"),
-        F.greatest(interval.select("upper").scalar(), F.col("mean_uplift")).alias("upper"),
+        interval.select("lower").scalar().alias("lower"),
+        interval.select("upper").scalar().alias("upper"),
     )
 
 

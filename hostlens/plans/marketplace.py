@@ -6,6 +6,7 @@ Unless a query says otherwise it reads the current version of every order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +54,16 @@ def host_channel_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.host_channel_metrics(_latest_facts(spark, base_dir))
 
 
-def first_n_day_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return channels.first_n_day_metrics(read_input(spark, base_dir, "dw_users_cs"), _latest_facts(spark, base_dir))
+def first_n_day_metrics(spark: SparkSession, base_dir: str, horizons: Sequence[int] = C.FIRST_N_HORIZONS) -> DataFrame:
+    return channels.first_n_day_metrics(read_input(spark, base_dir, "dw_users_cs"), _latest_facts(spark, base_dir), horizons)
 
 
-def pre_post_window_sweep(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+def pre_post_window_sweep(
+    spark: SparkSession, base_dir: str, as_of: date | None = None, windows: Sequence[int] = (30, 90, 180, 365)
+) -> DataFrame:
     inp = load_inputs(spark, base_dir)
     facts = daily_order_facts(order_ops.latest_order_versions(inp.orders), inp.shows)
-    return channels.pre_post_window_sweep(build_cohort(inp, as_of), facts)
+    return channels.pre_post_window_sweep(build_cohort(inp, as_of), facts, windows)
 
 
 def daily_channel_gmv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,17 +44,17 @@ def _store_pair(spark: SparkSession, root: str, name: str, good: DataFrame, bad:
 
 def load_orders_validated(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Well-formed order rows (versions and repeats kept); the rest quarantined with reasons."""
-    good, bad = quality.split_by_rules(read_input(spark, base_dir, "dw_orders"), quality.order_rules())
+    good, bad = quality.split_by_rules(read_input(spark, base_dir, "dw_orders", every_file=True), quality.order_rules())
     return _store_pair(spark, store_dir or store_root(spark, "validated"), "orders", good, bad)
 
 
 def order_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.reason_counts(read_input(spark, base_dir, "dw_orders"), quality.order_rules())
+    return quality.reason_counts(read_input(spark, base_dir, "dw_orders", every_file=True), quality.order_rules())
 
 
 def load_segments_validated(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Complete segment rows once each with the tier number; incomplete rows quarantined."""
-    raw = read_input(spark, base_dir, "dw_user_segments")
+    raw = read_input(spark, base_dir, "dw_user_segments", every_file=True)
     _, bad = quality.split_by_rules(raw, quality.segment_rules())
     return _store_pair(
         spark, store_dir or store_root(spark, "validated"), "segments", quality.clean_segments(raw), bad
@@ -62,7 +63,7 @@ def load_segments_validated(spark: SparkSession, base_dir: str, store_dir: str |
 
 def load_shows_validated(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Shows with creator and start that do not end before starting, with duration."""
-    raw = read_input(spark, base_dir, "dw_shows")
+    raw = read_input(spark, base_dir, "dw_shows", every_file=True)
     _, bad = quality.split_by_rules(raw, quality.show_rules())
     return _store_pair(spark, store_dir or store_root(spark, "validated"), "shows", quality.clean_shows(raw), bad)
 
@@ -84,9 +85,9 @@ def user_profile_merge(spark: SparkSession, base_dir: str, store_dir: str | None
     return stored
 
 
-def milestone_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+def milestone_anomalies(spark: SparkSession, base_dir: str, launch_date: date = C.LAUNCH_DATE) -> DataFrame:
     inp = load_inputs(spark, base_dir)
-    return quality.milestone_anomalies(inp.users, inp.users_cs)
+    return quality.milestone_anomalies(inp.users, inp.users_cs, launch_date)
 
 
 def show_schedule_anomalies(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
@@ -98,8 +99,10 @@ def activation_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.activation_funnel(inp.users, inp.users_cs, first_tier_reached(inp.segments))
 
 
-def first_tier_reached_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_tier_reached(read_input(spark, base_dir, "dw_user_segments"))
+def first_tier_reached_query(
+    spark: SparkSession, base_dir: str, tiers: Sequence[str] = C.TOP_TIERS, role: str = C.HOST_ROLE
+) -> DataFrame:
+    return first_tier_reached(read_input(spark, base_dir, "dw_user_segments"), tiers, role)
 
 
 def last_show_per_creator(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,8 +144,8 @@ def host_show_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     return show_ops.host_show_cadence(read_input(spark, base_dir, "dw_shows"))
 
 
-def hosting_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return show_ops.hosting_sessions(read_input(spark, base_dir, "dw_shows"))
+def hosting_sessions(spark: SparkSession, base_dir: str, gap_days: int = 30) -> DataFrame:
+    return show_ops.hosting_sessions(read_input(spark, base_dir, "dw_shows"), gap_days)
 
 
 def activation_month_retention(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:

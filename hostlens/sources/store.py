@@ -41,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local-cluster") or not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="hostlens-")
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -56,7 +56,8 @@ def store_root(spark: SparkSession, job: str) -> str:
 
 def new_run_id() -> str:
     """Sortable, unique id for one run of a job."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:6]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"-{rest:09d}-{uuid.uuid4().hex[:6]}"
 
 
 def _run_path(root: str, name: str, run_id: str) -> str:

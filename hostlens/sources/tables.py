@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.schemas import INPUT_SCHEMAS
@@ -33,19 +34,26 @@ def check_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema, name: str = "") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema, name: str = "", every_file: bool = False) -> DataFrame:
     """Read Parquet at `path` under `schema`, refusing files of other types.
 
     Only file footers are read to check the types; the data itself is scanned
-    lazily with column pruning and filter pushdown as usual.
+    lazily with column pruning and filter pushdown as usual. `every_file`
+    compares the types of all files, in a job of their own, not just of one.
     """
-    check_schema(spark.read.parquet(path).schema, schema, name or path)
+    try:
+        found = spark.read.option("mergeSchema", every_file).parquet(path).schema
+    except Py4JJavaError as err:
+        if "CANNOT_MERGE_SCHEMAS" not in str(err):
+            raise
+        raise SchemaMismatch(f"{name or path}: its files differ in their types") from err
+    check_schema(found, schema, name or path)
     return spark.read.schema(schema).parquet(path)
 
 
-def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, base_dir: str, name: str, every_file: bool = False) -> DataFrame:
     """One of the six warehouse tables, stored as `<base_dir>/<name>.parquet`."""
-    return read_declared(spark, table_path(base_dir, name), INPUT_SCHEMAS[name], name)
+    return read_declared(spark, table_path(base_dir, name), INPUT_SCHEMAS[name], name, every_file)
 
 
 @dataclass(frozen=True)

@@ -1,115 +1,76 @@
 """Order-stream aggregates kept current as order rows arrive, versions included.
 
-A later version of an order replaces the earlier one. The stream is keyed by
-`order_id` in a stateful operator (`applyInPandasWithState`) whose state - the
-version of each order counted so far - lives in Spark's checkpointed state
-store. For every order whose newest version changes, it emits a signed pair
-of rows: the old version with sign -1 and the new one with sign +1. A
-repeated or older row emits nothing. Downstream aggregates add signed rows,
-so each micro-batch only touches the hosts and days its orders belong to.
-
-Each micro-batch then folds its signed rows into the previous result and
-writes the new result under its batch id; a batch replayed after a failure
-overwrites its own output, so restarts neither lose nor double count rows.
+A later version of an order replaces the earlier one. Each micro-batch is cut
+to the newest row of each of its orders, which is stored under the batch id and
+compared with the newest one that earlier batches stored. An order that changed
+gives two signed rows: the old version with sign -1 and the new one with sign
++1; a repeated or older row gives none. Only the sums of these signed rows are
+stored, and a result is the sum over all batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hostlens.functions.labels import sold_type
 from hostlens.functions.money import to_usd
-from hostlens.schemas import ORDERS, USER_SEGMENTS
-
-# Columns a version carries through the state operator.
-VERSION_FIELDS = [
-    ("updated_at", T.TimestampNTZType()),
-    ("credited_host_id", T.LongType()),
-    ("booked_date", T.DateType()),
-    ("sold_type", T.StringType()),
-    ("items", T.LongType()),
-    ("gmv_cents", T.LongType()),
-    ("order_status", T.StringType()),
-]
-SIGNED = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("sign", T.IntegerType())]
-    + [T.StructField(n, t) for n, t in VERSION_FIELDS]
-)
-STATE = T.StructType([T.StructField(n, t) for n, t in VERSION_FIELDS])
-
-
-def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType) -> DataFrame:
-    """Stream the Parquet files of `folder` matching `file_glob`, in arrival order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+from hostlens.operators.attribution import credit_orders
+from hostlens.schemas import INPUT_SCHEMAS
+from hostlens.streaming.runner import read_batches, write_batch
 
+#: Files that a micro-batch reads at most.
+FILES_PER_BATCH = 1000
 
-def order_stream(spark: SparkSession, folder: str, file_glob: str = "dw_orders*.parquet") -> DataFrame:
-    return table_stream(spark, folder, file_glob, ORDERS)
 
-
-def segment_stream(spark: SparkSession, folder: str, file_glob: str = "dw_user_segments*.parquet") -> DataFrame:
-    return table_stream(spark, folder, file_glob, USER_SEGMENTS)
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the table `name`, one Parquet file or a folder of them, in arrival order."""
+    # The last letter stands in brackets because a stream takes a single file only by a pattern.
+    return (
+        spark.readStream.schema(INPUT_SCHEMAS[name])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
+    )
 
 
-def credit_stream(orders: DataFrame, shows: DataFrame) -> DataFrame:
-    """Credit streamed order rows to hosts with a stream-static join to the shows."""
-    creators = shows.where(F.col("show_id").isNotNull()).select("show_id", F.col("creator_id"))
-    joined = orders.join(creators, "show_id", "left")
-    host = F.when(F.col("show_id").isNotNull(), F.col("creator_id")).otherwise(F.col("seller_id"))
-    return joined.select(
-        "order_id",
+def newest_versions(orders: DataFrame, shows: DataFrame) -> DataFrame:
+    """The newest row of each order, credited to its host: order_id and version."""
+    credited = credit_orders(orders, shows, ["booked_at", "order_number_items", "order_gmv_usd", "order_status"])
+    version = F.struct(
         "updated_at",
-        host.alias("credited_host_id"),
+        "credited_host_id",
         F.to_date("booked_at").alias("booked_date"),
-        sold_type(F.col("show_id"), host, F.col("seller_id")).alias("sold_type"),
+        "sold_type",
         F.col("order_number_items").alias("items"),
-        F.coalesce(F.col("order_gmv_usd"), F.lit(0)).alias("gmv_cents"),
+        F.coalesce("order_gmv_usd", F.lit(0)).alias("gmv_cents"),
         "order_status",
     )
+    return credited.groupBy("order_id").agg(F.max(version).alias("version"))
+
+
+def signed_versions(newest: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """What the `newest` versions change, as rows with a sign, given those stored earlier."""
+    if earlier is None:
+        return newest.select("order_id", F.lit(1).alias("sign"), "version.*")
+    known = earlier.join(newest.select("order_id"), "order_id", "left_semi")
+    known = known.groupBy("order_id").agg(F.max("version").alias("before"))
+    changed = newest.join(known, "order_id", "left").where("before is null or version.updated_at > before.updated_at")
+    both = F.array(
+        F.struct(F.lit(1).alias("sign"), "version"), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version"))
+    )
+    signed = changed.select("order_id", F.explode(both).alias("row")).where("row.version is not null")
+    return signed.select("order_id", "row.sign", "row.version.*")
 
 
-_NAMES = [n for n, _ in VERSION_FIELDS]
-_OUT_COLUMNS = ["order_id", "sign", *_NAMES]
-
-
-def _newest_version(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per order: emit (-old, +new) when a newer version than the counted one arrives."""
-    newest, newest_at = None, None
-    for pdf in batches:
-        stamps = pdf["updated_at"].to_numpy()
-        i = int(stamps.argmax())
-        if newest_at is None or stamps[i] > newest_at:
-            newest_at, newest = stamps[i], pdf.iloc[i]
-    records = []
-    if state.exists:
-        old = state.get
-        if newest_at <= pd.Timestamp(old[0]).to_datetime64():
-            return
-        records.append((key[0], -1, *old))
-    fresh = tuple(None if pd.isna(v) else v for v in (newest[n] for n in _NAMES))
-    records.append((key[0], 1, *fresh))
-    state.update(fresh)
-    yield pd.DataFrame.from_records(records, columns=_OUT_COLUMNS)
-
-
-def signed_versions(credited: DataFrame) -> DataFrame:
-    """Signed version changes of a credited order stream (see module notes)."""
-    return credited.groupBy("order_id").applyInPandasWithState(
-        _newest_version, SIGNED, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def order_changes(shows: DataFrame, home: str, summed: Callable[[DataFrame], DataFrame]) -> Callable:
+    """For each micro-batch of order rows, the sums of what it changes."""
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        newest = write_batch(newest_versions(batch, shows), f"{home}/versions", batch_id)
+        return summed(signed_versions(newest, read_batches(batch.sparkSession, f"{home}/versions", batch_id)))
+
+    return changes
 
 
 def host_total_deltas(signed: DataFrame) -> DataFrame:
@@ -121,11 +82,10 @@ def host_total_deltas(signed: DataFrame) -> DataFrame:
     )
 
 
-def fold_host_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """New per-host totals: previous totals plus this batch's deltas."""
-    merged = deltas if previous is None else previous.unionByName(deltas)
+def host_totals(deltas: DataFrame) -> DataFrame:
+    """Totals per host over the changes of all batches."""
     return (
-        merged.groupBy("credited_host_id")
+        deltas.groupBy("credited_host_id")
         .agg(F.sum("orders").alias("orders"), F.sum("gmv_cents").alias("gmv_cents"))
         .where(F.col("orders") != 0)
     )
@@ -146,10 +106,10 @@ def daily_channel_deltas(signed: DataFrame) -> DataFrame:
     )
 
 
-def fold_daily_channel(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    merged = deltas if previous is None else previous.unionByName(deltas)
+def daily_channel_totals(deltas: DataFrame) -> DataFrame:
+    """Totals per day and channel over the changes of all batches."""
     return (
-        merged.groupBy("booked_date", "sold_type")
+        deltas.groupBy("booked_date", "sold_type")
         .agg(
             F.sum("orders").alias("orders"),
             F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
@@ -170,10 +130,10 @@ def status_deltas(signed: DataFrame) -> DataFrame:
     )
 
 
-def fold_status(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    merged = deltas if previous is None else previous.unionByName(deltas)
+def status_totals(deltas: DataFrame) -> DataFrame:
+    """Totals per month, channel and status over the changes of all batches."""
     return (
-        merged.groupBy("booking_month", "sold_type", "order_status")
+        deltas.groupBy("booking_month", "sold_type", "order_status")
         .agg(F.sum("orders").alias("orders"), F.sum("gmv_cents").alias("gmv_cents"))
         .where(F.col("orders") != 0)
     )
@@ -211,17 +171,6 @@ def daily_channel_view(totals: DataFrame) -> DataFrame:
 
 
 def first_alerts(segments: DataFrame, tiers, role: str) -> DataFrame:
-    """Streaming aggregate: earliest qualifying date per user (updates when corrected)."""
-    return (
-        segments.where((F.col("user_type") == role) & F.col("user_segment_daily").isin(list(tiers)))
-        .groupBy("id")
-        .agg(F.min("start_date").alias("first_reached_date"), F.count(F.lit(1)).alias("_rows"))
-        .drop("_rows")
-    )
-
-
-def fold_alerts(previous: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """Alerts table upserted with this batch's changed users (the stream's state already holds the minimum)."""
-    if previous is None:
-        return changed
-    return previous.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+    """Earliest qualifying date per user."""
+    qualifying = (F.col("user_type") == role) & F.col("user_segment_daily").isin(list(tiers))
+    return segments.where(qualifying).groupBy("id").agg(F.min("start_date").alias("first_reached_date"))

@@ -1,9 +1,9 @@
-"""Running a stream whose micro-batches fold into a stored result.
+"""Running a stream whose micro-batches each store what they change.
 
-Each micro-batch reads the result of the newest earlier batch, folds its own
-rows into it, writes the new result under its batch id and publishes it. A
-batch that Spark replays after a failure writes to the same place again, so
-the published result never counts a batch twice or skips one.
+A micro-batch writes its changes to a folder named by its batch id, in one
+Spark write, and readers add up the folders. A batch that Spark replays after
+a failure writes to the same folder again, so no batch counts twice or is
+skipped, and nothing that earlier batches wrote is written again.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hostlens.sources.store import latest_manifest, publish, shared_dir, write_run
-
-Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
+from hostlens.sources.store import shared_dir
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -24,39 +24,33 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/hostlens/streams/{job}/{tag}"
 
 
-def _batch_run_id(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
+def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store what a batch has to say under its id, and read it back."""
+    path = f"{root}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def read_result(spark: SparkSession, root: str, before: str | None = None) -> DataFrame | None:
-    manifest = latest_manifest(spark, root, before)
-    if manifest is None:
-        return None
-    return spark.read.parquet(manifest.first()["path"])
 
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The rows of all stored batches (with a smaller id than `before`, if given); None if there are none."""
+    try:
+        rows = spark.read.parquet(root)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
-def run_to_end(stream: DataFrame, fold: Fold, home: str, output_mode: str = "append") -> DataFrame:
-    """Process every available input of `stream`, folding batches into the result.
 
-    Returns the published result after the last batch (None-safe: an empty
-    source publishes nothing and returns None).
-    """
+def run_to_end(stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame], home: str) -> DataFrame:
+    """Process every available input of `stream` and return the changes of all batches so far."""
     spark = stream.sparkSession
-    results = f"{home}/result"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = _batch_run_id(batch_id)
-        previous = read_result(spark, results, before=run_id)
-        folded = fold(previous, batch)
-        path = write_run(folded, results, "result", run_id)
-        publish(spark, results, run_id, [("result", path, spark.read.parquet(path).count())])
-
     query = (
-        stream.writeStream.foreachBatch(per_batch)
-        .outputMode(output_mode)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(changes(batch, batch_id), f"{home}/changes", batch_id) and None)
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_result(spark, results)
+    stored = read_batches(spark, f"{home}/changes")
+    return changes(spark.createDataFrame([], stream.schema), 0) if stored is None else stored

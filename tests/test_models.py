@@ -37,8 +37,8 @@ def test_forecast_extends_a_line(spark):
     facts = spark.createDataFrame(rows, "credited_host_id long, booked_date date, gmv_cents long")
     cohort = spark.createDataFrame([(1,)], "host_id long")
     got = models.host_gmv_forecast(cohort, facts, as_of).orderBy("month").collect()
-    assert [r.month for r in got] == [date(2025, m, 1) for m in range(8, 13)] + [date(2026, 1, 1)]
-    assert [round(r.forecast_gmv, 6) for r in got] == [140.0, 150.0, 160.0, 170.0, 180.0, 190.0]
+    assert [r.month for r in got] == [date(2025, m, 1) for m in range(7, 13)]
+    assert [round(r.forecast_gmv, 6) for r in got] == [130.0, 140.0, 150.0, 160.0, 170.0, 180.0]
 
 
 def test_clusters_cover_every_host(spark, sf_mid):

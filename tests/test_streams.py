@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pytest
+from pyspark.sql import functions as F
+
 from compare import assert_same
 from hostlens.plans import streams
 from hostlens.plans.sql_text import reference_sql
@@ -32,3 +37,32 @@ def test_alert_stream(spark, odd_dir, tmp_path):
     assert_same(got, reference_sql("streaming_top_tier_alerts"), odd_dir)
     again = streams.streaming_top_tier_alerts(spark, odd_dir, home)
     assert_same(again, reference_sql("streaming_top_tier_alerts"), odd_dir)
+
+
+@pytest.mark.parametrize("name", ["host_gmv_totals", "daily_channel_gmv", "channel_status_rates"])
+def test_later_files_replace_versions(spark, odd_dir, tmp_path, name):
+    """A table of several files, read one at a time, with a stop after the second."""
+    table = tmp_path / "dw_orders.parquet"
+    shutil.copy(f"{odd_dir}/dw_shows.parquet", tmp_path / "dw_shows.parquet")
+    orders = spark.read.parquet(f"{odd_dir}/dw_orders.parquet")
+    newest = F.max("updated_at").alias("newest")
+    last = orders.join(orders.groupBy("order_id").agg(newest), "order_id").where("updated_at = newest").drop("newest")
+    # Made-up earlier versions of every order, with other values and gaps.
+    early = last.withColumns(
+        {
+            "updated_at": F.col("updated_at") - F.expr("interval 1 day"),
+            "order_number_items": F.when(F.col("order_id") % 2 == 0, 7),
+            "order_gmv_usd": F.when(F.col("order_id") % 3 == 0, 12345),
+            "order_status": F.lit("pending"),
+        }
+    )
+    job = getattr(streams, f"streaming_{name}")
+
+    def run():
+        return job(spark, str(tmp_path), str(tmp_path / "home"), files_per_batch=1)
+
+    early.select(orders.columns).coalesce(1).write.mode("append").parquet(str(table))
+    orders.where("order_id % 2 = 0").coalesce(1).write.mode("append").parquet(str(table))
+    run()
+    orders.coalesce(1).write.mode("append").parquet(str(table))
+    assert_same(run(), reference_sql(f"streaming_{name}"), odd_dir)
