@@ -13,6 +13,7 @@ index entry and can reach that number is then compared by its whole text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -97,14 +98,16 @@ def comparable_sets(beginnings: DataFrame, shared: DataFrame) -> DataFrame:
     frequent = F.when(F.col("sets") > RARE_SETS, F.col("token"))
     own = shared.groupBy("id").agg(F.count("*").alias("met"), F.sort_array(F.collect_list(frequent)).alias("frequent"))
     sizes = beginnings.select("id", "n", "common", "common_with_any")
-    return sizes.join(own, "id").where("met >= common_with_any").select("id", "n", "common", "frequent")
+    return sizes.join(own, "id").where("met >= common_with_any").select("id", "n", "common", "common_with_any", "frequent")
 
 
 def index_entries(shared: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
     """Columns entry, id and single: rare tokens (single is 1), and pairs of frequent tokens of one class (0)."""
     rare = shared.where(F.col("sets") <= RARE_SETS).join(comparable.select("id"), "id", "left_semi")
     rare = rare.select(F.col("token").alias("entry"), "id", F.lit(1).alias("single"))
-    pairs = comparable.where(F.size("frequent") > 1).mapInPandas(_class_pairs(percent), "entry long, id long")
+    # With fewer frequent tokens than similar sets have in common, a rare one is among those in common.
+    by_pairs = comparable.where(F.size("frequent") >= F.greatest("common_with_any", F.lit(2)))
+    pairs = by_pairs.mapInPandas(_class_pairs(percent), "entry long, id long")
     return _met_by_several(rare.unionByName(pairs.withColumn("single", F.lit(0))), "entry").drop("sets")
 
 
@@ -173,9 +176,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     each answered.
 
     Equal sets count as one, under their smallest id, so any number of exact
-    copies costs one comparison. Each set is first compared with the smallest
-    id that it shares most entries with, which connects large groups of copies;
-    only pairs that are still unconnected follow.
+    copies costs one comparison. Each set is first compared with one member of
+    the largest group that it shares entries with, again and again as long as
+    this connects a tenth of those compared; so large groups of copies grow
+    together. All pairs that are still unconnected follow.
     """
     texts = docs.select(F.col("id").cast("long"), "text")
     schema = "id long, n long, common int, common_with_any int, digest string, tokens array<long>"
@@ -189,14 +193,20 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     comparable = staged(comparable_sets(reps, shared), "comparable")
     entries = staged(index_entries(shared, comparable, percent), "entries")
 
-    hubs = entries.groupBy("entry").agg(F.min("id").alias("b"))
-    met = entries.join(hubs, "entry").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("k"))
-    star = staged(met.groupBy("a").agg(F.max_by("b", F.struct("k", -F.col("b"))).alias("b")), "star")
-    links = staged(verified(star, texts, size, percent), "similar")
-    groups = staged(connected(links), "groups")
-
-    rest = staged(_unconnected(entries, groups, comparable, percent).join(star, ["a", "b"], "left_anti"), "rest")
+    groups = docs.sparkSession.createDataFrame([], "id long, component_id long")
+    tried = None
+    for turn in count():
+        pairs = staged(_with_main_groups(entries, groups, turn), "pairs_with_main")
+        similar = staged(verified(pairs, texts, size, percent), "similar")
+        links = similar.unionByName(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
+        groups = staged(connected(links), "groups")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        if 10 * similar.count() <= pairs.count():
+            break
+
+    rest = staged(_unconnected(entries, groups, comparable, percent).join(tried, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
+        links = groups.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
         groups = connected(links.unionByName(verified(rest, texts, size, percent)))
     whole = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "digest", "n", F.coalesce("component_id", "rep").alias("component_id")
@@ -206,18 +216,30 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
+def _grouped_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries that hold several groups, with each id's group (of) and the largest one (main)."""
+    named = entries.join(groups, "id", "left").withColumn("of", F.coalesce("component_id", "id")).drop("component_id")
+    sizes = named.groupBy("entry", "of").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("entry").agg(F.max_by("of", F.struct("members", "of")).alias("main"), F.count("*").alias("of_entry"))
+    return named.join(largest.where("of_entry > 1").select("entry", "main"), "entry")
+
+
+def _with_main_groups(entries: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """For each id outside the main group of an entry, one member of such a group; another one each turn."""
+    named = _grouped_entries(entries, groups)
+    members = named.where("of = main").groupBy("entry").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("member"))
+    met = named.where("of <> main").join(members, "entry").groupBy("id", "member").agg(F.count("*").alias("k"))
+    best = met.groupBy("id").agg(F.max_by("member", F.struct("k", "member")).alias("member"))
+    return best.select(F.greatest("id", "member").alias("a"), F.least("id", "member").alias("b")).distinct()
+
+
 def _unconnected(entries: DataFrame, groups: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
     """Pairs that share entries but no group, if their sizes and common tokens allow the similarity.
 
     In each entry the smaller groups meet all of it, so each pair is met once
     for each entry that it shares.
     """
-    named = entries.join(groups, "id", "left").withColumn("of", F.coalesce("component_id", "id")).drop("component_id")
-    sizes = named.groupBy("entry", "of").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("entry").agg(
-        F.max_by("of", F.struct("members", "of")).alias("main"), F.count("*").alias("of_entry")
-    )
-    named = named.join(largest.where("of_entry > 1").select("entry", "main"), "entry")
+    named = _grouped_entries(entries, groups)
     small = named.where("of <> main").select("entry", F.col("id").alias("x"), F.col("of").alias("of_x"))
     other = named.select("entry", F.col("id").alias("y"), F.col("of").alias("of_y"), "main", "single")
     met = small.join(other, "entry").where("of_x <> of_y and (of_y = main or x > y)")
