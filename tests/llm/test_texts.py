@@ -125,6 +125,35 @@ def test_passages_of_lines_go_wherever_they_stand(spark):
     assert found[1].place == "x"
 
 
+def test_short_passages_and_whole_copies_go(spark):
+    """Every line in a pair of lines, or with over 50 words, that stands earlier goes; other lines stay."""
+    draw = random.Random(8)
+    pool = [prose(k, draw.choice([1, 6, 51])) for k in range(40)]
+    texts = [*ODD, prose(70, 51), prose(71, 50), "\n \n" + pool[0] + "\n\n" + pool[1]]
+    for k in range(60):
+        at = draw.randrange(38)
+        texts.append("\n".join([prose(100 + k, 5), *pool[at : at + draw.randrange(1, 4)], prose(200 + k, 5)]))
+    texts += [*texts, "same\nsame\nsame\nsame"]
+    seen, expected = set(), {}
+    for id_, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        solid = [i for i, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for n, i in enumerate(solid):
+            passages = [solid[n : n + 2]] if n + 1 < len(solid) else []
+            passages += [[i]] if len(lines[i].split()) > 50 else []
+            for places in passages:
+                passage = tuple(lines[j] for j in places)
+                gone.update(places if passage in seen else ())
+                seen.add(passage)
+        expected[id_] = [lines[i] for i in solid if i not in gone]
+    found = {r.id: r for r in without_repeated_chunks(table(spark, texts)).collect()}
+    assert {i: [line for line in r.text.split("\n") if line.strip()] for i, r in found.items()} == expected
+    copies = [i for i in range(len(texts) // 2, len(texts) - 1) if "\n" in (texts[i] or "").strip()]
+    assert len(copies) == 61
+    assert all(found[i].text == "" and found[i].removed_lines == texts[i].count("\n") + 1 for i in copies)
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     first, second, third = (prose(k, 12) for k in (1, 2, 3))
     items = spark.createDataFrame([(7, f"{first} {second} {third}"), (8, None), (9, "too short")], "item_id long, text string")
