@@ -1,10 +1,10 @@
 """Taking the main text out of web pages.
 
-Markup that names its purpose settles most of a page: what stands in an article
-stays, while menus, sidebars, forms, adverts and the like go. Where a page
-marks no article, it is compared with the pages whose addresses are nearest to
-its own on the same host: their lines are aligned by their longest common
-subsequence, and what both have belongs to the site, not to the page.
+Menus, sidebars, forms, adverts and the like go by their markup. Every page is
+then compared with the pages whose addresses are nearest to its own on the same
+host: their lines are aligned by their longest common subsequence, and what
+they share belongs to the site, not to the page. Inside a marked article, two
+neighbours must have a line, since one may just be another version of the text.
 """
 
 from __future__ import annotations
@@ -65,8 +65,8 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & ASIDE_WORDS) or ("header" in words and not in_article) or bool(_HIDDEN.search(attributes))
 
 
-def text_lines(html: str) -> tuple[list[str], bool]:
-    """The blocks of text of a page, and whether its markup settles that they are its article.
+def text_lines(html: str) -> list[tuple[str, bool]]:
+    """The blocks of text of a page, each with whether it stands in a marked article.
 
     Character references are decoded, and white space inside a block becomes
     one space. Blocks of menus, adverts and the like are left out.
@@ -106,8 +106,20 @@ def text_lines(html: str) -> tuple[list[str], bool]:
     if aside is None:
         held.append(html[at:])
     close()
-    settled = any(inside for _, inside in lines)
-    return [line for line, inside in lines if inside or not settled], settled
+    return lines
+
+
+def own_text(lines: list[tuple[str, bool]], shared: list[int]) -> list[str]:
+    """The lines of `text_lines` that belong to the page; `shared` has a place once for each neighbour with that line.
+
+    A marked article stands for the page if it holds at least half of what is
+    left; a smaller one is a teaser or the like, and all lines stay.
+    """
+    times = Counter(shared)
+    left = [(line, inside) for i, (line, inside) in enumerate(lines) if times[i] < (2 if inside else 1)]
+    marked = sum(len(line) for line, inside in left if inside)
+    only_marked = 2 * marked >= sum(len(line) for line, _ in left)
+    return [line for line, inside in left if inside or not (marked and only_marked)]
 
 
 def common_lines(own: np.ndarray, other: np.ndarray) -> list[int]:
@@ -145,15 +157,14 @@ def _hashes(lines: list[str]) -> np.ndarray:
     return range_hashes(np.frombuffer(b"".join(parts), np.uint8), ends[:-1], ends[1:], EXACT).view(np.int64)
 
 
-def _unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Line hashes of the pages whose markup doesn't settle what their article is."""
+def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Line hashes of the pages that have text."""
     for batch in batches:
         keys, hashes = [], []
         for key, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            lines, settled = text_lines(html.as_py())
-            if lines and not settled:
+            if lines := text_lines(html.as_py()):
                 keys.append(key)
-                hashes.append(_hashes(lines))
+                hashes.append(_hashes([line for line, _ in lines]))
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))], names=["key", "lines"])
 
 
@@ -166,27 +177,28 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def site_lines(pages: DataFrame) -> DataFrame:
-    """Which lines the pages that mark no article have in common with their neighbours.
+    """Which lines pages have in common with their neighbours.
 
-    `pages` has key, url and html. Neighbours stand side by side in the order
-    of host and path; pages of a host with the same lines count once, so copies
-    of a text don't delete each other. Returns key and shared, places of lines.
+    `pages` has key, url and html. Neighbours are the two pages before and the
+    two after in the order of host and path; pages of a host with the same
+    lines count once, so copies of a text don't delete each other. Returns key
+    and shared, the places of lines, each once for every neighbour that has it.
     """
     host = F.lower(F.regexp_extract("url", r"^(?:[^/?#]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^(?:(?:[^/?#]*:)?//[^/?#]*)?([^?#]*)", 1)
-    open_pages = staged(pages.select("key", "html").mapInArrow(_unsettled, "key long, lines array<long>"), "open_pages")
+    hashed = staged(pages.select("key", "html").mapInArrow(_line_hashes, "key long, lines array<long>"), "page_lines")
     addresses = pages.select("key", host.alias("host"), path.alias("path"))
-    named = addresses.join(open_pages, "key").withColumn("page", F.xxhash64("host", "lines"))
+    named = addresses.join(hashed, "key").withColumn("page", F.xxhash64("host", "lines"))
     named = staged(named, "named_pages")
     distinct = named.groupBy("page").agg(F.min("host").alias("host"), F.min("path").alias("path"), F.any_value("lines").alias("lines"))
     placed = staged(global_row_number(distinct, [F.col("host"), F.col("path"), F.col("page")], "place"), "placed_pages")
     pairs = None
-    for step in (-1, 1):
+    for step in (-2, -1, 1, 2):
         other = placed.select((F.col("place") + step).alias("place"), "host", F.col("lines").alias("other"))
         side = placed.join(other, ["place", "host"]).select("page", "lines", "other")
         pairs = side if pairs is None else pairs.unionByName(side)
     found = pairs.mapInArrow(_shared, "page long, shared array<int>").where(F.size("shared") > 0)
-    by_page = found.groupBy("page").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
+    by_page = found.groupBy("page").agg(F.flatten(F.collect_list("shared")).alias("shared"))
     return named.select("key", "page").dropDuplicates(["key"]).join(by_page, "page").select("key", "shared")
 
 
@@ -194,9 +206,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, shared in zip(batch.column("html"), batch.column("shared").to_pylist(), strict=True):
-            lines, _ = text_lines(html.as_py())
-            drop = set(shared or ())
-            texts.append("\n\n".join(line for i, line in enumerate(lines) if i not in drop))
+            texts.append("\n\n".join(own_text(text_lines(html.as_py()), shared or [])))
         yield pa.RecordBatch.from_pydict(
             {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())}
         )

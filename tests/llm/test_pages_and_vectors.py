@@ -43,6 +43,20 @@ def test_main_text_leaves_the_site_out(spark):
     }
 
 
+def test_marked_pages_are_compared_too(spark):
+    site = "<p>Read by all of the town</p>"
+    rows = [(k, f"http://site/{k}", f"<main>{site}<p>Story {k}</p></main>") for k in range(4)]
+    rows.append((10, "http://plain/", "<div>A long story in plain blocks</div><div>with its end</div><article>Teaser</article>"))
+    version = "<article><p>The same long text</p><p>Version {}</p></article>"
+    rows += [(k, f"http://versions/{k}", version.format(k)) for k in (20, 21)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {
+        **{k: f"Story {k}" for k in range(4)},
+        10: "A long story in plain blocks\n\nwith its end\n\nTeaser",
+        **{k: f"The same long text\n\nVersion {k}" for k in (20, 21)},
+    }
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
