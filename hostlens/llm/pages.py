@@ -37,7 +37,10 @@ BLOCKS = set(
 #: Elements that stand for white space.
 GAPS = {"br", "td", "th", "img", "wbr"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, an id or a role that mark something beside the article.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Classes of an <article> that is a reader's comment.
+COMMENTS = {"comment", "comments", "comment-body"}
+#: Words in a class, an id or a role that mark something beside the article; inside an article, only as the whole name.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup"
@@ -51,18 +54,27 @@ _TAG = re.compile(
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_PURPOSE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_PURPOSE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_article):
         return True
-    if not attributes.strip() or name in ("html", "body", "article", "main"):
-        return "comment" in attributes.lower() and name == "article"
-    text = " ".join("".join(found) for found in _PURPOSE.findall(attributes))
+    if not attributes.strip() or name in ("html", "body", "main"):
+        return False
+    named = [(kind.lower(), "".join(found)) for kind, *found in _PURPOSE.findall(attributes)]
+    if name == "article":
+        return any(kind == "class" and COMMENTS & set(value.lower().split()) for kind, value in named)
+    if _HIDDEN.search(attributes):
+        return True
+    if name in HEADINGS or (name == "section" and in_article):
+        named = [(kind, value) for kind, value in named if kind != "id"]  # such ids name what the text is about
+    text = " ".join(value for _, value in named)
+    if in_article or name in HEADINGS:
+        return bool(ASIDE_WORDS & set(text.lower().split()))
     words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", text).lower()))
-    return bool(words & ASIDE_WORDS) or ("header" in words and not in_article) or bool(_HIDDEN.search(attributes))
+    return bool(words & ASIDE_WORDS) or "header" in words
 
 
 def text_lines(html: str) -> list[tuple[str, bool]]:

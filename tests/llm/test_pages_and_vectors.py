@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from hostlens.llm.pages import main_text
+from hostlens.llm.pages import main_text, text_lines
 from hostlens.llm.vectors import nearest_vectors
 from hostlens.llm.warc import archived, read_archives
 
@@ -57,6 +57,14 @@ def test_marked_pages_are_compared_too(spark):
     }
 
 
+def test_ordinary_words_in_names_keep_article_text():
+    kept = ['section id="related-work"', 'h2 id="search-methods"', 'div id="share-of-votes"', 'p class="notice-period"', 'section id="comments"']
+    gone = ['div class="wide related"', 'div id="comments"', 'div role="navigation"', "aside"]
+    for tag in [*kept, *gone]:
+        lines = text_lines(f"<article><p>First</p><{tag}>Held</{tag.split()[0]}><p>Last</p></article>")
+        assert [line for line, _ in lines] == (["First", "Held", "Last"] if tag in kept else ["First", "Last"]), tag
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
