@@ -27,7 +27,7 @@ INSULTS = (
     " moron moronic morons pathetic scum scumbag stupid trash vermin worthless wretch"
 ).split()
 LABELLERS = ["insult", "insults", "telling_words", "symbols", "marked_words", "capitals", "few_words", "repeats", "prose"]
-#: The scorer is fitted on about so many documents, taken by a hash of their text from the whole corpus.
+#: The scorer is fitted on about so many documents of the whole corpus; copies of a text are read once and carry their number.
 FIT_DOCUMENTS = 12_000
 #: At most about so many labelled examples are looked at for telling beginnings of words.
 LABELLED_DOCUMENTS = 50_000
@@ -150,7 +150,8 @@ def _sample(telling: np.ndarray) -> Callable:
             for r in _readings(batch.column(0), telling):
                 ends = np.searchsorted(r.rows, np.arange(len(r.votes) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, pa.array(r.features, pa.int32()))
-                yield pa.RecordBatch.from_pydict({"votes": r.votes @ (1 << np.arange(len(LABELLERS))), "features": lists})
+                copies = batch.column(1).slice(r.first_row, len(r.votes))
+                yield pa.RecordBatch.from_pydict({"votes": r.votes @ (1 << np.arange(len(LABELLERS))), "features": lists, "copies": copies})
 
     return run
 
@@ -225,16 +226,17 @@ def fit_labellers(votes: np.ndarray, documents: np.ndarray, rounds: int = 100) -
     return model
 
 
-def fit_scorer(rows: np.ndarray, features: np.ndarray, target: np.ndarray, steps: int = 300) -> np.ndarray:
+def fit_scorer(rows: np.ndarray, features: np.ndarray, target: np.ndarray, copies: np.ndarray, steps: int = 300) -> np.ndarray:
     """Logistic regression on binary features; the last weight is the constant.
 
+    Each document counts as often as it has copies.
     Only features that stand with the target far more, or far less, often than
     chance would have it get a weight; else the many harmless words of a long
     text would add up.
     """
-    mean = target.mean() if len(target) else 0
-    count = np.bincount(features, minlength=BUCKETS)
-    excess = np.bincount(features, target[rows] - mean, minlength=BUCKETS)
+    mean = np.average(target, weights=copies) if len(target) else 0
+    count = np.bincount(features, copies[rows], minlength=BUCKETS)
+    excess = np.bincount(features, copies[rows] * (target[rows] - mean), minlength=BUCKETS)
     known = np.flatnonzero((count >= LEAST_DOCUMENTS) & (np.abs(excess) > 5 * np.sqrt(count * mean * (1 - mean))))
     place = np.full(BUCKETS, -1)
     place[known] = np.arange(len(known))
@@ -244,7 +246,7 @@ def fit_scorer(rows: np.ndarray, features: np.ndarray, target: np.ndarray, steps
     constant_speed = 1e-8
     for _ in range(steps):
         score = np.bincount(rows, weights[at], minlength=len(target)) + constant
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - target
+        error = copies * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target)
         slope = np.bincount(at, error[rows], minlength=len(known)) + 0.5 * weights
         speed += slope**2
         constant_speed += error.sum() ** 2
@@ -259,6 +261,20 @@ def _as_bits(votes: np.ndarray) -> np.ndarray:
     return (np.asarray(votes)[:, None] >> np.arange(len(LABELLERS)) & 1).astype(float)
 
 
+def drawn_texts(texts: DataFrame, share: float) -> DataFrame:
+    """Distinct texts that stand for about `share` of the rows: text, and copies, how many rows of the sample it makes up.
+
+    A text with n rows makes up n * share of them, rounded up or down by its
+    hash. So neither their number nor their mix depends on how often one text,
+    or null, is repeated.
+    """
+    hashed = texts.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"), "text")
+    chance = F.pmod(F.xxhash64(F.lit(1), "hash"), F.lit(1 << 30)) / (1 << 30)
+    copies = F.floor(F.count("*") * F.lit(share) + chance).cast("long")
+    drawn = hashed.groupBy("hash").agg(copies.alias("copies")).where("copies > 0")
+    return hashed.join(F.broadcast(drawn), "hash").dropDuplicates(["hash"]).select("text", "copies")
+
+
 def fit_quality(docs: DataFrame, examples: DataFrame | None = None) -> Scorer:
     """A scorer for texts like those of `docs` (column text).
 
@@ -271,13 +287,12 @@ def fit_quality(docs: DataFrame, examples: DataFrame | None = None) -> Scorer:
     answers = np.array([(r.votes, r.n) for r in counted.collect()], np.int64).reshape(-1, 2)
     model = fit_labellers(_as_bits(answers[:, 0]), answers[:, 1])
     share = min(1.0, FIT_DOCUMENTS / max(1, int(answers[:, 1].sum())))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = drawn.mapInArrow(_sample(telling), "votes long, features array<int>").toArrow()
+    sample = drawn_texts(texts, share).mapInArrow(_sample(telling), "votes long, features array<int>, copies long").toArrow()
     lists = sample.column("features").combine_chunks()
     ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
     rows = np.repeat(np.arange(len(lists)), np.diff(ends))
     target = model.posterior(_as_bits(sample.column("votes").to_numpy()))
-    return Scorer(fit_scorer(rows, lists.flatten().to_numpy(), target), telling)
+    return Scorer(fit_scorer(rows, lists.flatten().to_numpy(), target, sample.column("copies").to_numpy()), telling)
 
 
 def _score(scorer) -> Callable:

@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from hostlens.llm import quality
 from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pieces import decoded, encoded, encoded_and_decoded
 from hostlens.llm.quality import fit_quality, scored
@@ -188,3 +189,19 @@ def test_bad_texts_score_worse_than_good_ones(spark):
     assert len(found) == 422
     assert sum(found[i] > 0.25 for i in range(1, 300, 2)) <= 2
     assert sum(found[i] > 0.25 for i in range(301, 420, 2)) >= 57
+
+
+def test_repeated_texts_keep_their_share_of_the_fitting_sample(spark, monkeypatch):
+    fitted, fit_scorer = [], quality.fit_scorer
+
+    def fit(rows, features, target, copies):
+        fitted.append((target, copies))
+        return fit_scorer(rows, features, target, copies)
+
+    monkeypatch.setattr(quality, "FIT_DOCUMENTS", 300)
+    monkeypatch.setattr(quality, "fit_scorer", fit)
+    fit_quality(table(spark, [*[None] * 1000, *["the same text"] * 1000, *(prose(k, 9) for k in range(1000))]))
+    target, copies = fitted[0]
+    assert len(target) <= 150
+    assert 250 <= copies.sum() <= 350
+    assert sorted(copies)[-2] in (100, 101) and sorted(copies)[-1] in (100, 101)
