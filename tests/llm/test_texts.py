@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from hostlens.llm import quality
 from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pieces import decoded, encoded, encoded_and_decoded
@@ -155,6 +156,14 @@ def test_short_passages_and_whole_copies_go(spark):
     assert all(found[i].text == "" and found[i].removed_lines == texts[i].count("\n") + 1 for i in copies)
 
 
+def test_whole_copies_leave_the_pipeline_with_their_lines(spark):
+    one, two = prose(1, 60), "\n".join(prose(k, 7) for k in range(2, 9))
+    texts = [one, two, "short line", "\n" + two + "\n\n", one, two, "short line", two + "\nand more"]
+    docs = table(spark, texts).selectExpr("id as doc_id", "text", "length(text) as n_chars")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: one, 1: two, 2: "short line", 6: "short line", 7: "and more"}
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     first, second, third = (prose(k, 12) for k in (1, 2, 3))
     items = spark.createDataFrame([(7, f"{first} {second} {third}"), (8, None), (9, "too short")], "item_id long, text string")
