@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.llm.alignment import aligned_tokens, with_link_counts
 from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pages import main_text
+from hostlens.llm.phrases import collocations
 from hostlens.llm.pieces import encoded_and_decoded
 from hostlens.llm.quality import LABELLED_DOCUMENTS, fit_quality, scored
 from hostlens.llm.repeats import without_repeats
 from hostlens.llm.secrets import RULES, secret_spans
 from hostlens.llm.set_join import near_copies
-from hostlens.llm.tables import read_corpus
+from hostlens.llm.shards import uniform_shards
+from hostlens.llm.tables import read_corpus, staged
 from hostlens.llm.tiling import benchmark_leaks
 from hostlens.llm.vectors import nearest_vectors
 from hostlens.llm.warc import archived, read_archives
@@ -105,3 +108,29 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of every document without strings of 50 bytes that an earlier one has."""
     left = without_repeats(_texts(spark, base_dir)).withColumn("kept_sha256", F.sha2("kept", 256))
     return left.drop("kept").withColumnRenamed("id", "doc_id")
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document fit together."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = aligned_tokens(_texts(spark, base_dir), byte_level, piece_model())
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    rows = with_link_counts(staged(rows.withColumn("groups_sha256", digest).drop("groups"), "aligned_tokens"))
+    links = F.size("links").cast("long")  # one for each group
+    return rows.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations(read_corpus(spark, base_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A random shard of equal row count, and a random place in it, for every document."""
+    text = F.coalesce("text", F.lit(""))
+    size, checksum = (F.octet_length(text) + 1).cast("long"), F.crc32(text.cast("binary"))
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    never = F.lit(None).cast("int").alias("grown_shard")
+    return uniform_shards(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", never)
