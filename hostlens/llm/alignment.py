@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import accumulate, chain, compress, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -31,11 +32,12 @@ from hostlens.llm.words import blocks, text_bytes
 
 #: A space after a character that is no white space begins a new word, unless it ends the text.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
-#: A task forgets its words when they have more characters than this.
-KNOWN_CHARACTERS = 1 << 23
+#: A task forgets its words when they have more characters than this (about 150 MB with all that is kept).
+KNOWN_CHARACTERS = 3 << 20
 #: So many pairs of ids, with their counts, are sent to the tasks at once (about 70 MB).
 PART_PAIRS = 4_000_000
 _BLOCK_BYTES = 1 << 20
+_BLOCK_LINKS = 1 << 18
 
 
 class Word(NamedTuple):
@@ -58,21 +60,9 @@ def shown_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def aligned_groups(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """The ids of both sequences between the bytes at which tokens of both end."""
-    ends = []
-    for ids, spelled in ((a, bytes_a), (b, bytes_b)):
-        end, index = 0, {}
-        for place, token in enumerate(ids, 1):
-            end += len(spelled[token])
-            index[end] = place
-        ends.append(index)
-    in_a, in_b = ends
-    groups, from_a, from_b = [], 0, 0
-    for cut in sorted(in_a.keys() & in_b.keys()):
-        groups.append((a[from_a : in_a[cut]], b[from_b : in_b[cut]]))
-        from_a, from_b = in_a[cut], in_b[cut]
-    return groups
+def ends(ids: list[int], lengths: list[int]) -> dict[int, int]:
+    """From the byte at which each token ends to the number of tokens up to there."""
+    return dict(zip(accumulate([lengths[i] for i in ids]), range(1, len(ids) + 1), strict=True))
 
 
 class Aligner:
@@ -90,6 +80,7 @@ class Aligner:
         self.bytes_a = [bytes(shown.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(size)]
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in pieces]
+        self.lengths_a, self.lengths_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
         self.known: dict[str, Word] = {}
         self.characters = 0
 
@@ -99,20 +90,37 @@ class Aligner:
             self.known.clear()
             self.characters = 0
         words = list(set(chain.from_iterable(texts)).difference(self.known))
-        ids_a = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
+        ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
-        for word, a, b in zip(words, ids_a, ids_b, strict=True):
-            self.known[word] = self._align(word.encode(), a, b)
-            self.characters += len(word)
-
-    def _align(self, raw: bytes, a: list[int], b: list[int]) -> Word:
-        if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
-            return Word(None, b"", 0, 0)
-        groups = aligned_groups(a, b, self.bytes_a, self.bytes_b)
-        # In each group the last tokens of both sides end together.
-        links = np.array([of_a[-1] << 32 | of_b[-1] for of_a, of_b in groups], np.int64)
-        text = ";".join(",".join(map(str, of_a)) + "|" + ",".join(map(str, of_b)) for of_a, of_b in groups)
-        return Word(text, links.tobytes(), len(a), len(b))
+        raw = [w.encode() for w in words]
+        spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
+        self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
+        self._align(*(list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b)))
+        self.characters += sum(map(len, words))
+
+    def _spells(self, word: bytes, a: list[int], b: list[int]) -> bool:
+        return b"".join([self.bytes_a[i] for i in a]) == word == b"".join([self.bytes_b[i] for i in b])
+
+    def _align(self, words: list[str], raw: list[bytes], ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
+        """Align words as one sequence; each word ends at a cut."""
+        a, b = list(chain.from_iterable(ids_a)), list(chain.from_iterable(ids_b))
+        in_a, in_b = ends(a, self.lengths_a), ends(b, self.lengths_b)
+        cuts = sorted(in_a.keys() & in_b.keys())
+        groups, links, from_a, from_b = [], array("q"), 0, 0
+        for cut in cuts:
+            to_a, to_b = in_a[cut], in_b[cut]
+            if to_a - from_a == 1 == to_b - from_b:
+                groups.append(f"{a[from_a]}|{b[from_b]}")
+            else:
+                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
+            # The last tokens of both sides end together.
+            links.append(a[to_a - 1] << 32 | b[to_b - 1])
+            from_a, from_b = to_a, to_b
+        number, links, first = dict(zip(cuts, range(1, len(cuts) + 1), strict=True)), links.tobytes(), 0
+        for word, end, of_a, of_b in zip(words, accumulate(map(len, raw)), ids_a, ids_b, strict=True):
+            last = number[end]
+            self.known[word] = Word(";".join(groups[first:last]), links[8 * first : 8 * last], len(of_a), len(of_b))
+            first = last
 
     def text(self, words: list[str]) -> Word:
         """The alignment of a text from that of its words."""
@@ -134,7 +142,7 @@ def _align(models) -> Callable:
                 texts = [WORD.findall(" " + text) if text else [] for text in part.column("text").to_pylist()]
                 aligner.learn(texts)
                 found = [aligner.text(words) for words in texts]
-                ends = np.cumsum([0, *(len(f.links) // 8 for f in found)])
+                bounds = np.cumsum([0, *(len(f.links) // 8 for f in found)])
                 links = np.frombuffer(b"".join(f.links for f in found), np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -142,7 +150,7 @@ def _align(models) -> Callable:
                         "n_a": pa.array([f.n_a for f in found], pa.int64()),
                         "n_b": pa.array([f.n_b for f in found], pa.int64()),
                         "groups": pa.array([f.groups for f in found], pa.string()),
-                        "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links, pa.int64())),
+                        "links": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(links, pa.int64())),
                     }
                 )
 
@@ -173,16 +181,18 @@ def _add_counts(table) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = table.value
         for batch in batches:
-            links = batch.column("links")
-            ends = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy(zero_copy_only=False).astype(np.int64)))
-            own = links.flatten().to_numpy(zero_copy_only=False)
-            at = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
-            known = pairs[at] == own
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            for name, values in (("count_sum", counts), ("n_best", best)):
-                before = np.append(0, np.cumsum(np.where(known, values[at], 0)))[ends]
-                columns[name] = pc.add(columns[name], pa.array(np.diff(before), pa.int64()))
-            yield pa.RecordBatch.from_pydict(columns)
+            lengths = pc.list_value_length(batch.column("links")).to_numpy(zero_copy_only=False)
+            for first, last in blocks(np.append(0, np.cumsum(lengths, dtype=np.int64)), _BLOCK_LINKS):
+                part = batch.slice(first, last - first)
+                own = part.column("links").flatten().to_numpy(zero_copy_only=False)
+                at = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
+                known = pairs[at] == own
+                bounds = np.append(0, np.cumsum(lengths[first:last], dtype=np.int64))
+                columns = dict(zip(part.schema.names, part.columns, strict=True))
+                for name, values in (("count_sum", counts), ("n_best", best)):
+                    before = np.append(0, np.cumsum(np.where(known, values[at], 0)))[bounds]
+                    columns[name] = pc.add(columns[name], pa.array(np.diff(before), pa.int64()))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 

@@ -28,6 +28,8 @@ PART_ROWS = 8_000_000
 #: Characters that end a piece of text; phrases don't reach over them.
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
+#: So many positions are worked on at once.
+_SLICE_STATES = 1 << 19
 _BETWEEN = SPACE | PIECE_ENDS
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -131,34 +133,39 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
 
 
-def _find_words(part, last: bool) -> Callable:
+def _find_words(words, last: bool) -> Callable:
     """Lists of states: those of the frequent words, with _NONE for others and before each piece of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, states = part.value
+        hashes, states = words.value
         for batch in batches:
-            values, lengths = [np.zeros(0, np.int64)], [[0]]
             for own, rows, block, raw in _words_of(batch):
                 at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
                 passed = np.append(0, np.cumsum(PIECE_ENDS[raw]))
                 new_piece = passed[block.begins[1:]] != passed[block.ends[:-1]]
                 new = np.append(True, new_piece | (np.diff(rows) != 0))[: len(rows)]
-                words = np.full(len(rows) + int(new.sum()), _NONE, np.int64)
-                words[np.arange(len(rows)) + np.cumsum(new)] = np.where(hashes[at] == own, states[at], _NONE)
-                values.append(words)
-                lengths.append(np.diff(np.append(0, np.cumsum(1 + new))[block.bounds]))
-            found = np.concatenate(values)
-            if "states" in batch.schema.names:
-                found = np.maximum(found, _flat(batch.column("states"))[0])
-            kept = {} if last else {"lang": batch.column("lang"), "text": batch.column("text")}
-            yield pa.RecordBatch.from_pydict({**kept, "states": _lists(found, np.cumsum(np.concatenate(lengths)))})
+                found = np.full(len(rows) + int(new.sum()), _NONE, np.int64)
+                found[np.arange(len(rows)) + np.cumsum(new)] = np.where(hashes[at] == own, states[at], _NONE)
+                part = batch.slice(block.first_row, len(block.bounds) - 1)
+                if "states" in batch.schema.names:
+                    found = np.maximum(found, _flat(part.column("states")))
+                kept = {} if last else {"lang": part.column("lang"), "text": part.column("text")}
+                yield pa.RecordBatch.from_pydict({**kept, "states": _lists(found, np.append(0, np.cumsum(1 + new))[block.bounds])})
 
     return run
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ends = np.append(0, np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)))
-    return column.flatten().to_numpy(zero_copy_only=False), ends
+def _flat(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some texts at a time, with their states and the places where the lists end."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("states")).to_numpy(zero_copy_only=False)
+        for first, last in blocks(np.append(0, np.cumsum(lengths, dtype=np.int64)), _SLICE_STATES):
+            part = batch.slice(first, last - first)
+            yield part, _flat(part.column("states")), np.append(0, np.cumsum(lengths[first:last], dtype=np.int64))
 
 
 def _following(states: np.ndarray) -> np.ndarray:
@@ -170,20 +177,18 @@ def _move(trie, last: bool) -> Callable:
     """Add what one part of a level finds; the last part makes it the new states."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            states, ends = _flat(batch.column("states"))
+        for part, states, ends in _slices(batches):
             moved = trie.value.move(states, _following(states))
-            if "moved" in batch.schema.names:
-                moved = np.maximum(moved, _flat(batch.column("moved"))[0])
-            lists = {"states": _lists(moved, ends)} if last else {"states": batch.column("states"), "moved": _lists(moved, ends)}
+            if "moved" in part.schema.names:
+                moved = np.maximum(moved, _flat(part.column("moved")))
+            lists = {"states": _lists(moved, ends)} if last else {"states": part.column("states"), "moved": _lists(moved, ends)}
             yield pa.RecordBatch.from_pydict(lists)
 
     return run
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        states, _ = _flat(batch.column("states"))
+    for _, states, _ in _slices(batches):
         following = _following(states)
         both = np.flatnonzero((states != _NONE) & (following != _NONE))
         pairs, accepted = np.unique(states[both] << 32 | following[both], return_inverse=True)
