@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain, compress, repeat
 from operator import itemgetter
 from typing import NamedTuple
@@ -93,30 +92,29 @@ class Aligner:
         ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
         raw = [w.encode() for w in words]
-        spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
-        self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
-        self._align(*(list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b)))
+        if not self._spells(b"".join(raw), chain.from_iterable(ids_a), chain.from_iterable(ids_b)):
+            spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
+            self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
+            words, raw, ids_a, ids_b = (list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b))
+        self._align(words, raw, ids_a, ids_b)
         self.characters += sum(map(len, words))
 
-    def _spells(self, word: bytes, a: list[int], b: list[int]) -> bool:
-        return b"".join([self.bytes_a[i] for i in a]) == word == b"".join([self.bytes_b[i] for i in b])
+    def _spells(self, text: bytes, a: Iterable[int], b: Iterable[int]) -> bool:
+        return b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
 
     def _align(self, words: list[str], raw: list[bytes], ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
         """Align words as one sequence; each word ends at a cut."""
         a, b = list(chain.from_iterable(ids_a)), list(chain.from_iterable(ids_b))
         in_a, in_b = ends(a, self.lengths_a), ends(b, self.lengths_b)
         cuts = sorted(in_a.keys() & in_b.keys())
-        groups, links, from_a, from_b = [], array("q"), 0, 0
-        for cut in cuts:
-            to_a, to_b = in_a[cut], in_b[cut]
-            if to_a - from_a == 1 == to_b - from_b:
-                groups.append(f"{a[from_a]}|{b[from_b]}")
-            else:
-                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-            # The last tokens of both sides end together.
-            links.append(a[to_a - 1] << 32 | b[to_b - 1])
-            from_a, from_b = to_a, to_b
-        number, links, first = dict(zip(cuts, range(1, len(cuts) + 1), strict=True)), links.tobytes(), 0
+        to_a, to_b = [0, *map(in_a.__getitem__, cuts)], [0, *map(in_b.__getitem__, cuts)]
+        # The last tokens of both sides end together.
+        last_a, last_b = [a[k - 1] for k in to_a[1:]], [b[k - 1] for k in to_b[1:]]
+        links = (np.array(last_a, np.int64) << 32 | np.array(last_b, np.int64)).tobytes()
+        groups = list(map("{}|{}".format, last_a, last_b))
+        for k in np.flatnonzero((np.diff(to_a) > 1) | (np.diff(to_b) > 1)).tolist():
+            groups[k] = f"{','.join(map(str, a[to_a[k] : to_a[k + 1]]))}|{','.join(map(str, b[to_b[k] : to_b[k + 1]]))}"
+        number, first = dict(zip(cuts, range(1, len(cuts) + 1), strict=True)), 0
         for word, end, of_a, of_b in zip(words, accumulate(map(len, raw)), ids_a, ids_b, strict=True):
             last = number[end]
             self.known[word] = Word(";".join(groups[first:last]), links[8 * first : 8 * last], len(of_a), len(of_b))

@@ -30,6 +30,8 @@ PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 #: So many positions are worked on at once.
 _SLICE_STATES = 1 << 19
+#: To find room for a state's children, so many of their places are looked at.
+_TRIED_PLACES = 1 << 17
 _BETWEEN = SPACE | PIECE_ENDS
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -58,14 +60,14 @@ class DoubleArray:
                 break
             children = second[order[begins[group] : begins[group] + sizes[group]]]
             steps = children - children[0]
-            free = lowest + np.flatnonzero(~taken[lowest : lowest + 512])
+            free = lowest + np.flatnonzero(~taken[lowest : lowest + 512])[: 1 + _TRIED_PLACES // len(steps)]
             fits = free[~taken[np.minimum(free[:, None] + steps, len(taken) - 1)].any(axis=1)] if len(free) else free
             at = int(fits[0]) if len(fits) else end
             if at + steps[-1] >= len(taken):
                 taken = np.append(taken, np.zeros(len(taken) + int(steps[-1]), bool))
             taken[at + steps] = True
             end = max(end, at + int(steps[-1]) + 1)
-            lowest = lowest if len(free) > 64 else lowest + 256
+            lowest = lowest if np.count_nonzero(taken[lowest : lowest + 512]) < 448 else lowest + 256
             self.shift[first[order[begins[group]]] - self.low] = at - children[0]
         single = order[begins[sizes == 1]]
         places = np.flatnonzero(~taken)[: len(single)]
