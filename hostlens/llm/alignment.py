@@ -12,11 +12,12 @@ aligned each by itself, and a task does so once for each word that it meets.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate, chain, compress, repeat
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,13 @@ from hostlens.llm.words import blocks, text_bytes
 
 #: A space after a character that is no white space begins a new word, unless it ends the text.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
-#: A task forgets its words when they have more characters than this (about 150 MB with all that is kept).
-KNOWN_CHARACTERS = 3 << 20
+#: A task forgets its words when they have more characters than this (about 200 MB with all that is kept).
+KNOWN_CHARACTERS = 4 << 20
 #: So many pairs of ids, with their counts, are sent to the tasks at once (about 70 MB).
 PART_PAIRS = 4_000_000
 _BLOCK_BYTES = 1 << 20
 _BLOCK_LINKS = 1 << 18
+_WORDS_AT_ONCE = 200
 
 
 class Word(NamedTuple):
@@ -83,6 +85,11 @@ class Aligner:
         self.known: dict[str, Word] = {}
         self.characters = 0
 
+    def texts(self, texts: list[str | None]) -> list[Word]:
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        self.learn(split)
+        return [self.text(words) for words in split]
+
     def learn(self, texts: list[list[str]]) -> None:
         """Align the words of the texts that aren't known yet."""
         if self.characters > KNOWN_CHARACTERS:
@@ -96,7 +103,8 @@ class Aligner:
             spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
             self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
             words, raw, ids_a, ids_b = (list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b))
-        self._align(words, raw, ids_a, ids_b)
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            self._align(*(x[at : at + _WORDS_AT_ONCE] for x in (words, raw, ids_a, ids_b)))
         self.characters += sum(map(len, words))
 
     def _spells(self, text: bytes, a: Iterable[int], b: Iterable[int]) -> bool:
@@ -122,11 +130,20 @@ class Aligner:
 
     def text(self, words: list[str]) -> Word:
         """The alignment of a text from that of its words."""
-        parts = [self.known[w] for w in words]
-        groups = list(map(itemgetter(0), parts))
-        if not groups or None in groups:
+        if not words:
             return Word("", b"", 0, 0)
-        return Word(";".join(groups), b"".join(map(itemgetter(1), parts)), sum(map(itemgetter(2), parts)), sum(map(itemgetter(3), parts)))
+        groups, links, n_a, n_b = zip(*map(self.known.__getitem__, words), strict=True)
+        return Word("", b"", 0, 0) if None in groups else Word(";".join(groups), b"".join(links), sum(n_a), sum(n_b))
+
+
+@contextmanager
+def _uncollected() -> Iterator[None]:
+    """Known words form no cycles, so the garbage collector need not walk over them again and again."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
 
 
 def _align(models) -> Callable:
@@ -137,9 +154,8 @@ def _align(models) -> Callable:
             _, offsets = text_bytes(batch.column("text"))
             for first, last in blocks(offsets, _BLOCK_BYTES):
                 part = batch.slice(first, last - first)
-                texts = [WORD.findall(" " + text) if text else [] for text in part.column("text").to_pylist()]
-                aligner.learn(texts)
-                found = [aligner.text(words) for words in texts]
+                with _uncollected():
+                    found = aligner.texts(part.column("text").to_pylist())
                 bounds = np.cumsum([0, *(len(f.links) // 8 for f in found)])
                 links = np.frombuffer(b"".join(f.links for f in found), np.int64)
                 yield pa.RecordBatch.from_pydict(
