@@ -7,10 +7,12 @@ at most a handful of rows per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions.money import cents
+from hostlens.functions.money import cents, to_usd
 
 ORDER_COLUMNS = [
     "order_id",
@@ -82,6 +84,46 @@ def order_lateness_profile(orders: DataFrame) -> DataFrame:
     return first_rows.groupBy(band.alias("band")).agg(F.count("order_id").alias("orders"))
 
 
+def month_close_history(orders: DataFrame, as_of: date) -> DataFrame:
+    """Orders and GMV of each booking month as they stood at each later month end, up to `as_of`.
+
+    At a close (the midnight that begins a month) an order counts by its newest
+    row loaded before it. A row is thus in force from the first close after its
+    own load to the first close after the next row's load; it adds its figures
+    at the one and takes them away at the other. Summed per booking month and
+    close, these changes add up to every standing, so no order is joined with
+    the closes it has seen.
+    """
+    month = F.trunc(F.to_date("booked_at"), "month")
+    next_load = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    # A repeated row is replaced by its copy at the same close, so repeats cancel out.
+    versions = orders.withColumn("next_load", next_load).where(F.col("booked_at").isNotNull())
+    amount = cents(F.col("order_gmv_usd"))
+
+    def change(load: str, sign: int) -> Column:
+        close = F.greatest(F.add_months(F.trunc(F.to_date(load), "month"), 1), F.add_months(month, 1))
+        close = F.when(F.col(load).isNotNull(), close)  # the newest row is never replaced
+        done = F.when(F.col("order_status") == "completed", amount).otherwise(F.lit(0))
+        return F.struct(
+            close.alias("close"), F.lit(sign).alias("orders"), (sign * amount).alias("gmv"), (sign * done).alias("completed_gmv")
+        )
+
+    figures = ("orders", "gmv", "completed_gmv")
+    changes = versions.select(month.alias("month"), F.inline(F.array(change("updated_at", 1), change("next_load", -1))))
+    per_close = changes.groupBy("month", "close").agg(*[F.sum(f).alias(f) for f in figures])
+    closes = F.sequence(F.add_months("month", 1), F.lit(as_of), F.expr("interval 1 month"))
+    grid = per_close.select("month").distinct().where(F.add_months("month", 1) <= F.lit(as_of)).select("month", F.explode(closes).alias("close"))
+    so_far = Window.partitionBy("month").orderBy("close")
+    standing = grid.join(per_close, ["month", "close"], "left").select(
+        "month",
+        (F.months_between("close", "month") - 1).cast("int").alias("months_after"),
+        *[F.coalesce(F.sum(f).over(so_far), F.lit(0)).alias(f) for f in figures],
+    )
+    return standing.select(
+        "month", "months_after", F.col("orders").cast("bigint").alias("orders"), to_usd(F.col("gmv")).alias("gmv"), to_usd(F.col("completed_gmv")).alias("completed_gmv")
+    )
+
+
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert `batch` into `current` by order_id: the greatest updated_at wins.
 

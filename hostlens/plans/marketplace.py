@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens import config as C
-from hostlens.operators import channels, orders as order_ops
-from hostlens.operators.attribution import daily_order_facts, order_host_credit as credit, seller_order_type as order_type
+from hostlens.operators import buyers, channels, orders as order_ops, titles
+from hostlens.operators.attribution import credit_orders, daily_order_facts, order_host_credit as credit, seller_order_type as order_type
 from hostlens.operators.cohort import first_tier_reached
 from hostlens.plans import reports
-from hostlens.plans.study import build_cohort, build_pre_post
-from hostlens.sources.store import load_table, store_root, store_table
+from hostlens.plans.study import build_cohort, build_pre_post, pre_post_metrics
+from hostlens.sources.store import load_table, new_run_id, store_root, store_table
 from hostlens.sources.tables import load_inputs, read_input
 
 
@@ -141,19 +141,44 @@ def pre_post_order_labels(spark: SparkSession, base_dir: str, as_of: date | None
     return channels.pre_post_order_labels(build_cohort(inp, as_of), inp.orders, inp.shows)
 
 
-def gmv_reconciliation(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
-    """Hosts whose before/after totals disagree with their orders; fails the run if any.
+def _credited_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    kept = ["buyer_id", "booked_at", "order_gmv_usd"]
+    return credit_orders(_latest(spark, base_dir), read_input(spark, base_dir, "dw_shows"), keep=kept)
 
-    The check is an action: it raises when a difference is found, and
-    otherwise returns the (empty) difference table.
+
+def related_party_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return buyers.related_party_sales(_credited_latest(spark, base_dir))
+
+
+def buyer_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return buyers.buyer_cohort_value(_credited_latest(spark, base_dir))
+
+
+def month_close_history(spark: SparkSession, base_dir: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    return order_ops.month_close_history(read_input(spark, base_dir, "dw_orders"), as_of)
+
+
+def show_title_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return titles.show_title_words(read_input(spark, base_dir, "dw_shows"), show_performance(spark, base_dir))
+
+
+def gmv_reconciliation(
+    spark: SparkSession, base_dir: str, as_of: date | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Hosts whose stored before/after totals disagree with their orders; fails the run if any.
+
+    Checks the table that `study.pre_post_metrics` stored in `store_dir`; without
+    one, the table is first stored in a new folder. The check is an action: it
+    raises when a difference is found, and otherwise returns the (empty)
+    difference table.
     """
+    if store_dir is None:
+        store_dir = f"{store_root(spark, 'gmv_reconciliation')}/{new_run_id()}"
+        pre_post_metrics(spark, base_dir, as_of, store_dir)
     inp = load_inputs(spark, base_dir)
-    cohort = build_cohort(inp, as_of)
-    diff = channels.reconcile_pre_post(
-        build_pre_post(inp, cohort), channels.pre_post_order_labels(cohort, inp.orders, inp.shows)
-    )
-    bad = diff.limit(1).count()
-    if bad:
+    labels = channels.pre_post_order_labels(build_cohort(inp, as_of), inp.orders, inp.shows)
+    diff = channels.reconcile_pre_post(load_table(spark, store_dir, "pre_post_metrics"), labels)
+    if not diff.isEmpty():
         raise AssertionError("the before/after table disagrees with its orders; see gmv_reconciliation rows")
     return diff
 

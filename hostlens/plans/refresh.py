@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from hostlens.operators.cohort import cohort_counts
 from hostlens.operators.metrics import OVERALL
 from hostlens.plans import reports
 from hostlens.plans.study import build_cohort
-from hostlens.sources.store import latest_manifest, new_run_id, publish, store_root, write_run
+from hostlens.sources.store import latest_manifest, load_table, new_run_id, publish, store_root, store_table, write_run
 from hostlens.sources.tables import load_inputs
 
 REPORT_ORDER = (
@@ -174,3 +175,46 @@ def incremental_pre_post_refresh(
     root = store_dir or f"{store_root(spark, 'incremental_pre_post')}/{new_run_id()}"
     start_pre_post(spark, base_dir, root, cutoff, as_of)
     return refresh_pre_post(spark, base_dir, root, as_of)
+
+
+# ---------------------------------------------------------------- restatement
+
+
+def _per_period(pre_post: DataFrame, orders: str, gmv: str) -> DataFrame:
+    return pre_post.groupBy("host_id", reports.PERIOD).agg(F.sum("over_all_orders").alias(orders), F.sum("over_all_gmv").alias(gmv))
+
+
+def study_restatement(
+    spark: SparkSession,
+    base_dir: str,
+    cutoff: datetime = datetime(2025, 1, 1),
+    as_of: date = C.DEFAULT_AS_OF,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Why the before/after figures of a stored run differ from those of a new one.
+
+    The earlier run, over order rows loaded up to `cutoff`, is stored once in
+    `store_dir` and only read afterwards; a later call with the same folder
+    compares with the figures as they were published then. For each host and
+    period whose order count changed, the difference is split into rows of
+    orders that were unknown at the cutoff and later versions of known ones.
+    """
+    root = store_dir or f"{store_root(spark, 'restatement')}/{new_run_id()}"
+    inp = load_inputs(spark, base_dir)
+    cohort = build_cohort(inp, as_of)
+    late = F.col("updated_at") > F.lit(cutoff)
+    if latest_manifest(spark, f"{root}/pre_post_metrics") is None:
+        store_table(spark, reports.pre_post_metrics(cohort, daily_order_facts(inp.orders.where(~late), inp.shows)), root, "pre_post_metrics")
+    stored = _per_period(load_table(spark, root, "pre_post_metrics"), "stored_orders", "stored_gmv")
+
+    added = inp.orders.where(late)
+    known = inp.orders.where(~late).select("order_id").join(added.select("order_id").distinct(), "order_id", "left_semi").distinct()
+    tables = [stored, _per_period(reports.pre_post_metrics(cohort, daily_order_facts(inp.orders, inp.shows)), "new_orders", "new_gmv")]
+    for how, name in (("left_anti", "new"), ("left_semi", "known")):
+        facts = daily_order_facts(added.join(known, "order_id", how), inp.shows)
+        tables.append(_per_period(reports.pre_post_metrics(cohort, facts), f"rows_from_{name}_orders", f"gmv_from_{name}_orders"))
+    keys = ["host_id", reports.PERIOD]
+    every = reduce(lambda left, right: left.join(right, keys, "full"), tables)
+    figures = ["stored_orders", "new_orders", "stored_gmv", "new_gmv", "gmv_from_new_orders", "gmv_from_known_orders"]
+    filled = [F.coalesce(c, F.lit(0)).cast("decimal(38,2)" if "gmv" in c else "bigint").alias(c) for c in figures]
+    return every.select(*keys, *filled).where("stored_orders <> new_orders")

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens import config as C
-from hostlens.operators import quality, segments, shows as show_ops
+from hostlens.operators import quality, segments, shows as show_ops, survival
 from hostlens.operators.cohort import first_tier_reached, last_show_per_creator as last_show, user_milestone_gaps as gaps
 from hostlens.operators.attribution import daily_order_facts
 from hostlens.operators.orders import latest_order_versions
@@ -183,3 +183,8 @@ def show_slot_performance(spark: SparkSession, base_dir: str, as_of: date | None
 def username_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookalikes(read_input(spark, base_dir, "dw_users_info"))
 
+
+
+def time_to_top_survival(spark: SparkSession, base_dir: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    users_cs, users, segments = (read_input(spark, base_dir, name) for name in ("dw_users_cs", "dw_users", "dw_user_segments"))
+    return survival.time_to_top_survival(users_cs, users, segments, as_of)
