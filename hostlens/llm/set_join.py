@@ -1,8 +1,8 @@
 """Linking documents whose sets of word shingles are nearly equal.
 
 Two sets with a Jaccard similarity of t or more differ in few tokens, so the
-beginnings of both, in one global order, must agree in some tokens. Rare
-tokens of these beginnings are indexed one by one. Frequent ones, such as
+beginnings of both, in one global order from rare to common tokens, must agree
+in some. Rare tokens of these beginnings are indexed one by one. Frequent ones, such as
 those of a licence line, would gather too many documents; they are dealt into
 classes, and pairs of tokens of one class are indexed instead. The beginnings
 are made longer by as many tokens as the pairs need for the same guarantee, so
@@ -27,6 +27,8 @@ from hostlens.llm.words import mix, shingles, word_blocks
 
 #: A token in the beginnings of more sets than this is frequent.
 RARE_SETS = 16
+#: To order tokens by how common they are, they are counted in 2**20 groups by hash (4 MB).
+COUNT_BITS = 20
 
 
 def allowed_misses(n: int, percent: int) -> int:
@@ -55,6 +57,35 @@ def common_tokens(n: int, percent: int) -> int:
     return indexed_tokens(n, percent) - allowed_misses(n, percent)
 
 
+def _count_tokens(size: int) -> Callable:
+    """How often tokens of each hash group occur in a task, if they stand out from the average group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for block in word_blocks(batch.column(0)):
+                # The few shingles that reach from one text into the next make no difference.
+                groups = shingles(block.hashes, size) >> np.uint64(64 - COUNT_BITS)
+                counts += np.bincount(groups.astype(np.int64), minlength=len(counts))
+        common = np.flatnonzero(counts > 1 + 4 * counts.mean())
+        yield pa.RecordBatch.from_pydict({"token_group": pa.array(common, pa.int32()), "n": pa.array(counts[common], pa.int64())})
+
+    return run
+
+
+def common_groups(texts: DataFrame, size: int) -> np.ndarray:
+    """For each hash group of tokens, about how often these occur in all texts; 0 for all that aren't common.
+
+    Any order of tokens that all tasks share gives the same links. With common
+    ones last, a passage that many texts share stays out of their beginnings
+    unless it makes up most of them.
+    """
+    counted = texts.select("text").mapInArrow(_count_tokens(size), "token_group int, n long").groupBy("token_group").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int32)
+    counts[counted["token_group"].to_numpy()] = np.minimum(counted["n"].to_numpy(), np.iinfo(np.int32).max)
+    return counts
+
+
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted by hash."""
     for block in word_blocks(column):
@@ -62,7 +93,7 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(words, size))
 
 
-def _beginnings(size: int, percent: int) -> Callable:
+def _beginnings(size: int, percent: int, common) -> Callable:
     """For each row (id, text): the set's size, digest and beginning, and how much of that others must share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +103,7 @@ def _beginnings(size: int, percent: int) -> Callable:
                 both = (tokens.sum(dtype=np.uint64), mix(tokens ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64))
                 sizes.append(len(tokens))
                 digests.append("%016x%016x" % tuple(map(int, both)))
+                tokens = tokens[np.argsort(common.value[tokens >> np.uint64(64 - COUNT_BITS)], kind="stable")]
                 parts.append(tokens[: indexed_tokens(len(tokens), percent) if len(tokens) else 0].copy().view(np.int64))
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             yield pa.RecordBatch.from_pydict(
@@ -183,7 +215,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.col("id").cast("long"), "text")
     schema = "id long, n long, common int, common_with_any int, digest string, tokens array<long>"
-    first = staged(texts.mapInArrow(_beginnings(size, percent), schema), "beginnings")
+    common = docs.sparkSession.sparkContext.broadcast(common_groups(texts, size))
+    first = staged(texts.mapInArrow(_beginnings(size, percent, common), schema), "beginnings")
     filled = first.where("n > 0 and id is not null").withColumn("row_key", F.xxhash64("digest", "id"))
     classes = filled.groupBy("digest", "n").agg(F.min("id").alias("rep"))
     copies = filled.select("digest", "n", "id", "row_key").join(classes, ["digest", "n"]).where("id <> rep").select("row_key")

@@ -54,6 +54,8 @@ def test_near_copies_find_the_groups_of_all_pairs(spark, size, percent):
                 changed[draw.randrange(len(words))] = "other"
             texts.append(" ".join(changed))
         texts.append(common + " " + prose(k + 100, 60))
+    # Many texts share 50 to 84 % of their words, some of these more.
+    texts += [common * 4 + " " + prose(k + 200, draw.choice([12, 23, 40, 90])) for k in range(60)]
     sets = word_sets(texts, size)
     group = list(range(len(texts)))
     for a in range(len(texts)):
