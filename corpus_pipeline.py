@@ -25,9 +25,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of several lines that an earlier one has; emptied ones go."""
-    left = without_repeated_chunks(docs.withColumnRenamed("doc_id", "id")).withColumnRenamed("id", "doc_id")
-    left = left.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("rest")
+    left = without_repeated_chunks(docs.select(F.col("doc_id").alias("id"), "text", rest))
+    left = left.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    return left.select("rest.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
