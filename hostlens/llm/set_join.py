@@ -134,23 +134,25 @@ def comparable_sets(beginnings: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def index_entries(shared: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
-    """Columns entry, id and single: rare tokens (single is 1), and pairs of frequent tokens of one class (0)."""
-    rare = shared.where(F.col("sets") <= RARE_SETS).join(comparable.select("id"), "id", "left_semi")
-    rare = rare.select(F.col("token").alias("entry"), "id", F.lit(1).alias("single"))
+    """Where sets may meet: rare tokens (single is 1), and pairs of frequent tokens of one class (0).
+
+    Each row has the entry and the set's id, n and common, and its number of frequent tokens.
+    """
+    known = ["id", "n", "common", F.size("frequent").alias("n_frequent")]
+    rare = shared.where(F.col("sets") <= RARE_SETS).join(comparable.select(*known), "id")
+    rare = rare.select(F.col("token").alias("entry"), "id", "n", "common", "n_frequent", F.lit(1).alias("single"))
     # With fewer frequent tokens than similar sets have in common, a rare one is among those in common.
     by_pairs = comparable.where(F.size("frequent") >= F.greatest("common_with_any", F.lit(2)))
-    pairs = by_pairs.mapInPandas(_class_pairs(percent), "entry long, id long")
+    pairs = by_pairs.mapInPandas(_class_pairs(percent), "entry long, id long, n long, common int, n_frequent int")
     return _met_by_several(rare.unionByName(pairs.withColumn("single", F.lit(0))), "entry").drop("sets")
 
 
 def _class_pairs(percent: int) -> Callable:
     def run(frames):
-        import pandas as pd
-
         for frame in frames:
-            entries, ids = [], []
-            for id_, n, tokens in zip(frame["id"], frame["n"], frame["frequent"], strict=True):
-                tokens = np.asarray(tokens, np.int64).view(np.uint64)
+            entries, counts = [np.zeros(0, np.int64)], []
+            for n, tokens in zip(frame["n"], frame["frequent"], strict=True):
+                tokens, made = np.asarray(tokens, np.int64).view(np.uint64), 0
                 for level in levels_of(int(n), percent):
                     of = mix(tokens) & np.uint64(classes_at(level, percent) - 1)
                     order = np.argsort(of, kind="stable")
@@ -159,11 +161,12 @@ def _class_pairs(percent: int) -> Callable:
                         same = of[step:] == of[:-step]
                         if not same.any():
                             break
-                        made = mix(inside[:-step][same] * np.uint64(3) + mix(inside[step:][same] + np.uint64(level)))
-                        entries.append(made.view(np.int64))
-                        ids.append(np.full(len(made), id_, np.int64))
-            if entries:
-                yield pd.DataFrame({"entry": np.concatenate(entries), "id": np.concatenate(ids)})
+                        both = mix(inside[:-step][same] * np.uint64(3) + mix(inside[step:][same] + np.uint64(level)))
+                        entries.append(both.view(np.int64))
+                        made += len(both)
+                counts.append(made)
+            sets = frame[["id", "n", "common"]].assign(n_frequent=frame["frequent"].map(len))
+            yield sets.loc[sets.index.repeat(counts)].assign(entry=np.concatenate(entries))
 
     return run
 
@@ -237,7 +240,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         if 10 * similar.count() <= pairs.count():
             break
 
-    rest = staged(_unconnected(entries, groups, comparable, percent).join(tried, ["a", "b"], "left_anti"), "rest")
+    rest = staged(_unconnected(entries, groups, percent).join(tried, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         links = groups.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
         groups = connected(links.unionByName(verified(rest, texts, size, percent)))
@@ -266,21 +269,21 @@ def _with_main_groups(entries: DataFrame, groups: DataFrame, turn: int) -> DataF
     return best.select(F.greatest("id", "member").alias("a"), F.least("id", "member").alias("b")).distinct()
 
 
-def _unconnected(entries: DataFrame, groups: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
+def _unconnected(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share entries but no group, if their sizes and common tokens allow the similarity.
 
     In each entry the smaller groups meet all of it, so each pair is met once
     for each entry that it shares.
     """
     named = _grouped_entries(entries, groups)
-    small = named.where("of <> main").select("entry", F.col("id").alias("x"), F.col("of").alias("of_x"))
-    other = named.select("entry", F.col("id").alias("y"), F.col("of").alias("of_y"), "main", "single")
-    met = small.join(other, "entry").where("of_x <> of_y and (of_y = main or x > y)")
-    pairs = met.groupBy(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).agg(F.sum("single").alias("rare"))
-    for side in "ab":
-        known = ["n", "common", F.size("frequent").alias("frequent")]
-        own = comparable.select(F.col("id").alias(side), F.struct(*known).alias(f"of_{side}"))
-        pairs = pairs.join(own, side)
-    smaller = {name: F.least(f"of_a.{name}", f"of_b.{name}") for name in ("n", "common", "frequent")}
-    fits = 100 * smaller["n"] >= percent * F.greatest("of_a.n", "of_b.n")
-    return pairs.where(fits & (F.col("rare") + smaller["frequent"] >= smaller["common"])).select("a", "b").distinct()
+    known = F.struct("id", "of", "n", "common", "n_frequent")
+    small = named.where("of <> main").select("entry", known.alias("x"))
+    other = named.select("entry", known.alias("y"), "main", "single")
+    fits = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+    met = small.join(other, "entry").where(fits & F.expr("x.of <> y.of and (y.of = main or x.id > y.id)"))
+    pairs = met.groupBy(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).agg(
+        F.sum("single").alias("rare"),
+        F.min(F.least("x.common", "y.common")).alias("common"),
+        F.min(F.least("x.n_frequent", "y.n_frequent")).alias("n_frequent"),
+    )
+    return pairs.where("rare + n_frequent >= common").select("a", "b")
