@@ -41,6 +41,60 @@ def related_party_sales(credited: DataFrame) -> DataFrame:
     return totals.where("own_orders + mutual_orders > 0").select(*columns)
 
 
+#: A buyer of more hosts than this is one of the busy buyers.
+BUSY_BUYER_HOSTS = 200
+
+
+def host_audience_overlap(credited: DataFrame, top: int = 10) -> DataFrame:
+    """For each host, the `top` other hosts with the most similar sets of show buyers.
+
+    Similarity is the number of common buyers over that of all buyers of both.
+    Only hosts with a common buyer are listed; equal ones by smaller id.
+
+    Hosts who share an ordinary buyer are paired through that buyer. Busy buyers,
+    who buy from very many hosts, would pair nearly everyone. So hosts with the
+    same busy buyers form a class, and only classes are paired. For a host, the
+    members of a class differ in similarity only by their number of buyers,
+    apart from ordinary buyers in common, which only raise it: the smallest
+    `top` + 1 members of each class are all that can be listed without having
+    been paired already.
+    """
+    shown = credited.where("show_id is not null and buyer_id is not null and credited_host_id is not null")
+    audience = shown.select(F.col("credited_host_id").alias("host_id"), "buyer_id").distinct()
+    hosts_of = audience.groupBy("buyer_id").agg((F.count("*") > BUSY_BUYER_HOSTS).alias("busy"))
+    audience = audience.join(hosts_of, "buyer_id")
+    busy_buyers = F.sort_array(F.collect_list(F.when(F.col("busy"), F.col("buyer_id")))).alias("busy_buyers")
+    hosts = audience.groupBy("host_id").agg(F.count("*").alias("buyers"), busy_buyers)
+    rank = F.row_number().over(Window.partitionBy("busy_buyers").orderBy("buyers", "host_id"))
+    classes = hosts.groupBy("busy_buyers").agg(F.min("host_id").alias("class"))
+    known = hosts.join(classes, "busy_buyers").select("host_id", "buyers", "class")
+    smallest = hosts.where(F.size("busy_buyers") > 0).withColumn("rank", rank).where(F.col("rank") <= top + 1)
+    smallest = smallest.join(classes, "busy_buyers").select(F.col("host_id").alias("other_host_id"), F.col("class").alias("other_class"))
+
+    by_buyer = classes.select("class", F.explode("busy_buyers").alias("buyer_id"))
+    others = by_buyer.withColumnRenamed("class", "other_class")
+    between = by_buyer.join(others, "buyer_id").groupBy("class", "other_class").agg(F.count("*").alias("busy_shared"))
+
+    ordinary = audience.where("not busy").select("host_id", "buyer_id")
+    paired = ordinary.join(ordinary.withColumnRenamed("host_id", "other_host_id"), "buyer_id").where("host_id <> other_host_id")
+    paired = paired.groupBy("host_id", "other_host_id").agg(F.count("*").alias("shared"))
+    listed = known.join(between, "class").join(smallest, "other_class").where("host_id <> other_host_id")
+    pairs = paired.unionByName(listed.select("host_id", "other_host_id", F.lit(0).cast("bigint").alias("shared")))
+    pairs = pairs.groupBy("host_id", "other_host_id").agg(F.max("shared").alias("shared"))
+
+    other = known.toDF("other_host_id", "other_buyers", "other_class")
+    full = pairs.join(known, "host_id").join(other, "other_host_id").join(between, ["class", "other_class"], "left")
+    shared = F.col("shared") + F.coalesce("busy_shared", F.lit(0))
+    full = full.withColumn("shared_buyers", shared)
+    full = full.withColumn("similarity", F.col("shared_buyers") / (F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")))
+    best = Window.partitionBy("host_id").orderBy(F.desc("similarity"), "other_host_id")
+    return (
+        full.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= top)
+        .select("host_id", "rank", "other_host_id", "shared_buyers", "similarity")
+    )
+
+
 def buyer_cohort_value(credited: DataFrame) -> DataFrame:
     """Activity of buyers by the month and channel of their first order, and months since then.
 

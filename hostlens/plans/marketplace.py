@@ -150,6 +150,10 @@ def related_party_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return buyers.related_party_sales(_credited_latest(spark, base_dir))
 
 
+def host_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return buyers.host_audience_overlap(_credited_latest(spark, base_dir))
+
+
 def buyer_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return buyers.buyer_cohort_value(_credited_latest(spark, base_dir))
 
