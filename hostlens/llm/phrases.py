@@ -24,14 +24,14 @@ from hostlens.llm.tables import staged
 from hostlens.llm.words import EXACT, SPACE, blocks, mix, range_hashes, text_bytes, word_block
 
 #: At most about so many words or phrases (a few hundred MB with working space) are sent to the tasks at once.
-PART_ROWS = 8_000_000
+PART_ROWS = 1_000_000
 #: Characters that end a piece of text; phrases don't reach over them.
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 #: So many positions are worked on at once.
 _SLICE_STATES = 1 << 19
-#: To find room for a state's children, so many of their places are looked at.
-_TRIED_PLACES = 1 << 17
+#: To find room for a state's children, about so many places are looked at.
+_TRIED_PLACES = 1 << 14
 _BETWEEN = SPACE | PIECE_ENDS
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -54,20 +54,20 @@ class DoubleArray:
         begins = np.flatnonzero(np.append(True, np.diff(first[order]) != 0))
         sizes = np.diff(np.append(begins, len(order)))
         taken = np.zeros(2 * len(order) + int(second.max() - second.min()) + 2, bool)
-        lowest, end = 0, 0
+        end, draw = 0, np.random.default_rng(7)
         for group in np.argsort(-sizes, kind="stable"):
             if sizes[group] == 1:
                 break
             children = second[order[begins[group] : begins[group] + sizes[group]]]
             steps = children - children[0]
-            free = lowest + np.flatnonzero(~taken[lowest : lowest + 512])[: 1 + _TRIED_PLACES // len(steps)]
-            fits = free[~taken[np.minimum(free[:, None] + steps, len(taken) - 1)].any(axis=1)] if len(free) else free
-            at = int(fits[0]) if len(fits) else end
+            # Room is looked for at random among the places in use; only without any does the array grow.
+            tried = draw.integers(0, end + 1, min(256, 1 + _TRIED_PLACES // len(steps)))
+            fits = tried[~taken[np.minimum(tried[:, None] + steps, len(taken) - 1)].any(axis=1)]
+            at = int(fits.min()) if len(fits) else end
             if at + steps[-1] >= len(taken):
                 taken = np.append(taken, np.zeros(len(taken) + int(steps[-1]), bool))
             taken[at + steps] = True
             end = max(end, at + int(steps[-1]) + 1)
-            lowest = lowest if np.count_nonzero(taken[lowest : lowest + 512]) < 448 else lowest + 256
             self.shift[first[order[begins[group]]] - self.low] = at - children[0]
         single = order[begins[sizes == 1]]
         places = np.flatnonzero(~taken)[: len(single)]
