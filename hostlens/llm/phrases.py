@@ -28,8 +28,9 @@ PART_ROWS = 1_000_000
 #: Characters that end a piece of text; phrases don't reach over them.
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
-#: So many positions are worked on at once.
-_SLICE_STATES = 1 << 19
+#: About so many bytes of text, or so many positions, are worked on at once.
+_BLOCK_BYTES = 1 << 18
+_SLICE_STATES = 1 << 16
 #: To find room for a state's children, about so many places are looked at.
 _TRIED_PLACES = 1 << 14
 _BETWEEN = SPACE | PIECE_ENDS
@@ -105,7 +106,7 @@ def _words_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Blocks of words: their hashes by language, their rows, the block, and its bytes."""
     raw, offsets = text_bytes(batch.column("text"))
     languages, _ = _language_hashes(batch.column("lang"))
-    for first, last in blocks(offsets):
+    for first, last in blocks(offsets, _BLOCK_BYTES):
         part = raw[offsets[first] : offsets[last]]
         block = word_block(part, offsets[first : last + 1] - offsets[first], first, _BETWEEN)
         rows = np.repeat(np.arange(first, last), np.diff(block.bounds))
