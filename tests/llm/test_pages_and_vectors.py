@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
+from hostlens.llm import pages
 from hostlens.llm.pages import main_text, text_lines
 from hostlens.llm.vectors import nearest_vectors
 from hostlens.llm.warc import archived, read_archives
@@ -14,8 +16,8 @@ from hostlens.llm.warc import archived, read_archives
 def test_archives_give_back_every_page(spark):
     large = "<p>é" + "x" * 1000
     rows = [(1, "http://a/1", large), (2, None, large), (3, "http://a/ü", "small"), (4, "http://a/4", "small"), (5, "", None), (6, "http://b", large)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    archives = archived(pages)
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = archived(table)
     found = {r.page_id: r for r in read_archives(archives).collect()}
     for page_id, _, html in rows:
         raw = (html or "").encode()
@@ -25,7 +27,7 @@ def test_archives_give_back_every_page(spark):
         assert (r.record_type, r.refers_to) == (("revisit", 6) if repeats else ("response", None))
         assert r.payload is None if repeats else bytes(r.payload) == raw
     assert len(found) == len(rows)
-    assert read_archives(archived(pages.where("page_id < 0"))).count() == 0
+    assert read_archives(archived(table.where("page_id < 0"))).count() == 0
 
 
 def test_main_text_leaves_the_site_out(spark):
@@ -45,15 +47,19 @@ def test_main_text_leaves_the_site_out(spark):
 
 def test_marked_pages_are_compared_too(spark):
     site = "<p>Read by all of the town</p>"
-    rows = [(k, f"http://site/{k}", f"<main>{site}<p>Story {k}</p></main>") for k in range(4)]
+    stories = {k: f"Story {k} is told at some length" for k in range(4)}
+    rows = [(k, f"http://site/{k}", f"<main>{site}<p>{story}</p></main>") for k, story in stories.items()]
     rows.append((10, "http://plain/", "<div>A long story in plain blocks</div><div>with its end</div><article>Teaser</article>"))
     version = "<article><p>The same long text</p><p>Version {}</p></article>"
-    rows += [(k, f"http://versions/{k}", version.format(k)) for k in (20, 21)]
+    rows += [(k, f"http://versions/{k}", version.format(k)) for k in range(20, 24)]
+    quoted = "<article><p>{0} begins here, and so on</p><p>A quoted line</p><p>{0} ends here, after all</p></article>"
+    rows += [(k, f"http://quotes/{k}", quoted.format(k)) for k in range(30, 34)]
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {
-        **{k: f"Story {k}" for k in range(4)},
+        **stories,
         10: "A long story in plain blocks\n\nwith its end\n\nTeaser",
-        **{k: f"The same long text\n\nVersion {k}" for k in (20, 21)},
+        **{k: f"The same long text\n\nVersion {k}" for k in range(20, 24)},
+        **{k: f"{k} begins here, and so on\n\nA quoted line\n\n{k} ends here, after all" for k in range(30, 34)},
     }
 
 
@@ -65,6 +71,40 @@ def test_ordinary_words_in_names_keep_article_text():
         assert [line for line, _ in lines] == (["First", "Held", "Last"] if tag in kept else ["First", "Last"]), tag
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<form><div>Menu</div><article><p>Text</p></article></form>", ["Menu", "Text"]),
+        ("<body><form id=all><div>One</div><div>Two</div></form></body>", ["One", "Two"]),
+        ("<p>Text</p><form><label>Mail</label></form><p>More</p>", ["Text", "More"]),
+        ("<div><nav><ul><li>Menu</ul></div><div>Text</div>", ["Text"]),
+        ("<nav><a>Menu</a><h1>Title</h1><div>Text</div>", ["Title", "Text"]),
+        ("<article><p>One<button>Share</p><p>Two</p></article>", ["One", "Two"]),
+        ("<div class=ad><section><div>Buy</section></div><p>Text", ["Text"]),
+        ("<aside><article>Teaser</article></aside><article>Text</article>", ["Text"]),
+        ("<div><span class=ad>Buy</div><div>Text</div>", ["Text"]),
+    ],
+)
+def test_asides_end_where_they_should(html, expected):
+    assert [line for line, _ in text_lines(html)] == expected
+
+
+@pytest.mark.parametrize("limit", [pages.ALIGNED_BITS, 4])
+def test_common_lines_are_a_longest_common_subsequence(monkeypatch, limit):
+    monkeypatch.setattr(pages, "ALIGNED_BITS", limit)
+    draw = np.random.default_rng(2)
+    for _ in range(300):
+        own, other = (draw.integers(0, 5, draw.integers(0, 14)) for _ in range(2))
+        longest = np.zeros((len(own) + 1, len(other) + 1), int)
+        for i, a in enumerate(own):
+            for j, b in enumerate(other):
+                longest[i + 1, j + 1] = longest[i, j] + 1 if a == b else max(longest[i, j + 1], longest[i + 1, j])
+        places = pages.common_lines(own, other)
+        rest = iter(other.tolist())
+        assert len(places) == longest[-1, -1]
+        assert all(np.diff(places) > 0) and all(own[i] in rest for i in places)
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
