@@ -1,7 +1,7 @@
 """Finding secrets in texts with an inverted index of trigrams.
 
 What must stand in any match of a rule, its mandatory trigrams, is read off
-the rule's pattern as a list of alternatives. The index lists the texts in
+the rule's parsed pattern as a list of alternatives. The index lists the texts in
 which each of these trigrams occurs; lists are intersected within an
 alternative and united over the alternatives, and only what remains is matched
 against the pattern. Rules without mandatory trigrams are matched everywhere.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,24 +40,83 @@ RULES = (
 )
 
 
-def mandatory_words(pattern: str) -> list[str]:
-    """Literal words, in lower case, one of which is in every match; none if there is no such list.
-
-    Only what stands at the beginning of a pattern is read: literals, groups
-    of alternatives, and optional characters.
-    """
-    alternatives = re.match(r"\(*(?:\?i?:)?([\w?|]+)\)", pattern)
-    text = alternatives.group(1) if alternatives else re.match(r"\w*", pattern).group()
-    words = []
-    for option in text.split("|"):
-        parts = [(a, "") if mark else (a,) for a, mark in re.findall(r"(\w)(\??)", option)]
-        words += ["".join(p).lower() for p in product(*parts)]
-    return words if words and min(map(len, words)) >= 3 else []
+#: Beyond so many alternatives, a part of a pattern is not used for the index.
+MOST_ALTERNATIVES = 64
+#: What is known of a part of a pattern: all texts that it can match, if these are few, and a trigram query.
+Known = tuple[set[str] | None, set[frozenset[str]]]
+#: The query that every text satisfies.
+ANYTHING = {frozenset()}
 
 
 def trigram_query(pattern: str) -> list[list[str]]:
-    """Alternatives, each a list of trigrams that must all be in a matching text."""
-    return [sorted({w[i : i + 3] for i in range(len(w) - 2)}) for w in mandatory_words(pattern)]
+    """Alternatives, each a list of lower-case trigrams that must all be in a text with a match.
+
+    Empty if nothing is certain; so also for patterns that Python reads
+    differently from Spark or not at all.
+    """
+    if re.search(r"\(\?[a-z]*[uUx]|\\[0-9]", pattern):
+        return []
+    try:
+        words, query = _sequence(_parser.parse(pattern))
+    except (re.error, OverflowError, RecursionError):
+        return []
+    return sorted(sorted(a) for a in query) if query != ANYTHING else []
+
+
+def _one_of(words: set[str]) -> set[frozenset[str]]:
+    return _either([{frozenset(w[i : i + 3] for i in range(len(w) - 2))} for w in words])
+
+
+def _either(queries: list[set[frozenset[str]]]) -> set[frozenset[str]]:
+    every = set().union(*queries)
+    every = {a for a in every if not any(b < a for b in every)}
+    return every if len(every) <= MOST_ALTERNATIVES else ANYTHING
+
+
+def _both(one: set[frozenset[str]], two: set[frozenset[str]]) -> set[frozenset[str]]:
+    if len(one) * len(two) > MOST_ALTERNATIVES:
+        return one
+    return _either([{a | b for a in one for b in two}])
+
+
+def _sequence(parts) -> Known:
+    words, query, whole = {""}, ANYTHING, True
+    for kind, value in parts:
+        own, needed = _part(str(kind), value)
+        query = _both(query, needed)
+        if own is not None and len(words) * len(own) <= MOST_ALTERNATIVES:
+            words = {a + b for a in words for b in own}
+        else:
+            query, words, whole = _both(query, _one_of(words)), own or {""}, False
+    return words if whole else None, _both(query, _one_of(words))
+
+
+def _part(kind: str, value) -> Known:
+    """What is known of one element of a parsed pattern; nothing, if it isn't listed here."""
+    if kind == "LITERAL" and 32 <= value < 127:
+        return {chr(value).lower()}, ANYTHING
+    if kind == "IN":
+        if ("LITERAL", ord("[")) in [(str(k), v) for k, v in value]:
+            raise re.error("a set inside a set")
+        options = [_part(str(k), v)[0] for k, v in value]
+        return (set().union(*options) if None not in options else None), ANYTHING
+    if kind in ("AT", "ASSERT", "ASSERT_NOT"):
+        return {""}, ANYTHING
+    if kind == "SUBPATTERN":
+        return _sequence(value[3])
+    if kind == "ATOMIC_GROUP":
+        return _sequence(value)
+    if kind == "BRANCH":
+        options = [_sequence(option) for option in value[1]]
+        words = [own for own, _ in options]
+        return (set().union(*words) if None not in words else None), _either([needed for _, needed in options])
+    if kind in ("MAX_REPEAT", "MIN_REPEAT", "POSSESSIVE_REPEAT"):
+        least, most, inside = value
+        own, needed = _sequence(inside)
+        if most == 1 and own is not None:
+            return (own if least else own | {""}), (needed if least else ANYTHING)
+        return None, (needed if least else ANYTHING)
+    return None, ANYTHING
 
 
 def trigram_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
@@ -116,9 +175,9 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     do not overlap, those of different rules may. Null and empty texts have no
     spans. Repeated rows and ids are each answered for themselves.
     """
-    indexed = tuple(r for r in rules if mandatory_words(r.pattern))
+    indexed = tuple(r for r in rules if trigram_query(r.pattern))
     trigrams = sorted({t for r in indexed for a in trigram_query(r.pattern) for t in a})
-    texts = docs.select("id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("text"))
+    texts = docs.select("id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("id", "text"))
     found = texts.withColumn("kinds", F.array().cast("array<string>"))
     if indexed:
         found = texts.join(candidates(trigram_index(texts, trigrams), indexed), "row_key", "left")

@@ -15,7 +15,7 @@ from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pieces import decoded, encoded, encoded_and_decoded
 from hostlens.llm.quality import fit_quality, scored
 from hostlens.llm.repeats import without_repeats
-from hostlens.llm.secrets import Rule, secret_spans
+from hostlens.llm.secrets import Rule, secret_spans, trigram_query
 from hostlens.llm.set_join import near_copies
 from hostlens.llm.tiling import benchmark_leaks
 
@@ -116,6 +116,60 @@ def test_a_rule_without_trigrams_is_matched_everywhere(spark):
     assert {r.id: [(s.start, s.end) for s in r.spans] for r in found} == {0: [(3, 7)], 1: []}
 
 
+@pytest.mark.parametrize(
+    ("pattern", "trigrams"),
+    [
+        ("colou?r=[0-9]{4,}", 2),
+        ("secret=|token=[a-z]+", 2),
+        ("keyx*=", 1),
+        ("(foo|bar)?baz=", 1),
+        ("(?i:Pass)[a[b]]word", 0),
+        (r"\bab[cd]\b", 2),
+        ("ab", 0),
+        (r"\p{Lu}secret", 0),
+        ("(?x) a b c", 0),
+        ("(abc|de)+fgh", 1),
+    ],
+)
+def test_number_of_alternatives_in_trigram_queries(pattern, trigrams):
+    assert len(trigram_query(pattern)) == trigrams
+
+
+def test_texts_with_a_match_satisfy_the_trigram_query():
+    draw = random.Random(4)
+
+    def made(depth: int) -> tuple[str, str]:
+        """A random pattern, and a text that it matches."""
+        kind = draw.randrange(7 if depth else 2)
+        if kind < 2:
+            word = "".join(draw.choice("abcK=") for _ in range(draw.randrange(1, 5)))
+            return word, word
+        (one, text), (two, other) = made(depth - 1), made(depth - 1)
+        return {
+            2: (one + two, text + other),
+            3: (f"({one}|{two})", draw.choice([text, other])),
+            4: (f"({one})?{two}", draw.choice(["", text]) + other),
+            5: (f"(?:{one})*{two}", text * draw.randrange(3) + other),
+            6: (f"{one}[a-c]{{1,2}}(?i:{two})", text + "b" + other.swapcase()),
+        }[kind]
+
+    certain = 0
+    for _ in range(3000):
+        pattern, text = made(3)
+        assert re.search(pattern, text)
+        query = trigram_query(pattern)
+        certain += bool(query)
+        assert not query or any(all(t in text.lower() for t in a) for a in query), pattern
+    assert certain > 1000
+
+
+def test_secrets_of_rules_with_optional_parts(spark):
+    rules = (Rule("colour", "colou?r=[0-9]{4,}", least=4), Rule("either", "secret=|token=[a-z]+", least=1))
+    texts = ["color=12345", "a colour=1234 secret=", "TOKEN=a", "token=a", "color=1", "token=a"]
+    found = {r.id: [(s.kind, s.start) for s in r.spans] for r in secret_spans(table(spark, texts), rules).collect()}
+    assert found == {0: [("colour", 0)], 1: [("colour", 2), ("either", 14)], 2: [], 3: [("either", 0)], 4: [], 5: [("either", 0)]}
+
+
 def test_passages_of_lines_go_wherever_they_stand(spark):
     passage = [prose(k, 8) for k in range(40)]
     texts = ["\n".join(passage), "\n".join([prose(90, 8), *passage, prose(91, 8)]), passage[0], None, "", "\n\n"]
