@@ -6,8 +6,10 @@ in some. Rare tokens of these beginnings are indexed one by one. Frequent ones,
 those of a licence line, would gather too many documents; they are dealt into
 classes, and pairs of tokens of one class are indexed instead. The beginnings
 are made longer by as many tokens as the pairs need for the same guarantee, so
-similar sets have a known number of tokens in common there. Only what shares an
-index entry and can reach that number is then compared by its whole text.
+similar sets have a known number of tokens in common there. Tokens that a set
+has for itself bound the size of the sets that can still be similar to it. Only
+what shares an index entry and keeps to these numbers is then compared by its
+whole text.
 """
 
 from __future__ import annotations
@@ -125,22 +127,35 @@ def _met_by_several(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("sets", F.count("*").over(Window.partitionBy(column))).where("sets > 1")
 
 
-def comparable_sets(beginnings: DataFrame, shared: DataFrame) -> DataFrame:
-    """The sets whose beginning has enough tokens that occur elsewhere, with the frequent ones among these."""
-    frequent = F.when(F.col("sets") > RARE_SETS, F.col("token"))
-    own = shared.groupBy("id").agg(F.count("*").alias("met"), F.sort_array(F.collect_list(frequent)).alias("frequent"))
-    sizes = beginnings.select("id", "n", "common", "common_with_any")
-    return sizes.join(own, "id").where("met >= common_with_any").select("id", "n", "common", "common_with_any", "frequent")
+def comparable_sets(beginnings: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """The sets whose beginning has enough tokens that occur elsewhere, with the frequent ones among these.
+
+    Two sets with a frequent token in common both have all their tokens before
+    it in their beginnings. Those of a set that no other beginning holds are
+    then missing from the other set, so this may have at most `largest` tokens.
+    """
+    frequent = F.col("sets") > RARE_SETS
+    own = shared.groupBy("id").agg(
+        F.count("*").alias("met"),
+        F.sort_array(F.collect_list(F.when(frequent, F.col("token")))).alias("frequent"),
+        F.min(F.when(frequent, F.col("place"))).alias("first"),
+        F.collect_list(F.when(~frequent, F.col("place"))).alias("rare"),
+    )
+    alone = F.col("first") - F.size(F.filter("rare", lambda place: place < F.col("first")))
+    largest = F.floor((100 * (F.col("n") - alone) - percent * alone) / percent)
+    comparable = beginnings.select("id", "n", "common", "common_with_any").join(own, "id").where("met >= common_with_any")
+    return comparable.select("id", "n", "common", "common_with_any", "frequent", largest.alias("largest"))
 
 
 def index_entries(shared: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
-    """Columns entry, id and single: rare tokens (single is 1), and pairs of frequent tokens of one class (0)."""
+    """Columns entry, id, n and largest: rare tokens (n is 0), and pairs of frequent tokens of one class."""
     rare = shared.where(F.col("sets") <= RARE_SETS).join(comparable.select("id"), "id", "left_semi")
-    rare = rare.select(F.col("token").alias("entry"), "id", F.lit(1).alias("single"))
+    rare = rare.select(F.col("token").alias("entry"), "id", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("largest"))
     # With fewer frequent tokens than similar sets have in common, a rare one is among those in common.
     by_pairs = comparable.where(F.size("frequent") >= F.greatest("common_with_any", F.lit(2)))
-    pairs = by_pairs.mapInPandas(_class_pairs(percent), "entry long, id long")
-    return _met_by_several(rare.unionByName(pairs.withColumn("single", F.lit(0))), "entry").drop("sets")
+    by_pairs = by_pairs.where(100 * F.col("largest") >= percent * F.col("n"))
+    pairs = by_pairs.select("id", "n", "frequent", "largest").mapInPandas(_class_pairs(percent), "entry long, id long, n long, largest long")
+    return _met_by_several(rare.unionByName(pairs), "entry").drop("sets")
 
 
 def _class_pairs(percent: int) -> Callable:
@@ -148,8 +163,8 @@ def _class_pairs(percent: int) -> Callable:
         import pandas as pd
 
         for frame in frames:
-            entries, ids = [], []
-            for id_, n, tokens in zip(frame["id"], frame["n"], frame["frequent"], strict=True):
+            entries, rows = [], []
+            for row, (n, tokens) in enumerate(zip(frame["n"], frame["frequent"], strict=True)):
                 tokens = np.asarray(tokens, np.int64).view(np.uint64)
                 for level in levels_of(int(n), percent):
                     of = mix(tokens) & np.uint64(classes_at(level, percent) - 1)
@@ -161,9 +176,10 @@ def _class_pairs(percent: int) -> Callable:
                             break
                         made = mix(inside[:-step][same] * np.uint64(3) + mix(inside[step:][same] + np.uint64(level)))
                         entries.append(made.view(np.int64))
-                        ids.append(np.full(len(made), id_, np.int64))
+                        rows.append(np.full(len(made), row))
             if entries:
-                yield pd.DataFrame({"entry": np.concatenate(entries), "id": np.concatenate(ids)})
+                rows = np.concatenate(rows)
+                yield pd.DataFrame({"entry": np.concatenate(entries), **{c: frame[c].to_numpy()[rows] for c in ("id", "n", "largest")}})
 
     return run
 
@@ -222,8 +238,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     copies = filled.select("digest", "n", "id", "row_key").join(classes, ["digest", "n"]).where("id <> rep").select("row_key")
     reps = filled.join(sized(copies, "copies"), "row_key", "left_anti")
 
-    shared = staged(_met_by_several(reps.select("id", F.explode("tokens").alias("token")), "token"), "shared_tokens")
-    comparable = staged(comparable_sets(reps, shared), "comparable")
+    shared = staged(_met_by_several(reps.select("id", F.posexplode("tokens").alias("place", "token")), "token"), "shared_tokens")
+    comparable = staged(comparable_sets(reps, shared, percent), "comparable")
     entries = staged(index_entries(shared, comparable, percent), "entries")
 
     groups = docs.sparkSession.createDataFrame([], "id long, component_id long")
@@ -273,10 +289,11 @@ def _unconnected(entries: DataFrame, groups: DataFrame, comparable: DataFrame, p
     for each entry that it shares.
     """
     named = _grouped_entries(entries, groups)
-    small = named.where("of <> main").select("entry", F.col("id").alias("x"), F.col("of").alias("of_x"))
-    other = named.select("entry", F.col("id").alias("y"), F.col("of").alias("of_y"), "main", "single")
-    met = small.join(other, "entry").where("of_x <> of_y and (of_y = main or x > y)")
-    pairs = met.groupBy(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).agg(F.sum("single").alias("rare"))
+    small = named.where("of <> main").select("entry", *(F.col(c).alias(f"{c}_x") for c in ("id", "of", "n", "largest")))
+    other = named.select("entry", *(F.col(c).alias(f"{c}_y") for c in ("id", "of", "n", "largest")), "main")
+    met = small.join(other, "entry").where("of_x <> of_y and (of_y = main or id_x > id_y) and n_x <= largest_y and n_y <= largest_x")
+    single = F.when(F.col("n_x") == 0, 1).otherwise(0)
+    pairs = met.groupBy(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).agg(F.sum(single).alias("rare"))
     for side in "ab":
         known = ["n", "common", F.size("frequent").alias("frequent")]
         own = comparable.select(F.col("id").alias(side), F.struct(*known).alias(f"of_{side}"))
