@@ -55,5 +55,7 @@ def approx_heavy_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.heavy_sellers(read_input(spark, base_dir, "dw_orders"))
 
 
-def stratified_cohort_sample(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
-    return approx.stratified_sample(build_cohort(load_inputs(spark, base_dir), as_of))
+def stratified_cohort_sample(
+    spark: SparkSession, base_dir: str, as_of: date | None = None, fraction: float = 0.1, seed: int = 42
+) -> DataFrame:
+    return approx.stratified_sample(build_cohort(load_inputs(spark, base_dir), as_of), fraction, seed)

@@ -56,5 +56,5 @@ def streaming_top_tier_alerts(
     """One alert per user first seen in a top tier as a host, corrected by earlier dates."""
     home = home or stream_home(spark, "top_tier_alerts", base_dir)
     segments = so.table_stream(spark, base_dir, "dw_user_segments", files_per_batch)
-    alerts = run_to_end(segments, lambda batch, _: so.first_alerts(batch, C.TOP_TIERS, C.HOST_ROLE), home)
+    alerts = run_to_end(segments, so.new_alerts(C.TOP_TIERS, C.HOST_ROLE, home), home)
     return alerts.groupBy("id").agg(F.min("first_reached_date").alias("first_reached_date"))

@@ -174,3 +174,18 @@ def first_alerts(segments: DataFrame, tiers, role: str) -> DataFrame:
     """Earliest qualifying date per user."""
     qualifying = (F.col("user_type") == role) & F.col("user_segment_daily").isin(list(tiers))
     return segments.where(qualifying).groupBy("id").agg(F.min("start_date").alias("first_reached_date"))
+
+
+def new_alerts(tiers, role: str, home: str) -> Callable:
+    """For each micro-batch of segment rows, the users not alerted before, and earlier dates of those who were."""
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        found = first_alerts(batch, tiers, role)
+        stored = read_batches(batch.sparkSession, f"{home}/changes", batch_id)
+        if stored is None:
+            return found
+        known = stored.groupBy("id").agg(F.min("first_reached_date").alias("known_date"), F.lit(True).alias("known"))
+        earlier = F.col("first_reached_date") < F.coalesce("known_date", F.lit("9999-12-31").cast("date"))
+        return found.join(known, "id", "left").where(F.col("known").isNull() | earlier).select(found.columns)
+
+    return changes

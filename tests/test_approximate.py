@@ -73,6 +73,8 @@ def test_sample_is_reproducible_and_within_bounds(spark, sf_mid):
         sd = math.sqrt(m * 0.1 * 0.9)
         assert abs(kept.get(flag, 0) - 0.1 * m) <= 4 * sd
     assert a.join(cohort, "host_id", "left_anti").count() == 0
+    assert insights.stratified_cohort_sample(spark, sf_mid, fraction=1.0).count() == cohort.count()
+    assert insights.stratified_cohort_sample(spark, sf_mid, seed=7).exceptAll(a).count() > 0
 
 
 def test_bootstrap_interval_brackets_mean(spark, sf_mid):

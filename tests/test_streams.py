@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from hostlens.plans import streams
 from hostlens.plans.sql_text import reference_sql
+from hostlens.streaming.orders import new_alerts
+from hostlens.streaming.runner import write_batch
 
 
 def test_host_totals_stream(spark, odd_dir, tmp_path):
@@ -31,6 +33,27 @@ def test_status_rates_stream(spark, odd_dir, tmp_path):
     assert_same(got, reference_sql("streaming_channel_status_rates"), odd_dir)
 
 
+def test_each_user_gives_one_alert_until_an_earlier_date_arrives(spark, tmp_path):
+    home = str(tmp_path / "alerts")
+    changes = new_alerts(["top"], "show_host", home)
+    batches = [
+        [(1, "2024-05-02"), (2, "2024-01-01"), (3, None)],
+        [(1, "2024-05-02"), (2, "2024-02-01"), (3, None), (4, "2024-03-01")],
+        [(1, "2024-04-01"), (3, "2024-06-01"), (4, "2024-03-01")],
+    ]
+    stored = []
+    for number, rows in enumerate(batches):
+        rows = spark.createDataFrame(rows, "id long, day string")
+        rows = rows.selectExpr("id", "'show_host' as user_type", "'top' as user_segment_daily", "cast(day as date) as start_date")
+        alerts = write_batch(changes(rows, number), f"{home}/changes", number)
+        stored.append({(r.id, str(r.first_reached_date)) for r in alerts.collect()})
+    assert stored == [
+        {(1, "2024-05-02"), (2, "2024-01-01"), (3, "None")},
+        {(4, "2024-03-01")},
+        {(1, "2024-04-01"), (3, "2024-06-01")},
+    ]
+
+
 def test_alert_stream(spark, odd_dir, tmp_path):
     home = str(tmp_path / "alerts")
     got = streams.streaming_top_tier_alerts(spark, odd_dir, home)
