@@ -1,6 +1,6 @@
 """Approximate and sampled answers that keep memory bounded per group.
 
-Distinct buyers use HyperLogLog++ sketches and value quantiles use Spark's
+Distinct buyers use HyperLogLog sketches and value quantiles use Spark's
 quantile summaries; both merge partial sketches map-side, so a host or
 channel holding a large share of orders costs one sketch, not its rows.
 """
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hostlens.operators.attribution import with_show_creator
 
-# Relative standard deviation of the distinct-buyer sketch (2^14 registers).
-BUYERS_RSD = 0.01
+# A full distinct-buyer sketch has 2^14 registers (a relative standard deviation below 1%).
+BUYERS_LOG2_REGISTERS = 14
 # Accuracy of the value quantile summaries (rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -22,7 +22,9 @@ def approx_distinct_buyers_per_host(orders: DataFrame, shows: DataFrame) -> Data
     """Approximate distinct buyers of every credited host.
 
     Orders are first reduced to distinct (seller, show, buyer) triples, then
-    credited; the sketch is built per host from those.
+    credited; the sketch is built per host from those. A sketch lists its
+    buyers as long as they are few and only then becomes registers, so the many
+    hosts with few buyers take little memory.
     """
     triples = (
         orders.where(F.col("buyer_id").isNotNull()).select("seller_id", "show_id", "buyer_id").distinct()
@@ -34,7 +36,7 @@ def approx_distinct_buyers_per_host(orders: DataFrame, shows: DataFrame) -> Data
     return (
         credited.where(F.col("credited_host_id").isNotNull())
         .groupBy("credited_host_id")
-        .agg(F.approx_count_distinct("buyer_id", BUYERS_RSD).alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("buyer_id", BUYERS_LOG2_REGISTERS)).alias("buyers_estimate"))
     )
 
 

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from hostlens.operators import approx
 from hostlens.operators.attribution import credit_orders
 from hostlens.operators.orders import latest_order_versions
 from hostlens.plans import insights, study
@@ -30,6 +31,16 @@ def test_distinct_buyers_error(spark, sf_mid):
     assert all(abs(r.buyers_estimate - r.exact) <= 2 for r in rows if r.exact <= 100)
 
 
+def test_sketches_list_few_buyers(spark):
+    # Made-up hosts with 1000 buyers each: their sketches still list the buyers, so they take
+    # no room for registers and the estimates are nearly exact.
+    orders = spark.range(20_000).selectExpr("id % 20 as seller_id", "cast(null as bigint) as show_id", "id as buyer_id")
+    shows = spark.createDataFrame([], "show_id long, creator_id long")
+    got = approx.approx_distinct_buyers_per_host(orders, shows).collect()
+    assert len(got) == 20
+    assert all(abs(r.buyers_estimate - 1000) <= 1 for r in got)
+
+
 def test_value_quantiles_rank_error(spark, sf_mid):
     got = {r.sold_type: r for r in insights.approx_gmv_quantiles(spark, sf_mid).collect()}
     latest = latest_order_versions(read_input(spark, sf_mid, "dw_orders"))
