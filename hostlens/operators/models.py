@@ -3,7 +3,8 @@
 Every feature is a grouped aggregate over rows dated before the moment the
 prediction is made, so no model sees its own label window. Fitting and
 scoring run in MLlib (distributed gradient descent / Lloyd iterations); no
-host's rows are collected anywhere.
+host's rows are collected anywhere. Fitting goes over its rows several times,
+so the features are stored first and the order log is summed up only once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens import config as C
+from hostlens.sources.store import kept
 
 
 def _log_usd(cents: Column) -> Column:
@@ -136,6 +138,7 @@ def top_tier_propensity(frame: DataFrame, as_of: date, holdout_days: int = 90) -
     before as_of - 365 days, minus the latest `holdout_days` of them, which are
     kept aside to measure quality.
     """
+    frame = kept(frame, "models", "propensity_features")
     labelled_until = F.date_sub(F.lit(as_of), 365)
     holdout_from = F.date_sub(F.lit(as_of), 365 + holdout_days)
     train = frame.where(F.col("h") < holdout_from)
@@ -226,6 +229,7 @@ def host_churn_risk(shows: DataFrame, facts: DataFrame, as_of: date, window: int
     train = churn_features(shows, facts, train_hosts, train_at).join(
         _quiet_label(shows, train_hosts, train_at, cutoff), "host_id"
     )
+    train = kept(train, "models", "churn_features")
     model = _fit_logistic(train, CHURN_FEATURES)
     scored = _scores(model, churn_features(shows, facts, creators_before(as_of), cutoff), "host_id")
     seen = creators_before(cutoff)

@@ -71,6 +71,12 @@ def write_run(df: DataFrame, root: str, name: str, run_id: str) -> str:
     return path
 
 
+def kept(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write `df` once for this run of a job and read it back, for steps that go over it several times."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_run(df, store_root(spark, job), name, new_run_id()))
+
+
 def publish(spark: SparkSession, root: str, run_id: str, entries: list[tuple[str, str, int]]) -> DataFrame:
     """Make the written results of a run visible to readers, all at once.
 

@@ -47,6 +47,27 @@ def test_clusters_cover_every_host(spark, sf_mid):
     assert got.where((F.col("cluster") < 0) | (F.col("cluster") > 4)).count() == 0
 
 
+def counted(df):
+    """`df`, and a counter of how many of its rows were worked out."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_propensity_features_are_worked_out_once(spark):
+    # Made-up hosts, one a day, of which every third reaches the top.
+    features = [f"cast(id % {k + 2} as double) as {name}" for k, name in enumerate(models.PROPENSITY_FEATURES)]
+    hosts = spark.range(900).selectExpr("id as host_id", "date_add(date'2023-01-01', cast(id as int)) as h", "double(id % 3 = 0) as label", *features)
+    frame, seen = counted(hosts)
+    assert models.top_tier_propensity(frame, date(2025, 7, 1))[0].count() > 800
+    assert seen.value == 900
+
+
 def test_matched_cells_brute_force(spark, odd_dir):
     from hostlens.operators.attribution import daily_order_facts
     from hostlens.operators.cohort import first_tier_reached
