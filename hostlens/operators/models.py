@@ -309,6 +309,7 @@ def host_behavior_frame(shows: DataFrame, facts: DataFrame) -> DataFrame:
 
 def host_behavior_clusters(frame: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means groups of hosts on standardized behaviour features."""
+    frame = kept(frame, "models", "behavior_features")
     assembler = VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)

@@ -68,6 +68,14 @@ def test_propensity_features_are_worked_out_once(spark):
     assert seen.value == 900
 
 
+def test_behavior_features_are_worked_out_once(spark):
+    # Made-up hosts.
+    features = [f"cast(id % {k + 2} as double) as {name}" for k, name in enumerate(models.CLUSTER_FEATURES)]
+    frame, seen = counted(spark.range(300).selectExpr("id as host_id", *features))
+    assert models.host_behavior_clusters(frame).count() == 300
+    assert seen.value == 300
+
+
 def test_matched_cells_brute_force(spark, odd_dir):
     from hostlens.operators.attribution import daily_order_facts
     from hostlens.operators.cohort import first_tier_reached
