@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import graph
-from hostlens.operators.attribution import credit_orders
 from hostlens.sources.tables import read_input
 
 
 def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    credited = credit_orders(read_input(spark, base_dir, "dw_orders"), read_input(spark, base_dir, "dw_shows"))
-    return graph.community_edges(credited)
+    return graph.community_edges(read_input(spark, base_dir, "dw_orders"), read_input(spark, base_dir, "dw_shows"))
 
 
 def seller_host_components(spark: SparkSession, base_dir: str) -> DataFrame:

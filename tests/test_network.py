@@ -62,3 +62,20 @@ def test_pagerank_matches_power_iteration(spark, odd_dir):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[v] - r[idx[v]]) for v in nodes) < 1e-9
+
+
+def test_pagerank_settles_in_few_rounds(spark, monkeypatch):
+    # A made-up network: 12 users and 4 others who trade among themselves, with one link each way between both groups.
+    rows = [(a, b, 1 + a * b % 3) for a in range(12) for b in range(12) if a != b]
+    rows += [(a, b, 1) for a in range(12, 16) for b in range(12, 16) if a != b] + [(0, 12, 1), (12, 0, 1)]
+    edges = spark.createDataFrame(rows, "src long, dst long, weight long")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *a: stored.append(1) or checkpoint(df, *a))
+    got = {r.user_id: r.score for r in graph.pagerank(edges).collect()}
+    p = np.zeros((16, 16))
+    for src, dst, weight in rows:
+        p[src, dst] += weight
+    p /= p.sum(axis=1, keepdims=True)
+    expected = np.linalg.solve(np.eye(16) - 0.85 * p.T, np.full(16, 0.15 / 16))
+    assert max(abs(got[v] - expected[v]) for v in range(16)) < 1e-9
+    assert len(stored) < 50
