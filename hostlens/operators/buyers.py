@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions.money import cents, to_usd
+from hostlens.sources.store import kept
 
 
 def related_party_sales(credited: DataFrame) -> DataFrame:
@@ -43,6 +44,8 @@ def related_party_sales(credited: DataFrame) -> DataFrame:
 
 #: A buyer of more hosts than this is one of the busy buyers.
 BUSY_BUYER_HOSTS = 200
+#: So many pairs of hosts, one for each common buyer, are counted in a task (about 100 MB).
+TASK_PAIRS = 1_000_000
 
 
 def host_audience_overlap(credited: DataFrame, top: int = 10) -> DataFrame:
@@ -58,32 +61,39 @@ def host_audience_overlap(credited: DataFrame, top: int = 10) -> DataFrame:
     apart from ordinary buyers in common, which only raise it: the smallest
     `top` + 1 members of each class are all that can be listed without having
     been paired already.
+
+    The number of pairs is known from how many hosts each buyer has, and decides
+    into how many tasks they are dealt, since they far outnumber the orders.
     """
     shown = credited.where("show_id is not null and buyer_id is not null and credited_host_id is not null")
     audience = shown.select(F.col("credited_host_id").alias("host_id"), "buyer_id").distinct()
     hosts_of = audience.groupBy("buyer_id").agg((F.count("*") > BUSY_BUYER_HOSTS).alias("busy"))
-    audience = audience.join(hosts_of, "buyer_id")
+    audience = kept(audience.join(hosts_of, "buyer_id"), "audiences", "audiences")
     busy_buyers = F.sort_array(F.collect_list(F.when(F.col("busy"), F.col("buyer_id")))).alias("busy_buyers")
     hosts = audience.groupBy("host_id").agg(F.count("*").alias("buyers"), busy_buyers)
     rank = F.row_number().over(Window.partitionBy("busy_buyers").orderBy("buyers", "host_id"))
     classes = hosts.groupBy("busy_buyers").agg(F.min("host_id").alias("class"))
-    known = hosts.join(classes, "busy_buyers").select("host_id", "buyers", "class")
+    known = kept(hosts.join(classes, "busy_buyers").select("host_id", "buyers", "class"), "audiences", "hosts")
+    other = known.toDF("other_host_id", "other_buyers", "other_class")
     smallest = hosts.where(F.size("busy_buyers") > 0).withColumn("rank", rank).where(F.col("rank") <= top + 1)
-    smallest = smallest.join(classes, "busy_buyers").select(F.col("host_id").alias("other_host_id"), F.col("class").alias("other_class"))
+    smallest = smallest.select(F.col("host_id").alias("other_host_id")).join(other, "other_host_id")
 
     by_buyer = classes.select("class", F.explode("busy_buyers").alias("buyer_id"))
     others = by_buyer.withColumnRenamed("class", "other_class")
     between = by_buyer.join(others, "buyer_id").groupBy("class", "other_class").agg(F.count("*").alias("busy_shared"))
 
     ordinary = audience.where("not busy").select("host_id", "buyer_id")
-    paired = ordinary.join(ordinary.withColumnRenamed("host_id", "other_host_id"), "buyer_id").where("host_id <> other_host_id")
-    paired = paired.groupBy("host_id", "other_host_id").agg(F.count("*").alias("shared"))
-    listed = known.join(between, "class").join(smallest, "other_class").where("host_id <> other_host_id")
-    pairs = paired.unionByName(listed.select("host_id", "other_host_id", F.lit(0).cast("bigint").alias("shared")))
-    pairs = pairs.groupBy("host_id", "other_host_id").agg(F.max("shared").alias("shared"))
-
-    other = known.toDF("other_host_id", "other_buyers", "other_class")
-    full = pairs.join(known, "host_id").join(other, "other_host_id").join(between, ["class", "other_class"], "left")
+    per_buyer = ordinary.groupBy("buyer_id").agg(F.count("*").alias("hosts"))
+    parts = 1 + (per_buyer.select(F.sum(F.expr("hosts * (hosts - 1)"))).first()[0] or 0) // TASK_PAIRS
+    others = ordinary.withColumnRenamed("host_id", "other_host_id").join(other, "other_host_id")
+    paired = ordinary.repartition(parts, "buyer_id").join(others.repartition(parts, "buyer_id"), "buyer_id")
+    listed = known.select("host_id", "class").join(between, "class").join(smallest, "other_class")
+    columns = ["host_id", "other_host_id", "other_buyers", "other_class"]
+    pairs = paired.select(*columns, F.lit(1).alias("shared")).unionByName(listed.select(*columns, F.lit(0).alias("shared")))
+    # From here on, all pairs of a host stay in one task.
+    pairs = pairs.where("host_id <> other_host_id").repartition(parts, "host_id")
+    pairs = pairs.groupBy("host_id", "other_host_id").agg(*[F.max(c).alias(c) for c in columns[2:]], F.sum("shared").alias("shared"))
+    full = pairs.join(known, "host_id").join(between, ["class", "other_class"], "left")
     shared = F.col("shared") + F.coalesce("busy_shared", F.lit(0))
     full = full.withColumn("shared_buyers", shared)
     full = full.withColumn("similarity", F.col("shared_buyers") / (F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")))
