@@ -191,11 +191,11 @@ def _compare(size: int, percent: int) -> Callable:
                 continue
             other = batch.column("text_b")
             new = np.append(True, pc.not_equal(other[1:], other[:-1]).to_numpy(zero_copy_only=False).astype(bool))
-            others = list(_sets(other.filter(pa.array(new)), size))
-            links = []
-            for own, place in zip(_sets(batch.column("text_a"), size), np.cumsum(new) - 1, strict=True):
-                common = len(np.intersect1d(own, others[place], assume_unique=True))
-                links.append(100 * common >= percent * (len(own) + len(others[place]) - common))
+            others, links = _sets(other.filter(pa.array(new)), size), []
+            for own, next_other in zip(_sets(batch.column("text_a"), size), new, strict=True):
+                against = next(others) if next_other else against
+                common = len(np.intersect1d(own, against, assume_unique=True))
+                links.append(100 * common >= percent * (len(own) + len(against) - common))
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     return run

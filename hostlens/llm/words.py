@@ -14,7 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+#: Working on a block takes about 45 times its bytes, in each task.
+BLOCK_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20240229)
 #: A random odd number for each byte; ANY_CASE gives A-Z those of a-z.
