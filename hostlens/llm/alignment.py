@@ -32,13 +32,15 @@ from hostlens.llm.words import blocks, text_bytes
 
 #: A space after a character that is no white space begins a new word, unless it ends the text.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
-#: A task forgets its words when they have more characters than this (about 200 MB with all that is kept).
-KNOWN_CHARACTERS = 4 << 20
+#: A task forgets its words when they have more characters than this (about 50 MB with all that is kept).
+KNOWN_CHARACTERS = 1 << 20
 #: So many pairs of ids, with their counts, are sent to the tasks at once (about 70 MB).
 PART_PAIRS = 4_000_000
 _BLOCK_BYTES = 1 << 20
 _BLOCK_LINKS = 1 << 18
 _WORDS_AT_ONCE = 200
+#: What the tokenizers return takes far more room than the words.
+_WORDS_ENCODED_AT_ONCE = 10_000
 
 
 class Word(NamedTuple):
@@ -96,6 +98,11 @@ class Aligner:
             self.known.clear()
             self.characters = 0
         words = list(set(chain.from_iterable(texts)).difference(self.known))
+        for at in range(0, len(words), _WORDS_ENCODED_AT_ONCE):
+            self._encode(words[at : at + _WORDS_ENCODED_AT_ONCE])
+        self.characters += sum(map(len, words))
+
+    def _encode(self, words: list[str]) -> None:
         ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
         raw = [w.encode() for w in words]
@@ -105,7 +112,6 @@ class Aligner:
             words, raw, ids_a, ids_b = (list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b))
         for at in range(0, len(words), _WORDS_AT_ONCE):
             self._align(*(x[at : at + _WORDS_AT_ONCE] for x in (words, raw, ids_a, ids_b)))
-        self.characters += sum(map(len, words))
 
     def _spells(self, text: bytes, a: Iterable[int], b: Iterable[int]) -> bool:
         return b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])

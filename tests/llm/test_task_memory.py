@@ -6,6 +6,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from hostlens.llm.alignment import Aligner
 from hostlens.llm.words import word_blocks
 
 
@@ -17,3 +18,14 @@ def test_hashing_words_takes_little_memory():
     tracemalloc.stop()
     assert rows == 3000
     assert peak < 60 << 20
+
+
+def test_tokenizers_get_words_in_parts(monkeypatch):
+    encoded = []
+    monkeypatch.setattr(Aligner, "_encode", lambda self, words: encoded.append(len(words)), raising=False)
+    aligner = Aligner.__new__(Aligner)
+    aligner.known, aligner.characters = {}, 0
+    # Made-up words.
+    aligner.learn([[f" word{k}" for k in range(25_000)]])
+    assert sum(encoded) == 25_000
+    assert max(encoded) <= 10_000
