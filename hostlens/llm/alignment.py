@@ -32,8 +32,8 @@ from hostlens.llm.words import blocks, text_bytes
 
 #: A space after a character that is no white space begins a new word, unless it ends the text.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
-#: A task forgets its words when they have more characters than this (about 50 MB with all that is kept).
-KNOWN_CHARACTERS = 1 << 20
+#: A task forgets words that it met once when all have more characters than this (about 100 MB with all that is kept).
+KNOWN_CHARACTERS = 2 << 20
 #: So many pairs of ids, with their counts, are sent to the tasks at once (about 70 MB).
 PART_PAIRS = 4_000_000
 _BLOCK_BYTES = 1 << 20
@@ -71,6 +71,9 @@ def ends(ids: list[int], lengths: list[int]) -> dict[int, int]:
 class Aligner:
     """Two tokenizers, and the words that they have met."""
 
+    #: Known words that later blocks of text had too.
+    met_again: frozenset[str] = frozenset()
+
     def __init__(self, byte_level: str, sentence_pieces: str):
         import sentencepiece
         from tokenizers import Tokenizer
@@ -95,32 +98,59 @@ class Aligner:
     def learn(self, texts: list[list[str]]) -> None:
         """Align the words of the texts that aren't known yet."""
         if self.characters > KNOWN_CHARACTERS:
-            self.known.clear()
-            self.characters = 0
-        words = list(set(chain.from_iterable(texts)).difference(self.known))
+            self._forget()
+        met = set(chain.from_iterable(texts))
+        again = met & self.known.keys()
+        self.met_again |= again
+        words = list(met - again)
         for at in range(0, len(words), _WORDS_ENCODED_AT_ONCE):
             self._encode(words[at : at + _WORDS_ENCODED_AT_ONCE])
         self.characters += sum(map(len, words))
 
+    def _forget(self) -> None:
+        """Keep the words that several blocks of text had since the last time, unless these are too many as well."""
+        self.characters = sum(map(len, self.met_again))
+        if 2 * self.characters > KNOWN_CHARACTERS:
+            self.met_again, self.characters = frozenset(), 0
+        self.known = {word: self.known[word] for word in self.met_again}
+        self.met_again = frozenset()
+
     def _encode(self, words: list[str]) -> None:
-        ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
+        """Encode many words as one text; white space at the end of a word would join the next one."""
+        alone = [w for w in words if w[-1].isspace()]
+        words = [w for w in words if not w[-1].isspace()]
+        parts = [words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE)]
+        for part, ids_a, ids_b in zip(parts, *self._ids(list(map("".join, parts))), strict=True):
+            raw = [w.encode() for w in part]
+            if not (self._spells(b"".join(raw), ids_a, ids_b) and self._align(part, raw, ids_a, ids_b)):
+                alone += part
+        self._encode_alone(alone)
+
+    def _ids(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        ids_a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        return ids_a, self.b.encode([t[1:] for t in texts], num_threads=1)
+
+    def _encode_alone(self, words: list[str]) -> None:
+        ids_a, ids_b = self._ids(words)
         raw = [w.encode() for w in words]
-        if not self._spells(b"".join(raw), chain.from_iterable(ids_a), chain.from_iterable(ids_b)):
-            spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
-            self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
-            words, raw, ids_a, ids_b = (list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b))
+        spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
+        self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
+        words, raw, ids_a, ids_b = (list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b))
         for at in range(0, len(words), _WORDS_AT_ONCE):
-            self._align(*(x[at : at + _WORDS_AT_ONCE] for x in (words, raw, ids_a, ids_b)))
+            part = slice(at, at + _WORDS_AT_ONCE)
+            self._align(words[part], raw[part], list(chain.from_iterable(ids_a[part])), list(chain.from_iterable(ids_b[part])))
 
     def _spells(self, text: bytes, a: Iterable[int], b: Iterable[int]) -> bool:
         return b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
 
-    def _align(self, words: list[str], raw: list[bytes], ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
-        """Align words as one sequence; each word ends at a cut."""
-        a, b = list(chain.from_iterable(ids_a)), list(chain.from_iterable(ids_b))
+    def _align(self, words: list[str], raw: list[bytes], a: list[int], b: list[int]) -> bool:
+        """Align words as one sequence, if each of them ends at a cut."""
         in_a, in_b = ends(a, self.lengths_a), ends(b, self.lengths_b)
         cuts = sorted(in_a.keys() & in_b.keys())
+        number = dict(zip(cuts, range(1, len(cuts) + 1), strict=True))
+        lasts = list(map(number.get, accumulate(map(len, raw))))
+        if None in lasts:
+            return False
         to_a, to_b = [0, *map(in_a.__getitem__, cuts)], [0, *map(in_b.__getitem__, cuts)]
         # The last tokens of both sides end together.
         last_a, last_b = [a[k - 1] for k in to_a[1:]], [b[k - 1] for k in to_b[1:]]
@@ -128,11 +158,11 @@ class Aligner:
         groups = list(map("{}|{}".format, last_a, last_b))
         for k in np.flatnonzero((np.diff(to_a) > 1) | (np.diff(to_b) > 1)).tolist():
             groups[k] = f"{','.join(map(str, a[to_a[k] : to_a[k + 1]]))}|{','.join(map(str, b[to_b[k] : to_b[k + 1]]))}"
-        number, first = dict(zip(cuts, range(1, len(cuts) + 1), strict=True)), 0
-        for word, end, of_a, of_b in zip(words, accumulate(map(len, raw)), ids_a, ids_b, strict=True):
-            last = number[end]
-            self.known[word] = Word(";".join(groups[first:last]), links[8 * first : 8 * last], len(of_a), len(of_b))
+        first = 0
+        for word, last in zip(words, lasts, strict=True):
+            self.known[word] = Word(";".join(groups[first:last]), links[8 * first : 8 * last], to_a[last] - to_a[first], to_b[last] - to_b[first])
             first = last
+        return True
 
     def text(self, words: list[str]) -> Word:
         """The alignment of a text from that of its words."""

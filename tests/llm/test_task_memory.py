@@ -6,6 +6,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from hostlens.llm import alignment
 from hostlens.llm.alignment import Aligner
 from hostlens.llm.words import word_blocks
 
@@ -29,3 +30,21 @@ def test_tokenizers_get_words_in_parts(monkeypatch):
     aligner.learn([[f" word{k}" for k in range(25_000)]])
     assert sum(encoded) == 25_000
     assert max(encoded) <= 10_000
+
+
+def test_words_that_texts_share_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(alignment, "KNOWN_CHARACTERS", 500)
+    encoded = []
+
+    def encode(self, words):
+        encoded.extend(words)
+        self.known.update(dict.fromkeys(words))
+
+    monkeypatch.setattr(Aligner, "_encode", encode)
+    aligner = Aligner.__new__(Aligner)
+    aligner.known, aligner.characters = {}, 0
+    # Made-up words: one in every text, the others in one each.
+    for text in range(20):
+        aligner.learn([[" common", *(f" word{text}x{k}" for k in range(30))]])
+    assert encoded.count(" common") == 1
+    assert len(aligner.known) < 100
