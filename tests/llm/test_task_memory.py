@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from hostlens.llm import alignment
 from hostlens.llm.alignment import Aligner
+from hostlens.llm.tables import in_small_batches
 from hostlens.llm.words import word_blocks
 
 
@@ -48,3 +49,20 @@ def test_words_that_texts_share_are_encoded_once(monkeypatch):
         aligner.learn([[" common", *(f" word{text}x{k}" for k in range(30))]])
     assert encoded.count(" common") == 1
     assert len(aligner.known) < 100
+
+
+def test_jobs_over_texts_use_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def batch_sizes(docs):
+        def run(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+        return [row.n for row in docs.mapInArrow(run, "n long").collect()]
+
+    sizes = in_small_batches(batch_sizes)(spark.range(5000, numPartitions=1))
+    assert sum(sizes) == 5000
+    assert max(sizes) <= 1000
+    assert spark.conf.get(key) == before
