@@ -25,6 +25,8 @@ from hostlens.llm.words import EXACT, blocks, mix, running_sums, text_bytes
 NAME_BYTES = 16
 #: About how many bytes of text a group of segments comes from.
 GROUP_BYTES = 1_000_000
+#: Segments from about so many bytes of text are packed together, so that each group gets few rows from a task.
+PACKED_BYTES = 1 << 24
 _KINDS = {"docs": np.int64, "names": np.uint32, "starts": np.int32, "counts": np.int32, "text": np.uint8}
 
 
@@ -100,15 +102,10 @@ def _by_part(part: np.ndarray, pack: Callable[[int, int], bytes]) -> pa.RecordBa
 
 
 def _named_segments(length: int, groups: int) -> Callable:
-    """The segments of (id, text) without their text, packed by group of names.
-
-    Here starts are the places of segments in their document. A name that
-    several documents of a block use is known to be shared. Its segments are
-    spread over all groups, with a count of -1, and one witness with a count of
-    0 goes to the group of the name.
-    """
+    """The segments of (id, text) without their text, packed by group of names; starts are their places in the document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             data, offsets = text_bytes(batch.column(1))
@@ -117,24 +114,42 @@ def _named_segments(length: int, groups: int) -> Callable:
                 names, starts, _ = segments(data[offsets[first] : offsets[last]], inside, length)
                 if not len(names):
                     continue
-                row, names = np.searchsorted(inside, starts, "right") - 1, _short_names(names)
-                docs, starts = ids[first + row], np.arange(len(row)) - np.searchsorted(row, row)
-                shared, witness = _shared_names(names, docs)
-                group = np.where(shared, (first + row) % groups, names % groups).astype(np.int64)
-                counts = np.where(shared, -1, 1)
-                docs, names, starts = (np.concatenate([x, x[witness]]) for x in (docs, names, starts))
-                counts = np.concatenate([counts, np.zeros(len(witness), int)])
-                group = np.concatenate([group, (names[len(group) :] % groups).astype(np.int64)])
-                order = np.argsort(group, kind="stable")
-                docs, names, starts, counts = (x[order] for x in (docs, names, starts, counts))
-                yield _by_part(
-                    group[order],
-                    lambda a, b, d=docs, n=names, s=starts, c=counts: _packed(docs=d[a:b], names=n[a:b], starts=s[a:b], counts=c[a:b]),
-                )
+                row = np.searchsorted(inside, starts, "right") - 1
+                places = np.arange(len(row)) - np.searchsorted(row, row)
+                found.append((ids[first + row], _short_names(names), places.astype(np.int32)))
+                size += int(inside[-1])
+                if size >= PACKED_BYTES:
+                    yield _names_by_group(found, groups)
+                    found, size = [], 0
+        if found:
+            yield _names_by_group(found, groups)
 
     return run
 
 
+def _names_by_group(found: list[tuple[np.ndarray, ...]], groups: int) -> pa.RecordBatch:
+    """Documents, names and places of segments, packed by group.
+
+    A name that several of these documents use is known to be shared. Its
+    segments are spread over all groups, with a count of -1, and one witness
+    with a count of 0 goes to the group of the name.
+    """
+    docs, names, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+    shared, witness = _shared_names(names, docs)
+    group = np.concatenate([np.where(shared, _spread(docs), names), names[witness]]) % groups
+    counts = np.concatenate([np.where(shared, -1, 1), np.zeros(len(witness), int)])
+    docs, names, starts = (np.concatenate([x, x[witness]]) for x in (docs, names, starts))
+    order = np.argsort(group, kind="stable")
+    docs, names, starts, counts = (x[order] for x in (docs, names, starts, counts))
+    return _by_part(
+        group[order].astype(np.int64), lambda a, b: _packed(docs=docs[a:b], names=names[a:b], starts=starts[a:b], counts=counts[a:b])
+    )
+
+
+def _spread(docs: np.ndarray) -> np.ndarray:
+    return _short_names(docs.astype(np.int64).view(np.uint64))
+
+
 def _shared_names(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows have a name that two documents use, and one row for each such name."""
     order = np.argsort(names, kind="stable")
@@ -156,14 +171,10 @@ def _shared_segments(table: pa.Table) -> pa.Table:
 
 
 def _dealt_segments(length: int, groups: int) -> Callable:
-    """The listed segments of (id, text, listed) with their text, packed by group of names.
-
-    Of equal segments of a block only that of the smallest id carries its text.
-    Those of larger ids are known to be repeats and travel without it, with
-    negative counts, to any group.
-    """
+    """The listed segments of (id, text, listed) with their text, packed by group of names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, found, size = [], [], 0
         for batch in batches:
             ids, listed = batch.column(0), batch.column(2)
             data, offsets = text_bytes(batch.column(1))
@@ -177,28 +188,44 @@ def _dealt_segments(length: int, groups: int) -> Callable:
                 row = np.repeat(np.arange(last - first), pc.fill_null(pc.list_value_length(own), 0).to_numpy())
                 place = np.searchsorted(starts, inside[row]) + places
                 names, starts, counts = _short_names(names[place]), starts[place], counts[place]
-                docs, begins = ids.take(pa.array(first + row)).to_numpy(), starts - inside[row]
                 sums, shifts = running_sums(raw, EXACT)
                 whole = mix((sums[starts + counts + length - 1] - sums[starts]) * shifts[starts])
-                order = np.lexsort((docs, whole))
-                head = np.maximum.accumulate(np.where(np.diff(whole[order], prepend=~whole[order[0]]) != 0, np.arange(len(order)), 0))
-                known = np.zeros(len(order), bool)
-                known[order] = docs[order] > docs[order][head]
-                group = np.where(known, row % groups, names % groups).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                sent = np.where(known, 0, counts + length - 1)[order].astype(np.int32)
-                text, at = raw[_ragged(starts[order], sent)], np.concatenate(([0], np.cumsum(sent)))
-                docs, begins, counts = docs[order], begins[order], np.where(known, -counts, counts)[order]
-                yield _by_part(
-                    group[order],
-                    lambda a, b, d=docs, s=begins, c=counts, t=text, at=at: _packed(
-                        docs=d[a:b], starts=s[a:b], counts=c[a:b], text=t[at[a] : at[b]]
-                    ),
-                )
+                docs = ids.take(pa.array(first + row)).to_numpy()
+                found.append((docs, names, starts + size, (starts - inside[row]).astype(np.int32), counts, whole))
+                texts.append(raw)
+                size += len(raw)
+                if size >= PACKED_BYTES:
+                    yield _texts_by_group(texts, found, length, groups)
+                    texts, found, size = [], [], 0
+        if found:
+            yield _texts_by_group(texts, found, length, groups)
 
     return run
 
 
+def _texts_by_group(texts: list[np.ndarray], found: list[tuple[np.ndarray, ...]], length: int, groups: int) -> pa.RecordBatch:
+    """Segments with their text, packed by group.
+
+    Of equal segments only that of the smallest id carries its text. Those of
+    larger ids are known to be repeats and travel without it, with negative
+    counts, to any group.
+    """
+    raw = np.concatenate(texts)
+    docs, names, starts, begins, counts, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((docs, whole))
+    head = np.maximum.accumulate(np.where(np.diff(whole[order], prepend=~whole[order[0]]) != 0, np.arange(len(order)), 0))
+    known = np.zeros(len(order), bool)
+    known[order] = docs[order] > docs[order][head]
+    group = np.where(known, _spread(docs), names) % groups
+    order = np.argsort(group, kind="stable")
+    sent, starts = np.where(known, 0, counts + length - 1)[order].astype(np.int32), starts[order].astype(np.int32)
+    docs, begins, counts = docs[order], begins[order], np.where(known, -counts, counts)[order]
+    return _by_part(
+        group[order].astype(np.int64),
+        lambda a, b: _packed(docs=docs[a:b], starts=begins[a:b], counts=counts[a:b], text=raw[_ragged(starts[a:b], sent[a:b])]),
+    )
+
+
 def _lists_of(docs: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """One row for each document, with the values of its rows one after the other."""
     order = np.argsort(docs, kind="stable")

@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from hostlens.llm import alignment
 from hostlens.llm.alignment import Aligner
+from hostlens.llm.repeats import _named_segments
 from hostlens.llm.tables import in_small_batches
 from hostlens.llm.words import word_blocks
 
@@ -66,3 +67,11 @@ def test_jobs_over_texts_use_small_batches(spark):
     assert sum(sizes) == 5000
     assert max(sizes) <= 1000
     assert spark.conf.get(key) == before
+
+
+def test_a_task_packs_segments_once_for_each_group():
+    # Made-up words.
+    texts = [" ".join(f"{k * 7919 % 100_003:x}" for k in range(at, at + 3000)) for at in range(0, 600_000, 3000)]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+    parts = [part for packed in _named_segments(50, 64)(iter([batch])) for part in packed["part"].to_pylist()]
+    assert sorted(parts) == list(range(64))
