@@ -10,6 +10,11 @@ similar sets have a known number of tokens in common there. Tokens that a set
 has for itself bound the size of the sets that can still be similar to it. Only
 what shares an index entry and keeps to these numbers is then compared by its
 whole text.
+
+Many near copies of one text would still all meet in its entries. So sets that
+share a large entry are described by how they differ from one of them, their
+centre. Two sets that are not both similar to the centre are only similar if
+they differ from it in the same tokens, and these are indexed in turn.
 """
 
 from __future__ import annotations
@@ -148,14 +153,14 @@ def comparable_sets(beginnings: DataFrame, shared: DataFrame, percent: int) -> D
 
 
 def index_entries(shared: DataFrame, comparable: DataFrame, percent: int) -> DataFrame:
-    """Columns entry, id, n and largest: rare tokens (n is 0), and pairs of frequent tokens of one class."""
+    """Columns entry, id, n, largest and sets (how many the entry has): rare tokens (n is 0), and pairs of frequent tokens of one class."""
     rare = shared.where(F.col("sets") <= RARE_SETS).join(comparable.select("id"), "id", "left_semi")
     rare = rare.select(F.col("token").alias("entry"), "id", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("largest"))
     # With fewer frequent tokens than similar sets have in common, a rare one is among those in common.
     by_pairs = comparable.where(F.size("frequent") >= F.greatest("common_with_any", F.lit(2)))
     by_pairs = by_pairs.where(100 * F.col("largest") >= percent * F.col("n"))
     pairs = by_pairs.select("id", "n", "frequent", "largest").mapInPandas(_class_pairs(percent), "entry long, id long, n long, largest long")
-    return _met_by_several(rare.unionByName(pairs), "entry").drop("sets")
+    return _met_by_several(rare.unionByName(pairs), "entry")
 
 
 def _class_pairs(percent: int) -> Callable:
@@ -184,16 +189,23 @@ def _class_pairs(percent: int) -> Callable:
     return run
 
 
+def _set_pairs(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sets of text_a and text_b in each row; equal neighbours in text_b are hashed once."""
+    if not len(batch):
+        return
+    other = batch.column("text_b")
+    new = np.append(True, pc.not_equal(other[1:], other[:-1]).to_numpy(zero_copy_only=False).astype(bool))
+    others = _sets(other.filter(pa.array(new)), size)
+    for own, next_other in zip(_sets(batch.column("text_a"), size), new, strict=True):
+        against = next(others) if next_other else against
+        yield own, against
+
+
 def _compare(size: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            other = batch.column("text_b")
-            new = np.append(True, pc.not_equal(other[1:], other[:-1]).to_numpy(zero_copy_only=False).astype(bool))
-            others, links = _sets(other.filter(pa.array(new)), size), []
-            for own, next_other in zip(_sets(batch.column("text_a"), size), new, strict=True):
-                against = next(others) if next_other else against
+            links = []
+            for own, against in _set_pairs(batch, size):
                 common = len(np.intersect1d(own, against, assume_unique=True))
                 links.append(100 * common >= percent * (len(own) + len(against) - common))
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
@@ -202,14 +214,74 @@ def _compare(size: int, percent: int) -> Callable:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity, by counting common shingles.
+    """The pairs (a, b) whose texts reach the similarity, by counting common shingles."""
+    return _with_texts(pairs, texts).mapInArrow(_compare(size, percent), "a long, b long")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with text_a and text_b.
 
     The text of `a` travels to that of `b`, once for each pair.
     """
     pairs = sized(pairs, "pairs")
     left = texts.join(pairs.withColumnRenamed("a", "id"), "id").select(F.col("id").alias("a"), "b", F.col("text").alias("text_a"))
     right = texts.join(pairs.select(F.col("b").alias("id")), "id", "left_semi").select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(size, percent), "a long, b long")
+    return left.join(right, "b").select("a", "b", "text_a", "text_b")
+
+
+def tokens_in_common(both: int, percent: int) -> int:
+    """How many tokens two similar sets have in common at least, if their sizes add up to `both`."""
+    return -(-percent * both // (100 + percent))
+
+
+def differing_tokens(own: np.ndarray, centre: np.ndarray, percent: int, common: np.ndarray) -> tuple[int, bool, int, np.ndarray]:
+    """How a set differs from its centre: (lacking, similar, short, tokens).
+
+    `lacking` tokens of the centre are missing, `similar` says if both are
+    similar, and `tokens` are those that only one of them has, as far as they
+    must be indexed. If another set is not similar to the centre but to this
+    one, both have one of these tokens in common, here among the first `short`.
+    The centre's own come last, since many sets lack the same ones.
+    """
+    added = np.setdiff1d(own, centre, assume_unique=True)
+    lacking = np.setdiff1d(centre, own, assume_unique=True)
+    added = added[np.argsort(common[added >> np.uint64(64 - COUNT_BITS)], kind="stable")]
+    tokens = np.concatenate([added, lacking])
+    too_few = tokens_in_common(len(own) + len(centre), percent) - (len(own) - len(added))
+    # So many of the differing tokens are shared with any similar set that is far from the centre.
+    shared = max(1, len(lacking) + percent * (len(own) - len(centre)) // (100 + percent) + 1)
+    short = max(0, len(tokens) - shared + 1)
+    indexed = short if too_few <= 0 else max(short, len(tokens) - too_few + 1)
+    return len(lacking), too_few <= 0, short, tokens[:indexed]
+
+
+def _differences(size: int, percent: int, common) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(a), len(b), *differing_tokens(a, b, percent, common.value)) for a, b in _set_pairs(batch, size)]
+            if rows:
+                n, n_centre, lacking, similar, short, tokens = zip(*rows, strict=True)
+                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": batch.column("a"),
+                        "centre": batch.column("b"),
+                        "n": pa.array(n, pa.int64()),
+                        "n_centre": pa.array(n_centre, pa.int64()),
+                        "lacking": pa.array(lacking, pa.int64()),
+                        "similar": pa.array(similar, pa.bool_()),
+                        "short": pa.array(short, pa.int32()),
+                        "tokens": pa.ListArray.from_arrays(ends, np.concatenate(tokens).view(np.int64)),
+                    }
+                )
+
+    return run
+
+
+def differences(pairs: DataFrame, texts: DataFrame, size: int, percent: int, common) -> DataFrame:
+    """How the set of `a` differs from that of `b`, its centre, for each pair."""
+    schema = "id long, centre long, n long, n_centre long, lacking long, similar boolean, short int, tokens array<long>"
+    return _with_texts(pairs, texts).mapInArrow(_differences(size, percent, common), schema)
 
 
 @in_small_batches
@@ -228,7 +300,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     copies costs one comparison. Each set is first compared with one member of
     the largest group that it shares entries with, again and again as long as
     this connects a tenth of those compared; so large groups of copies grow
-    together. All pairs that are still unconnected follow.
+    together. All pairs that are still unconnected follow: those of small
+    entries one by one, those of large entries if they differ from the centre
+    of the entry's largest group in the same tokens.
     """
     texts = docs.select(F.col("id").cast("long"), "text")
     schema = "id long, n long, common int, common_with_any int, digest string, tokens array<long>"
@@ -254,7 +328,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         if 10 * similar.count() <= pairs.count():
             break
 
-    rest = staged(_unconnected(entries, groups, comparable, percent).join(tried, ["a", "b"], "left_anti"), "rest")
+    large = F.col("sets") > RARE_SETS
+    differing = staged(differences(_with_centres(entries.where(large), groups), texts, size, percent, common), "differences")
+    links = differing.where("similar").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    groups = staged(connected(links.unionByName(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))), "groups")
+    rest = _unconnected(entries.where(~large), groups, comparable, percent).unionByName(_differing_alike(differing, groups, percent))
+    rest = staged(rest.distinct().join(tried, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         links = groups.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
         groups = connected(links.unionByName(verified(rest, texts, size, percent)))
@@ -302,3 +381,32 @@ def _unconnected(entries: DataFrame, groups: DataFrame, comparable: DataFrame, p
     smaller = {name: F.least(f"of_a.{name}", f"of_b.{name}") for name in ("n", "common", "frequent")}
     fits = 100 * smaller["n"] >= percent * F.greatest("of_a.n", "of_b.n")
     return pairs.where(fits & (F.col("rare") + smaller["frequent"] >= smaller["common"])).select("a", "b").distinct()
+
+
+def _with_centres(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each id (a) with the centres (b) of the main groups that it meets: their members with the most entries."""
+    named = _grouped_entries(entries, groups)
+    members = named.where("of = main").groupBy("main", "id").agg(F.count("*").alias("k"))
+    centres = members.groupBy("main").agg(F.max_by("id", F.struct("k", -F.col("id"))).alias("b"))
+    return named.select(F.col("id").alias("a"), "main").distinct().join(centres, "main").where("a <> b").select("a", "b").distinct()
+
+
+def _differing_alike(differing: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share enough tokens in which they differ from a common centre.
+
+    One of each pair is not similar to the centre, since both would be in its group otherwise.
+    """
+    tokens = differing.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
+    named = staged(_grouped_entries(tokens.withColumn("entry", F.xxhash64("centre", "token")), groups), "differing_tokens")
+    most = F.col("n") - F.col("n_centre") + 2 * F.col("lacking") - F.col("place")
+    known = {"id": "id", "of": "of", "n": "n", "lacking": "lacking", "main": "main", "most": most}
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("entry", "n_centre", *(F.expr(c).alias(f"{k}_{name}") if isinstance(c, str) else c.alias(f"{k}_{name}") for k, c in known.items()))
+
+    near, far = side(named.where("place < short"), "x"), side(named.where("not similar"), "y")
+    shared = f"lacking_x + lacking_y - n_centre + ceil({percent} * (n_x + n_y) / {100 + percent})"
+    fits = f"of_x <> of_y and {shared} <= least(most_x, most_y)"
+    met = near.where("of_x <> main_x").join(far, ["entry", "n_centre"]).where(fits)
+    met = met.unionByName(near.where("of_x = main_x").join(far.where("of_y <> main_y"), ["entry", "n_centre"]).where(fits))
+    return met.select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct()

@@ -10,7 +10,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from hostlens.llm import quality
+from hostlens.llm import quality, set_join
 from hostlens.llm.lines import without_repeated_chunks
 from hostlens.llm.pieces import decoded, encoded, encoded_and_decoded
 from hostlens.llm.quality import fit_quality, scored
@@ -40,6 +40,17 @@ def word_sets(texts, size):
     return out
 
 
+def groups_of_all_pairs(sets, percent):
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
+                new, old = sorted((group[a], group[b]))
+                group = [new if g == old else g for g in group]
+    return group
+
+
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 85)])
 def test_near_copies_find_the_groups_of_all_pairs(spark, size, percent):
     draw = random.Random(size)
@@ -57,18 +68,30 @@ def test_near_copies_find_the_groups_of_all_pairs(spark, size, percent):
     # Many texts share 50 to 84 % of their words, some of these more.
     texts += [common * 4 + " " + prose(k + 200, draw.choice([12, 23, 40, 90])) for k in range(60)]
     sets = word_sets(texts, size)
-    group = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            both = len(sets[a] & sets[b])
-            if both and 100 * both >= percent * len(sets[a] | sets[b]):
-                new, old = sorted((group[a], group[b]))
-                group = [new if g == old else g for g in group]
+    group = groups_of_all_pairs(sets, percent)
     found = near_copies(table(spark, texts), size, percent).collect()
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
     assert len(found) == len(texts)
 
 
+def test_many_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    draw = random.Random(5)
+    base, texts = prose(7, 150).split(), []
+    for k in range(400):
+        changed = list(base)
+        for _ in range(draw.choice([0, 1, 1, 2, 3, 5, 7])):
+            at = draw.randrange(len(changed))
+            changed[at : at + 1] = draw.choice([[], [f"new{k}"], [changed[at], f"added{k}"]])
+        texts.append(" ".join(changed))
+    compared, compare = [], set_join.verified
+    monkeypatch.setattr(set_join, "verified", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    found = near_copies(table(spark, texts), 4, 85).collect()
+    group = groups_of_all_pairs(word_sets(texts, 4), 85)
+    assert len(set(group)) > 20
+    assert {r.id: r.component_id for r in found} == dict(enumerate(group))
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_copies(table(spark, ["a"]).where("id < 0")).count() == 0
 
