@@ -2,8 +2,8 @@
 
 Both token sequences spell the same bytes. Where a token of each ends at the
 same byte, the sequences can be cut, and what lies between two cuts belongs
-together. The ends of each sequence are kept in a dictionary from byte to token
-index; the bytes that both have are the cuts.
+together. The bytes at which tokens end are running sums of their lengths, and
+those that both sequences have are the cuts.
 
 Both kinds of tokenizer read a space as the beginning of a word, and neither
 joins what stands before it to it. So a text falls into words that can be
@@ -17,7 +17,8 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import accumulate, chain, compress, repeat
+from itertools import chain, compress, pairwise, repeat
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ from hostlens.llm.words import blocks, text_bytes
 
 #: A space after a character that is no white space begins a new word, unless it ends the text.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
+#: Without any of these, every space begins a new word.
+JOINED_SPACE = re.compile(r"\s | \Z")
 #: A task forgets words that it met once when all have more characters than this (about 100 MB with all that is kept).
 KNOWN_CHARACTERS = 2 << 20
 #: So many pairs of ids, with their counts, are sent to the tasks at once (about 70 MB).
@@ -63,9 +66,21 @@ def shown_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def ends(ids: list[int], lengths: list[int]) -> dict[int, int]:
-    """From the byte at which each token ends to the number of tokens up to there."""
-    return dict(zip(accumulate([lengths[i] for i in ids]), range(1, len(ids) + 1), strict=True))
+def shared_ends(lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where tokens of both sequences end: the number of tokens of each up to there, and the byte."""
+    ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
+    at = np.searchsorted(ends_a, ends_b)
+    both = np.flatnonzero(ends_a[at] == ends_b)
+    return at[both] + 1, both + 1, ends_b[both]
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a space and the text, without the space that each begins with."""
+    if not text:
+        return []
+    if text[0] != " " and not JOINED_SPACE.search(text):
+        return text.split(" ")
+    return [word[1:] for word in WORD.findall(" " + text)]
 
 
 class Aligner:
@@ -86,12 +101,14 @@ class Aligner:
         self.bytes_a = [bytes(shown.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(size)]
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in pieces]
-        self.lengths_a, self.lengths_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
-        self.known: dict[str, Word] = {}
+        self.lengths_a, self.lengths_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
+        self.names_a, self.names_b = [f"{i}|" for i in range(size)], [str(i) for i in range(len(pieces))]
+        #: The fields of `Word` for each known word.
+        self.known: dict[str, tuple] = {}
         self.characters = 0
 
     def texts(self, texts: list[str | None]) -> list[Word]:
-        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        split = list(map(words_of, texts))
         self.learn(split)
         return [self.text(words) for words in split]
 
@@ -117,23 +134,23 @@ class Aligner:
 
     def _encode(self, words: list[str]) -> None:
         """Encode many words as one text; white space at the end of a word would join the next one."""
-        alone = [w for w in words if w[-1].isspace()]
-        words = [w for w in words if not w[-1].isspace()]
+        alone = [w for w in words if not w or w[-1].isspace()]
+        words = [w for w in words if w and not w[-1].isspace()] if alone else words
         parts = [words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE)]
-        for part, ids_a, ids_b in zip(parts, *self._ids(list(map("".join, parts))), strict=True):
-            raw = [w.encode() for w in part]
-            if not (self._spells(b"".join(raw), ids_a, ids_b) and self._align(part, raw, ids_a, ids_b)):
+        for part, ids_a, ids_b in zip(parts, *self._ids(list(map(" ".join, parts))), strict=True):
+            raw = list(map(str.encode, part))
+            if not (self._spells(b" " + b" ".join(raw), ids_a, ids_b) and self._align(part, raw, ids_a, ids_b)):
                 alone += part
         self._encode_alone(alone)
 
     def _ids(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        ids_a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        return ids_a, self.b.encode([t[1:] for t in texts], num_threads=1)
+        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return ids_a, self.b.encode(texts, num_threads=1)
 
     def _encode_alone(self, words: list[str]) -> None:
         ids_a, ids_b = self._ids(words)
-        raw = [w.encode() for w in words]
-        spelled = [self._spells(*of_word) for of_word in zip(raw, ids_a, ids_b, strict=True)]
+        raw = list(map(str.encode, words))
+        spelled = [self._spells(b" " + w, a, b) for w, a, b in zip(raw, ids_a, ids_b, strict=True)]
         self.known.update(zip(words, repeat(Word(None, b"", 0, 0))))
         words, raw, ids_a, ids_b = (list(compress(x, spelled)) for x in (words, raw, ids_a, ids_b))
         for at in range(0, len(words), _WORDS_AT_ONCE):
@@ -145,23 +162,24 @@ class Aligner:
 
     def _align(self, words: list[str], raw: list[bytes], a: list[int], b: list[int]) -> bool:
         """Align words as one sequence, if each of them ends at a cut."""
-        in_a, in_b = ends(a, self.lengths_a), ends(b, self.lengths_b)
-        cuts = sorted(in_a.keys() & in_b.keys())
-        number = dict(zip(cuts, range(1, len(cuts) + 1), strict=True))
-        lasts = list(map(number.get, accumulate(map(len, raw))))
-        if None in lasts:
+        ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
+        to_a, to_b, cuts = shared_ends(self.lengths_a[ids_a], self.lengths_b[ids_b])
+        word_ends = np.cumsum(np.array(list(map(len, raw))) + 1)
+        lasts = np.searchsorted(cuts, word_ends)
+        if (cuts[lasts] != word_ends).any():
             return False
-        to_a, to_b = [0, *map(in_a.__getitem__, cuts)], [0, *map(in_b.__getitem__, cuts)]
         # The last tokens of both sides end together.
-        last_a, last_b = [a[k - 1] for k in to_a[1:]], [b[k - 1] for k in to_b[1:]]
-        links = (np.array(last_a, np.int64) << 32 | np.array(last_b, np.int64)).tobytes()
-        groups = list(map("{}|{}".format, last_a, last_b))
-        for k in np.flatnonzero((np.diff(to_a) > 1) | (np.diff(to_b) > 1)).tolist():
-            groups[k] = f"{','.join(map(str, a[to_a[k] : to_a[k + 1]]))}|{','.join(map(str, b[to_b[k] : to_b[k + 1]]))}"
-        first = 0
-        for word, last in zip(words, lasts, strict=True):
-            self.known[word] = Word(";".join(groups[first:last]), links[8 * first : 8 * last], to_a[last] - to_a[first], to_b[last] - to_b[first])
-            first = last
+        last_a, last_b = ids_a[to_a - 1], ids_b[to_b - 1]
+        links = (last_a << 32 | last_b).tobytes()
+        groups = list(map(add, map(self.names_a.__getitem__, last_a.tolist()), map(self.names_b.__getitem__, last_b.tolist())))
+        from_a, from_b = np.append(0, to_a[:-1]), np.append(0, to_b[:-1])
+        long = np.flatnonzero((to_a - from_a > 1) | (to_b - from_b > 1))
+        for k, a0, a1, b0, b1 in zip(*(x.tolist() for x in (long, from_a[long], to_a[long], from_b[long], to_b[long])), strict=True):
+            groups[k] = f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}"
+        bounds = [0, *(lasts + 1).tolist()]
+        n_a, n_b = (np.diff(to[lasts], prepend=0).tolist() for to in (to_a, to_b))
+        texts = [";".join(groups[first:last]) for first, last in pairwise(bounds)]
+        self.known.update(zip(words, zip(texts, [links[8 * first : 8 * last] for first, last in pairwise(bounds)], n_a, n_b, strict=True), strict=True))
         return True
 
     def text(self, words: list[str]) -> Word:

@@ -8,11 +8,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hostlens.llm import alignment, phrases
-from hostlens.llm.alignment import aligned_tokens, with_link_counts
+from hostlens.llm.alignment import aligned_tokens, shared_ends, with_link_counts
 from hostlens.llm.phrases import collocations
 from hostlens.llm.shards import exchange_table, marked_drawn, uniform_shards
 
@@ -153,3 +154,8 @@ def test_alignment_is_that_of_whole_texts(spark, monkeypatch, part_pairs):
         row = got[k]
         assert row.count_sum == sum(counts[link] for link in links)
         assert row.n_best == sum(counts[link] == best[link[1]] for link in links)
+
+
+def test_shared_ends_are_those_of_both_sequences():
+    found = shared_ends(np.array([3, 1, 2, 4]), np.array([1, 2, 3, 2, 2]))
+    assert [x.tolist() for x in found] == [[1, 3, 4], [2, 3, 5], [3, 6, 10]]
