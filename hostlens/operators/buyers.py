related_party_sales: sum both directions of a pair at once

Symptom: related_party_sales shuffled almost five times the size of its input.
Evidence: The credited orders were joined with themselves to find buying in return, so the order log was read, reduced to current versions and joined with shows twice. Over 0.11 GB this read 7136676 rows and shuffled 523 MB.
Fix: Each pair of users is summed once, with the sales in either direction side by side. Buying in return then shows in one row, and the join with itself is gone.
Effect: at 1 GB of input CPU 870 -> 504 s, shuffle 5.38 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.73 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 839 -> 914 MB; at 6 GB of input CPU 3330 -> 2098 s, shuffle 34.11 -> 22.08 GB, spill 0.00 -> 0.05 GB, read 8.29 -> 4.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 747 -> 914 MB; with hot keys, at 1 GB of input CPU 782 -> 523 s, shuffle 5.04 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.71 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 805 -> 814 MB.

@@ -7,7 +7,7 @@ with a large share of all orders shrinks before anything is joined or ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions.money import cents, to_usd
@@ -20,20 +20,32 @@ def related_party_sales(credited: DataFrame) -> DataFrame:
     An own purchase is one whose buyer is its seller or credited host. Any other
     order is mutual if its host has ever bought from its buyer. A missing buyer
     makes an order neither.
+
+    Each pair of users is summed once, with the sales of either to the other side
+    by side, so both directions are known without a join of the orders with themselves.
     """
     buyer, host = F.col("buyer_id"), F.col("credited_host_id")
     own = F.coalesce(buyer == F.col("seller_id"), F.lit(False)) | F.coalesce(buyer == host, F.lit(False))
     amount = cents(F.col("order_gmv_usd"))
-    between = credited.where(host.isNotNull()).groupBy("credited_host_id", "buyer_id").agg(
-        F.count("*").alias("orders"),
-        F.sum(amount).alias("gmv"),
-        F.count(F.when(own, 1)).alias("own_orders"),
-        F.coalesce(F.sum(F.when(own, amount)), F.lit(0)).alias("own_gmv"),
+    # Orders without a buyer count in the pair of the host with itself, which has one direction only.
+    by_high = F.coalesce(host > buyer, F.lit(False))
+    figures = ["orders", "gmv", "own_orders", "own_gmv"]
+
+    def sold_by(side: str, sold: Column) -> list[Column]:
+        sums = [F.count(F.when(sold, 1)), F.sum(F.when(sold, amount)), F.count(F.when(sold & own, 1)), F.sum(F.when(sold & own, amount))]
+        return [F.coalesce(total, F.lit(0)).alias(f"{side}_{name}") for total, name in zip(sums, figures, strict=True)]
+
+    pairs = (
+        credited.where(host.isNotNull())
+        .groupBy(F.least(host, buyer).alias("low"), F.greatest(host, buyer).alias("high"))
+        .agg(*sold_by("low", ~by_high), *sold_by("high", by_high))
+        .withColumn("mutual", (F.col("low_orders") > 0) & (F.col("high_orders") > 0))
     )
-    back = between.where(buyer.isNotNull()).select(buyer.alias("credited_host_id"), host.alias("buyer_id"), F.lit(True).alias("back"))
-    rest = {name: F.when(F.col("back"), F.col(name) - F.col(f"own_{name}")).otherwise(0) for name in ("orders", "gmv")}
+    sides = [c for side in ("low", "high") for c in (side, *[f"{side}_{name}" for name in figures])]
+    rest = {name: F.when(F.col("mutual"), F.col(name) - F.col(f"own_{name}")).otherwise(0) for name in ("orders", "gmv")}
     totals = (
-        between.join(back, ["credited_host_id", "buyer_id"], "left")
+        pairs.select("mutual", F.stack(F.lit(2), *[F.col(c) for c in sides]).alias("credited_host_id", *figures))
+        .where("orders > 0")
         .withColumns({"mutual_orders": rest["orders"], "mutual_gmv": rest["gmv"]})
         .groupBy("credited_host_id")
         .agg(*[F.sum(f"{kind}{name}").alias(f"{kind}{name}") for kind in ("", "own_", "mutual_") for name in ("orders", "gmv")])
