incremental_pre_post_refresh: build the cohort once and pass over the orders less often

Symptom: incremental_pre_post_refresh read the order log five times and built the cohort of top hosts twice.
Evidence: Over 0.12 GB it read 20068597 rows and shuffled 398 MB. New rows were read once for their newest load time and once for their hosts, and all rows of these hosts were looked up in two passes.
Fix: The cohort is written once and used by both steps. One pass over the new rows gives the hosts and the newest load time, and one pass finds the orders of the hosts to recompute, now only of top hosts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 627 s, shuffle 4.06 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 720 -> 371 MB; at 6 GB of input CPU 2553 -> 2084 s, shuffle 25.22 -> 21.54 GB, spill 0.17 -> 0.00 GB, read 20.77 -> 14.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 1453 -> 1192 MB; with hot keys, at 1 GB of input CPU 591 -> 565 s, shuffle 3.69 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.39 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 755 -> 506 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlens import config as C
-from hostlens.operators.attribution import daily_order_facts
+from hostlens.operators.attribution import credit_orders, daily_order_facts
 from hostlens.operators.cohort import cohort_counts
 from hostlens.operators.metrics import OVERALL
 from hostlens.plans import reports
@@ -102,27 +102,45 @@ PRE_POST_KEYS = ["host_id", reports.PERIOD, "sold_type"]
 PROGRESS = T.StructType([T.StructField("processed_through", T.TimestampNTZType())])
 
 
+def _written_once(df: DataFrame, root: str, name: str) -> DataFrame:
+    """`df` written to the work folder of `root` and read back, for steps that go over it several times."""
+    return df.sparkSession.read.parquet(write_run(df, f"{root}/_work", name, new_run_id()))
+
+
 def _pre_post_rows(cohort: DataFrame, orders: DataFrame, shows: DataFrame) -> DataFrame:
     table = reports.pre_post_metrics(cohort, daily_order_facts(orders, shows))
     return table.select(*PRE_POST_KEYS, *OVERALL)
 
 
 def orders_credited_to(orders: DataFrame, shows: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Order rows credited to one of `hosts` (host_id): their show orders and own platform sales."""
+    """Order rows credited to one of `hosts` (host_id): their show orders and own platform sales.
+
+    A row is found by its show or, outside shows, by its seller, so one pass over the orders finds both.
+    """
     host_shows = shows.join(hosts.withColumnRenamed("host_id", "creator_id"), "creator_id", "left_semi")
-    in_shows = orders.where(F.col("show_id").isNotNull()).join(host_shows.select("show_id"), "show_id", "left_semi")
-    platform = orders.where(F.col("show_id").isNull()).join(
-        hosts.withColumnRenamed("host_id", "seller_id"), "seller_id", "left_semi"
+    wanted = host_shows.select(F.col("show_id").alias("_found_by"), F.lit(False).alias("_no_show")).unionByName(
+        hosts.select(F.col("host_id").alias("_found_by"), F.lit(True).alias("_no_show"))
     )
-    return in_shows.unionByName(platform)
+    keyed = orders.withColumns({"_found_by": F.coalesce("show_id", "seller_id"), "_no_show": F.col("show_id").isNull()})
+    return keyed.join(wanted, ["_found_by", "_no_show"], "left_semi").select(*orders.columns)
 
 
 def start_pre_post(
-    spark: SparkSession, base_dir: str, root: str, cutoff: datetime, as_of: date | None = None
+    spark: SparkSession,
+    base_dir: str,
+    root: str,
+    cutoff: datetime,
+    as_of: date | None = None,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the before/after table over order rows loaded up to `cutoff`."""
+    """Store the before/after table over order rows loaded up to `cutoff`.
+
+    `cohort` is the stored top-host cohort of the same tables, if there is one already.
+    """
     inp = load_inputs(spark, base_dir)
-    rows = _pre_post_rows(build_cohort(inp, as_of), inp.orders.where(F.col("updated_at") <= F.lit(cutoff)), inp.shows)
+    if cohort is None:
+        cohort = _written_once(build_cohort(inp, as_of), root, "cohort")
+    rows = _pre_post_rows(cohort, inp.orders.where(F.col("updated_at") <= F.lit(cutoff)), inp.shows)
     return _publish_state(spark, root, rows, cutoff)
 
 
@@ -135,28 +153,34 @@ def _publish_state(spark: SparkSession, root: str, rows: DataFrame, through: dat
     return stored
 
 
-def refresh_pre_post(spark: SparkSession, base_dir: str, root: str, as_of: date | None = None) -> DataFrame:
+def refresh_pre_post(
+    spark: SparkSession, base_dir: str, root: str, as_of: date | None = None, cohort: DataFrame | None = None
+) -> DataFrame:
     """Bring the stored before/after table up to date with rows loaded since its cutoff.
 
     Only hosts credited with a new row are recomputed (from all of their
     rows); every other host's rows are kept as stored. The new table and the
     new processed cutoff are published together, so a stop part way leaves
     the previous state, and a run with no new rows changes nothing.
+    `cohort` is as in `start_pre_post`.
     """
     manifest = {r["name"]: r["path"] for r in latest_manifest(spark, root).collect()}
     stored = spark.read.parquet(manifest["pre_post"])
     through = spark.read.parquet(manifest["progress"]).first()["processed_through"]
     inp = load_inputs(spark, base_dir)
     new_rows = inp.orders.where(F.col("updated_at") > F.lit(through))
-    newest = new_rows.agg(F.max("updated_at")).first()[0]
+    # Rows credited to nobody (a NULL host) count for the new cutoff too.
+    by_host = credit_orders(new_rows, inp.shows).groupBy(F.col("credited_host_id").alias("host_id"))
+    newest_per_host = _written_once(by_host.agg(F.max("updated_at").alias("newest")), root, "newest_per_host")
+    newest = newest_per_host.agg(F.max("newest")).first()[0]
     if newest is None:
         return stored
-    cohort = build_cohort(inp, as_of)
-    touched_facts = daily_order_facts(new_rows, inp.shows).where(F.col("credited_host_id").isNotNull())
-    touched = touched_facts.select(F.col("credited_host_id").alias("host_id")).distinct()
+    if cohort is None:
+        cohort = _written_once(build_cohort(inp, as_of), root, "cohort")
+    touched = newest_per_host.where(F.col("host_id").isNotNull()).select("host_id")
     touched_cohort = cohort.join(touched, "host_id", "left_semi")
-    known = inp.orders.where(F.col("updated_at") <= F.lit(newest))
-    recomputed = _pre_post_rows(touched_cohort, orders_credited_to(known, inp.shows, touched), inp.shows)
+    known = orders_credited_to(inp.orders.where(F.col("updated_at") <= F.lit(newest)), inp.shows, touched_cohort.select("host_id"))
+    recomputed = _pre_post_rows(touched_cohort, known, inp.shows)
     kept = stored.join(touched, "host_id", "left_anti")
     return _publish_state(spark, root, kept.unionByName(recomputed), newest)
 
@@ -173,8 +197,9 @@ def incremental_pre_post_refresh(
 ) -> DataFrame:
     """Build the before/after table as of `cutoff`, then refresh it with later rows."""
     root = store_dir or f"{store_root(spark, 'incremental_pre_post')}/{new_run_id()}"
-    start_pre_post(spark, base_dir, root, cutoff, as_of)
-    return refresh_pre_post(spark, base_dir, root, as_of)
+    cohort = _written_once(build_cohort(load_inputs(spark, base_dir), as_of), root, "cohort")
+    start_pre_post(spark, base_dir, root, cutoff, as_of, cohort)
+    return refresh_pre_post(spark, base_dir, root, as_of, cohort)
 
 
 # ---------------------------------------------------------------- restatement

@@ -3,6 +3,7 @@ matches a full rebuild."""
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from compare import assert_same
 from hostlens.plans import refresh, study
 from hostlens.plans.sql_text import reference_sql
 from hostlens.sources.store import latest_manifest, new_run_id, write_run
+from hostlens.sources.tables import load_inputs
 
 
 def test_refresh_writes_every_result(spark, sf_small, tmp_path):
@@ -42,3 +44,52 @@ def test_incremental_matches_full_rebuild(spark, odd_dir, tmp_path, cutoff):
     # Nothing new: a second refresh changes nothing.
     again = refresh.refresh_pre_post(spark, odd_dir, root)
     assert_same(again, reference_sql("incremental_pre_post_refresh"), odd_dir)
+
+
+def test_refresh_on_its_own_matches_full_rebuild(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "inc")
+    refresh.start_pre_post(spark, odd_dir, root, datetime(2025, 1, 1))
+    got = refresh.refresh_pre_post(spark, odd_dir, root)
+    assert_same(got, reference_sql("incremental_pre_post_refresh"), odd_dir)
+
+
+def test_new_rows_credited_to_nobody_move_the_cutoff(spark, sf_small, tmp_path, monkeypatch):
+    # Made-up orders: the last one is of a show that is missing.
+    seller = study.build_cohort(load_inputs(spark, sf_small)).first().host_id
+    first, last = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    rows = [(1, seller, 5, None, first, 1, 100, "completed", first), (2, seller, 5, -7, last, 1, 100, "completed", last)]
+    inputs = load_inputs(spark, sf_small)
+    made_up = dataclasses.replace(inputs, orders=spark.createDataFrame(rows, inputs.orders.schema))
+    monkeypatch.setattr(refresh, "load_inputs", lambda *_: made_up)
+    root = str(tmp_path / "inc")
+    before = refresh.start_pre_post(spark, sf_small, root, first).collect()
+    assert refresh.refresh_pre_post(spark, sf_small, root).collect() == before
+    progress = latest_manifest(spark, root).where("name = 'progress'").first().path
+    assert spark.read.parquet(progress).first().processed_through == last
+
+
+def test_orders_of_hosts_are_found_in_one_pass(spark, sf_small):
+    inp = load_inputs(spark, sf_small)
+    plan = refresh.orders_credited_to(inp.orders, inp.shows, inp.shows.selectExpr("creator_id as host_id"))
+    scans = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "dw_orders" in line and "ReadSchema" in line]
+    assert len(scans) == 1
+
+
+def test_orders_of_hosts_with_missing_values(spark):
+    # Made-up orders: show 10 is hosted by 1, show 1 by 2, and show 12 by nobody.
+    shows = spark.createDataFrame([(10, 1), (1, 2), (12, None), (None, 1)], "show_id bigint, creator_id bigint")
+    rows = [
+        ("own", None, 1),
+        ("own", None, 1),
+        ("of another seller in the show", 10, 3),
+        ("without seller in the show", 10, None),
+        ("other show", 1, 1),
+        ("missing show", 11, 1),
+        ("show of nobody", 12, 1),
+        ("other seller", None, 10),
+        ("nobody", None, None),
+    ]
+    orders = spark.createDataFrame(rows, "what string, show_id bigint, seller_id bigint")
+    got = refresh.orders_credited_to(orders, shows, spark.createDataFrame([(1,), (1,), (None,)], "host_id bigint"))
+    assert got.columns == orders.columns
+    assert sorted(r.what for r in got.collect()) == sorted(what for what, _, _ in rows[:4])
