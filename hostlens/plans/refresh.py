study_restatement: work out each part of the order log once

Symptom: study_restatement read the order log six times and built the cohort of top hosts for each of its four runs.
Evidence: Over 0.12 GB it read 24346287 rows and shuffled 434 MB. The new run went over all rows again, though the earlier run and the split had covered them, and the split joined the added rows with the known orders twice.
Fix: The cohort and the rows after the cutoff are written once. The new run is summed from the run up to the cutoff and the run over the other rows, and what later versions don't explain of the added GMV is from new orders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 505 s, shuffle 4.33 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 683 -> 437 MB; at 6 GB of input CPU 2896 -> 1772 s, shuffle 27.82 -> 13.51 GB, spill 0.01 -> 0.00 GB, read 24.44 -> 18.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1663 -> 918 MB; with hot keys, at 1 GB of input CPU 753 -> 509 s, shuffle 3.92 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.14 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 738 -> 437 MB.

@@ -223,23 +223,38 @@ def study_restatement(
     compares with the figures as they were published then. For each host and
     period whose order count changed, the difference is split into rows of
     orders that were unknown at the cutoff and later versions of known ones.
+
+    The study counts every order row once. So the orders and GMV of the new run
+    are those over rows up to the cutoff plus those over the other rows, and
+    what later versions don't explain of the added rows is from new orders.
     """
     root = store_dir or f"{store_root(spark, 'restatement')}/{new_run_id()}"
     inp = load_inputs(spark, base_dir)
-    cohort = build_cohort(inp, as_of)
-    late = F.col("updated_at") > F.lit(cutoff)
+    cohort = _written_once(build_cohort(inp, as_of), root, "cohort")
+    late, undated = F.col("updated_at") > F.lit(cutoff), F.col("updated_at").isNull()
+    before = inp.orders.where(~late)
+    rest = _written_once(inp.orders.where(late | undated), root, "rest_of_orders")
+    added = rest.where(late)  # rows without a load time count in the new run only
+
+    def run_over(orders: DataFrame) -> DataFrame:
+        return reports.pre_post_metrics(cohort, daily_order_facts(orders, inp.shows))
+
+    run_before = run_over(before)
     if latest_manifest(spark, f"{root}/pre_post_metrics") is None:
-        store_table(spark, reports.pre_post_metrics(cohort, daily_order_facts(inp.orders.where(~late), inp.shows)), root, "pre_post_metrics")
-    stored = _per_period(load_table(spark, root, "pre_post_metrics"), "stored_orders", "stored_gmv")
-
-    added = inp.orders.where(late)
-    known = inp.orders.where(~late).select("order_id").join(added.select("order_id").distinct(), "order_id", "left_semi").distinct()
-    tables = [stored, _per_period(reports.pre_post_metrics(cohort, daily_order_facts(inp.orders, inp.shows)), "new_orders", "new_gmv")]
-    for how, name in (("left_anti", "new"), ("left_semi", "known")):
-        facts = daily_order_facts(added.join(known, "order_id", how), inp.shows)
-        tables.append(_per_period(reports.pre_post_metrics(cohort, facts), f"rows_from_{name}_orders", f"gmv_from_{name}_orders"))
+        run_before = store_table(spark, run_before, root, "pre_post_metrics")
+    run_added = _written_once(run_over(added), root, "run_over_added_orders")
+    new_run = run_before.unionByName(run_added).unionByName(run_over(rest.where(undated)))
+
+    known = before.select("order_id").join(added.select("order_id").distinct(), "order_id", "left_semi").distinct()
+    tables = [
+        _per_period(load_table(spark, root, "pre_post_metrics"), "stored_orders", "stored_gmv"),
+        _per_period(new_run, "new_orders", "new_gmv"),
+        _per_period(run_added, "added_rows", "added_gmv"),
+        _per_period(run_over(added.join(known, "order_id", "left_semi")), "rows_from_known_orders", "gmv_from_known_orders"),
+    ]
     keys = ["host_id", reports.PERIOD]
     every = reduce(lambda left, right: left.join(right, keys, "full"), tables)
+    every = every.withColumn("gmv_from_new_orders", F.col("added_gmv") - F.coalesce("gmv_from_known_orders", F.lit(0)))
     figures = ["stored_orders", "new_orders", "stored_gmv", "new_gmv", "gmv_from_new_orders", "gmv_from_known_orders"]
     filled = [F.coalesce(c, F.lit(0)).cast("decimal(38,2)" if "gmv" in c else "bigint").alias(c) for c in figures]
     return every.select(*keys, *filled).where("stored_orders <> new_orders")

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import dataclasses
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from compare import assert_same
 from hostlens.plans import refresh, study
@@ -93,3 +95,35 @@ def test_orders_of_hosts_with_missing_values(spark):
     got = refresh.orders_credited_to(orders, shows, spark.createDataFrame([(1,), (1,), (None,)], "host_id bigint"))
     assert got.columns == orders.columns
     assert sorted(r.what for r in got.collect()) == sorted(what for what, _, _ in rows[:4])
+
+
+def test_restatement_reads_the_order_log_once_more_after_its_runs(spark, sf_small, tmp_path):
+    got = refresh.study_restatement(spark, sf_small, store_dir=str(tmp_path / "kept"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # Only to tell which of the added rows are of known orders.
+    assert len([line for line in plan.splitlines() if "dw_orders" in line and "ReadSchema" in line]) == 1
+
+
+def test_restatement_of_a_log_that_changed_since(spark, sf_small, tmp_path, monkeypatch):
+    inputs = load_inputs(spark, sf_small)
+    host = study.build_cohort(inputs).where("show_host_activated_date is not null").first()
+    booked = datetime.combine(host.show_host_activated_date, datetime.min.time())
+    cutoff, later = datetime(2025, 1, 1), datetime(2025, 2, 1)
+
+    def restated(rows):
+        # Made-up orders of one host: (order_id, cents, updated_at).
+        orders = [(k, host.host_id, 5, None, booked, 1, cents, "completed", at) for k, cents, at in rows]
+        made_up = dataclasses.replace(inputs, orders=spark.createDataFrame(orders, nullable))
+        monkeypatch.setattr(refresh, "load_inputs", lambda *_: made_up)
+        return [tuple(r)[2:] for r in refresh.study_restatement(spark, sf_small, cutoff, store_dir=str(tmp_path / "kept")).collect()]
+
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in inputs.orders.schema])
+    usd = lambda cents: Decimal(cents) / 100
+    first = [(1, 100, cutoff), (1, 100, cutoff), (2, None, cutoff)]
+    assert restated(first) == []
+    # A later version, a new order that is repeated, and a row without a load time.
+    more = [*first, (1, 150, later), (3, 1000, later), (3, 1000, later), (4, 7, None)]
+    assert restated(more) == [(3, 7, usd(200), usd(2357), usd(2000), usd(150))]
+    # The earlier run stays as it was stored when its rows of order 1 are gone from the log, which is then new.
+    assert restated(more[2:]) == [(3, 5, usd(200), usd(2157), usd(2150), usd(0))]
+    assert restated([(9, 1, later)]) == [(3, 1, usd(200), usd(1), usd(1), usd(0))]
